@@ -25,6 +25,14 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.sensor_readings(spark, data_dir)
 
 
+def _plan(readings: DataFrame, plan: dict) -> dict:
+    """Fix the arrival-bucket width once per job, from the stored ``seq`` column alone."""
+    if "width" not in plan:
+        plan = {**plan, "width": prefix.bucket_width(readings, "seq", plan.get("rows_per_bucket",
+                                                                              prefix.DEFAULT_ROWS_PER_BUCKET))}
+    return plan
+
+
 # --- loading and quarantine -------------------------------------------------
 
 def split_valid_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,7 +100,7 @@ def run_sensor_readings_dedup(spark: SparkSession, input_path: str, output_path:
 def readings_with_watermark(readings: DataFrame, **plan) -> DataFrame:
     """Distinct deliveries with ``watermark_ms``: largest earlier event time of any sensor, less 1 s."""
     return et.with_watermark(readings, "seq", "event_time", WATERMARK_DELAY_MS,
-                             distinct_order=True, **plan)
+                             distinct_order=True, **_plan(readings, plan))
 
 
 def sensor_watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +153,7 @@ FROM w WHERE event_time IS NOT NULL GROUP BY id
 
 def readings_with_trend(readings: DataFrame, **plan) -> DataFrame:
     """Kept readings (non-null temperature) with the sensor's previous one and the trend."""
+    plan = _plan(readings, plan)
     kept = distinct_deliveries(readings).filter(F.col("temperature").isNotNull())
     prev = rolling.with_previous(kept, ["id"], "seq", "temperature", out="previous_temperature", **plan)
     return prev.withColumn("trend", rolling.classify_trend("temperature", "previous_temperature"))
@@ -258,7 +267,7 @@ def sensor_count_window_max(spark: SparkSession, data_dir: str, **plan) -> DataF
     readings = _readings(spark, data_dir)
     best = windows.count_window_best(readings, ["id"], "seq", COUNT_WINDOW, "temperature",
                                      ["seq", "temperature", "event_time"],
-                                     distinct_order=True, **plan)
+                                     distinct_order=True, **_plan(readings, plan))
     return best.select("id", "window_no", "seq", "temperature", "event_time")
 
 
@@ -277,9 +286,9 @@ QUALIFY row_number() OVER (PARTITION BY n.id, n.window_no
 
 def sensor_running_max_by(spark: SparkSession, data_dir: str, **plan) -> DataFrame:
     """For every reading, the whole hottest reading of its sensor so far."""
-    readings = distinct_deliveries(_readings(spark, data_dir))
-    best = rolling.rolling_best(readings, ["id"], "seq", "temperature", ["temperature", "event_time"],
-                                **plan)
+    raw = _readings(spark, data_dir)
+    best = rolling.rolling_best(raw, ["id"], "seq", "temperature", ["temperature", "event_time"],
+                                distinct_order=True, **_plan(raw, plan))
     return best.select("seq", "id", "best_seq", "best_temperature", "best_event_time")
 
 
@@ -293,9 +302,9 @@ SELECT seq, id, best.s AS best_seq, best.v AS best_temperature, best.e AS best_e
 
 
 def sensor_rolling_average(spark: SparkSession, data_dir: str, **plan) -> DataFrame:
-    readings = distinct_deliveries(_readings(spark, data_dir))
-    avg = rolling.rolling_int_average(readings, ["id"], "seq", "temperature", out="avg_temperature",
-                                      **plan)
+    raw = _readings(spark, data_dir)
+    avg = rolling.rolling_int_average(raw, ["id"], "seq", "temperature", out="avg_temperature",
+                                      distinct_order=True, **_plan(raw, plan))
     return avg.select("seq", "id", "avg_temperature")
 
 
@@ -311,8 +320,8 @@ SELECT seq, id, CASE WHEN n > 0 THEN CAST(trunc(s / n) AS BIGINT) END AS avg_tem
 # --- alerts -----------------------------------------------------------------
 
 def _alert_input(readings: DataFrame) -> DataFrame:
-    return distinct_deliveries(readings).filter(
-        F.col("temperature").isNotNull() & F.col("event_time").isNotNull())
+    # Copies of a delivery are dropped inside the first prefix (distinct_order).
+    return readings.filter(F.col("temperature").isNotNull() & F.col("event_time").isNotNull())
 
 
 def rising_temperature_alerts(readings: DataFrame, **plan) -> DataFrame:
@@ -320,11 +329,21 @@ def rising_temperature_alerts(readings: DataFrame, **plan) -> DataFrame:
 
     Columns: id, armed_seq, deadline_ms, fired_at_end.
     """
-    kept = et.with_watermark(_alert_input(readings), "seq", "event_time", WATERMARK_DELAY_MS, **plan)
+    plan = _plan(readings, plan)
+    kept = prefix.materialize(et.with_watermark(_alert_input(readings), "seq", "event_time",
+                                                WATERMARK_DELAY_MS, distinct_order=True, **plan))
     alerts = et.rising_alerts(kept, ["id"], "seq", "temperature", "watermark_ms", ALERT_HORIZON_MS,
                               **plan)
-    final = kept.agg(F.max("watermark_ms")).scalar()
-    return et.mark_fired_at_end(alerts, final)
+    return et.mark_fired_at_end(alerts, final_watermark(_alert_input(readings)))
+
+
+def final_watermark(kept: DataFrame):
+    """The watermark after the last row: largest event time of all rows but the last, less the delay.
+
+    Two scalar aggregates over the stored columns; no prefix is needed.
+    """
+    last_seq = kept.agg(F.max("seq")).scalar()
+    return kept.filter(F.col("seq") < last_seq).agg(F.max("event_time")).scalar() - F.lit(WATERMARK_DELAY_MS)
 
 
 def sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,8 +361,11 @@ def sensor_alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_alert_key_clock(spark: SparkSession, data_dir: str, **plan) -> DataFrame:
     """The alert with each sensor's own event-time clock (its own largest earlier time less 1 s)."""
-    kept = et.with_watermark(_alert_input(_readings(spark, data_dir)), "seq", "event_time",
-                             WATERMARK_DELAY_MS, keys=["id"], out="clock_ms", **plan)
+    raw = _readings(spark, data_dir)
+    plan = _plan(raw, plan)
+    kept = prefix.materialize(et.with_watermark(
+        _alert_input(raw), "seq", "event_time", WATERMARK_DELAY_MS,
+        keys=["id"], out="clock_ms", distinct_order=True, keep_layout=True, **plan))
     alerts = et.rising_alerts(kept, ["id"], "seq", "temperature", "clock_ms", ALERT_HORIZON_MS, **plan)
     final = kept.groupBy("id").agg(F.max("clock_ms").alias("final_clock"))
     return et.mark_fired_at_end(alerts, final, ["id"])

@@ -50,7 +50,8 @@ def rising_alerts(df: DataFrame, keys: Sequence[str], seq: str, value: str, cloc
     row met. Output: keys, ``armed_seq``, ``deadline_ms``.
 
     Plan: each key's rows are numbered into runs by a running count of drops
-    (two bucketed prefixes sharing one exchange); each run gives its first
+    (two bucketed prefixes sharing one exchange, with the first one's result
+    checkpointed because the second reads it twice); each run gives its first
     rise and its opening drop; a run's alert is settled by joining it to the
     next run's opening drop. No key is ever held in one task.
     """
@@ -60,6 +61,7 @@ def rising_alerts(df: DataFrame, keys: Sequence[str], seq: str, value: str, cloc
     step = step.withColumn("_prev", F.col("_prev").getField("v"))
     step = step.withColumn("_is_drop", (F.col(value) < F.col("_prev")).cast("int"))
     step = step.withColumn("_is_rise", F.col(value) > F.col("_prev"))
+    step = prefix.materialize(step)
     runs = prefix.with_running(step, keys, seq, [
         prefix.running_sum("_run", F.coalesce(F.col("_is_drop"), F.lit(0)).cast("bigint"))])
 

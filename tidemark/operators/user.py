@@ -14,12 +14,14 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
+
+from tidemark.session import ship_package
 
 # --- scalar -----------------------------------------------------------------
 
 
-def scalar_function(fn: Callable[..., pd.Series], return_type: str) -> Callable[..., Column]:
+def scalar_function(fn: Callable[..., pd.Series], return_type: DataType) -> Callable[..., Column]:
     """Wrap ``fn(series, ...) -> series`` as a vectorised column function.
 
     The result works as a mapping in ``select``, a predicate in ``filter``
@@ -44,6 +46,7 @@ def flat_map(df: DataFrame, fn: Callable[[dict[str, Any]], Iterable[tuple]], sch
             rows = [out for rec in batch.to_dict("records") for out in fn(rec)]
             yield pd.DataFrame.from_records(rows, columns=names)
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, out_schema)
 
 
@@ -102,6 +105,7 @@ def fold_per_key(df: DataFrame, keys: Sequence[str], order: str | Sequence[str],
                 out.append({**{n: acc.get(n) for n in names}, **{o: rec[o] for o in order if o in names}})
             yield pd.DataFrame.from_records(out, columns=names)
 
+    ship_package(df.sparkSession)
     return _sorted_by_key(df, keys, order).mapInPandas(run, out_schema)
 
 
@@ -158,4 +162,5 @@ def keyed_process(df: DataFrame, keys: Sequence[str], make_processor: Callable[[
             if tail:
                 yield pd.DataFrame.from_records(tail, columns=names)
 
+    ship_package(df.sparkSession)
     return _sorted_by_key(df, keys, order).mapInPandas(run, out_schema)

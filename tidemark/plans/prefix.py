@@ -5,13 +5,13 @@ single task, and an unkeyed ``Window.orderBy(seq)`` sends the whole table to
 one. Both fail when one key holds a third of the data. The plan here cuts the
 arrival axis into buckets of consecutive ``seq`` values instead:
 
-1. rows are hash-partitioned by ``(key, bucket)``, so a hot key is spread over
-   as many tasks as it has buckets;
-2. each ``(key, bucket)`` is reduced to one partial row (sum, min or max);
-3. a window over those partials (one row per bucket, tiny next to the data)
+1. each ``(key, bucket)`` is reduced to one partial row (sum, min or max),
+   combined map-side, so only partials cross the network;
+2. a window over those partials (one row per bucket, tiny next to the data)
    gives, for every bucket, the aggregate of all earlier buckets of its key;
-4. the partials are joined back on ``(key, bucket)`` - the big side is already
-   partitioned that way - and a window inside each bucket finishes the prefix.
+3. rows are hash-partitioned by ``(key, bucket)``, so a hot key is spread over
+   as many tasks as it has buckets, and the partials are joined onto them;
+4. a window inside each ``(key, bucket)`` finishes the prefix.
 
 Only one exchange moves full rows. Every aggregate used with it merges
 associatively: sums add, and min/max (also of ranking structs) take extremes.
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Average number of rows per arrival bucket when the width is derived from the data.
-DEFAULT_ROWS_PER_BUCKET = 1 << 18
+DEFAULT_ROWS_PER_BUCKET = 1 << 16
 # Upper bound on the bucket count of an unkeyed prefix, so its carry table stays broadcastable.
 MAX_GLOBAL_BUCKETS = 1 << 16
 
@@ -79,6 +79,19 @@ def _combine(kind: str, before: Column, within: Column) -> Column:
     return F.least(before, within)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the session's checkpoint folder.
+
+    A prefix reads its input twice (partials, then rows), so a chain of
+    prefixes would re-run everything upstream for each pass. Checkpointing an
+    intermediate that feeds two passes runs it once, keeps its partitioning,
+    and bounds the recomputation after an executor loss.
+    """
+    from tidemark.session import work_root
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                  max_buckets: int | None = None) -> int:
     """Width in ``order`` units giving about ``rows_per_bucket`` rows per bucket.
@@ -103,39 +116,51 @@ def with_running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[
     ``keys`` may be empty for a prefix over the whole table. Null keys form one
     group. ``order`` must be unique per row unless ``distinct_order`` is set, in
     which case rows repeating an ``order`` value are taken as copies and kept once
-    (they share the partition, so this costs no extra exchange).
+    (they share a partition, so this costs no extra exchange of full rows).
 
     With ``keep_layout`` the internal key and bucket columns stay in the result;
-    a following call on that result with the same keys reuses them and its
-    partitioning, so a second prefix over the same keys moves no full rows.
+    a following call on that result reuses them and the partitioning, so a
+    second prefix over the same keys moves no full rows.
     """
     keys = list(keys)
     cols = [c for c in df.columns if c not in (KEY, BUCKET)]
-    if KEY in df.columns and BUCKET in df.columns:
+    part = [KEY, BUCKET] if keys else [BUCKET]
+    reuse = BUCKET in df.columns and (KEY in df.columns or not keys)
+    if reuse:
         staged = df
     else:
         if width is None:
             width = bucket_width(df, order, rows_per_bucket, None if keys else MAX_GLOBAL_BUCKETS)
         staged = df.withColumn(BUCKET, F.floor(F.col(order) / F.lit(width)).cast("bigint"))
-        staged = staged.withColumn(KEY, F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0))
-        staged = staged.repartition(KEY, BUCKET)
-    if distinct_order:
-        staged = staged.dropDuplicates([KEY, BUCKET, order])
+        if keys:
+            # A struct is never null itself, so it is a safe join and partition key even for null keys.
+            staged = staged.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
     values = [a.expr.alias(f"_v{i}") for i, a in enumerate(aggs)]
-    staged = staged.select(*cols, KEY, BUCKET, *values)
+    narrow = staged.select(*part, order, *values)
 
-    partial = staged.groupBy(KEY, BUCKET).agg(
+    # Partial side: one row per (key, bucket), combined map-side before its exchange.
+    # Copies only matter to sums; for them the narrow rows are de-duplicated first.
+    if distinct_order and any(a.kind == "sum" for a in aggs):
+        narrow = narrow.dropDuplicates([*part, order])
+    partial = narrow.groupBy(*part).agg(
         *[_AGG[a.kind](f"_v{i}").alias(f"_p{i}") for i, a in enumerate(aggs)])
-    earlier = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = partial.select(KEY, BUCKET, *[
+    earlier = (Window.partitionBy(KEY) if keys else Window.partitionBy()).orderBy(BUCKET)
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carried = partial.select(*part, *[
         _AGG[a.kind](f"_p{i}").over(earlier).alias(f"_c{i}") for i, a in enumerate(aggs)])
     if not keys:
         # One row per bucket, and the bucket count is capped by MAX_GLOBAL_BUCKETS.
         carried = F.broadcast(carried)
-    joined = staged.join(carried, [KEY, BUCKET], "inner")
 
-    upto = Window.partitionBy(KEY, BUCKET).orderBy(order)
-    out = [F.col(c) for c in cols] + ([F.col(KEY), F.col(BUCKET)] if keep_layout else [])
+    # Main side: the only exchange of full rows.
+    main = staged if reuse else staged.repartition(*part)
+    if distinct_order and not reuse:
+        main = main.dropDuplicates([*part, order])
+    main = main.select(*cols, *part, *values)
+    joined = main.join(carried, part, "left")
+
+    upto = Window.partitionBy(*part).orderBy(order)
+    out = [F.col(c) for c in cols] + ([F.col(c) for c in part] if keep_layout else [])
     for i, a in enumerate(aggs):
         frame = upto.rowsBetween(Window.unboundedPreceding, -1 if a.exclusive else Window.currentRow)
         out.append(_combine(a.kind, F.col(f"_c{i}"), _AGG[a.kind](f"_v{i}").over(frame)).alias(a.name))

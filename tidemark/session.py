@@ -65,3 +65,26 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, table: str) -> str:
     """Path of one stored table inside a data folder."""
     return os.path.join(data_dir, f"{table}.parquet")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would), once per context.
+
+    Operators that run Python code (pandas UDFs, ``mapInPandas``, stateful
+    processors) call this, so they work whatever the driver's working folder is.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    tag = sc.applicationId
+    if tag in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive_dir = tempfile.mkdtemp(prefix="tidemark-pyfiles-")
+    archive = shutil.make_archive(os.path.join(archive_dir, "tidemark"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(tag)
