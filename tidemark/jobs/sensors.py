@@ -103,8 +103,8 @@ def readings_with_watermark(readings: DataFrame, **plan) -> DataFrame:
                              distinct_order=True, **_plan(readings, plan))
 
 
-def sensor_watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    marked = readings_with_watermark(_readings(spark, data_dir))
+def sensor_watermark_trace(spark: SparkSession, data_dir: str, **plan) -> DataFrame:
+    marked = readings_with_watermark(_readings(spark, data_dir), **plan)
     return marked.select("seq", "id", "event_time", "watermark_ms")
 
 
@@ -159,8 +159,8 @@ def readings_with_trend(readings: DataFrame, **plan) -> DataFrame:
     return prev.withColumn("trend", rolling.classify_trend("temperature", "previous_temperature"))
 
 
-def sensor_reading_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings_with_trend(_readings(spark, data_dir)).select(
+def sensor_reading_trend(spark: SparkSession, data_dir: str, **plan) -> DataFrame:
+    return readings_with_trend(_readings(spark, data_dir), **plan).select(
         "seq", "id", "temperature", "previous_temperature", "trend")
 
 
