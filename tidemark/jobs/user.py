@@ -19,8 +19,8 @@ from tidemark.sources import tables
 
 
 def _normalise_word(words: pd.Series) -> pd.Series:
-    # User mapping: trim blanks and case-fold, keeping nulls.
-    return words.map(lambda w: None if w is None else w.strip().casefold())
+    # User mapping: trim edge spaces and lower-case, keeping nulls.
+    return words.map(lambda w: None if w is None else w.strip(" ").lower())
 
 
 def _positive(freq: pd.Series) -> pd.Series:
