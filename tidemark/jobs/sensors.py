@@ -330,8 +330,8 @@ def rising_temperature_alerts(readings: DataFrame, **plan) -> DataFrame:
     Columns: id, armed_seq, deadline_ms, fired_at_end.
     """
     plan = _plan(readings, plan)
-    kept = prefix.materialize(et.with_watermark(_alert_input(readings), "seq", "event_time",
-                                                WATERMARK_DELAY_MS, distinct_order=True, **plan))
+    kept = et.with_watermark(_alert_input(readings), "seq", "event_time", WATERMARK_DELAY_MS,
+                             distinct_order=True, keep_layout=True, **plan)
     alerts = et.rising_alerts(kept, ["id"], "seq", "temperature", "watermark_ms", ALERT_HORIZON_MS,
                               **plan)
     return et.mark_fired_at_end(alerts, final_watermark(_alert_input(readings)))
@@ -363,9 +363,8 @@ def sensor_alert_key_clock(spark: SparkSession, data_dir: str, **plan) -> DataFr
     """The alert with each sensor's own event-time clock (its own largest earlier time less 1 s)."""
     raw = _readings(spark, data_dir)
     plan = _plan(raw, plan)
-    kept = prefix.materialize(et.with_watermark(
-        _alert_input(raw), "seq", "event_time", WATERMARK_DELAY_MS,
-        keys=["id"], out="clock_ms", distinct_order=True, keep_layout=True, **plan))
+    kept = et.with_watermark(_alert_input(raw), "seq", "event_time", WATERMARK_DELAY_MS,
+                             keys=["id"], out="clock_ms", distinct_order=True, keep_layout=True, **plan)
     alerts = et.rising_alerts(kept, ["id"], "seq", "temperature", "clock_ms", ALERT_HORIZON_MS, **plan)
     final = kept.groupBy("id").agg(F.max("clock_ms").alias("final_clock"))
     return et.mark_fired_at_end(alerts, final, ["id"])

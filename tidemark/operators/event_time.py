@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.ordering import first_key
 from tidemark.plans import prefix
 
 
@@ -47,40 +46,31 @@ def rising_alerts(df: DataFrame, keys: Sequence[str], seq: str, value: str, cloc
     changes state, so one run of rises alerts at most once. An armed alert
     fires unless the key's next strict drop has a clock below the deadline.
     ``df`` holds only rows with a value, and ``clock`` is the watermark each
-    row met. Output: keys, ``armed_seq``, ``deadline_ms``.
-
-    Plan: each key's rows are numbered into runs by a running count of drops
-    (two bucketed prefixes sharing one exchange, with the first one's result
-    checkpointed because the second reads it twice); each run gives its first
-    rise and its opening drop; a run's alert is settled by joining it to the
-    next run's opening drop. No key is ever held in one task.
+    row met; it must never fall as ``seq`` grows. Output: keys, ``armed_seq``,
+    ``deadline_ms``.
+
+    Plan: two bucketed prefixes on one layout - the previous value, then the
+    number of drops strictly before each row. That number groups a run's rows
+    together with the drop that closes it, so one grouped aggregate gives each
+    run's first rise (smallest seq and, as clocks never fall, smallest clock)
+    and its closing drop's clock. No key is ever held in one task and no join
+    is needed.
     """
     latest = F.struct(F.col(seq).alias("s"), F.col(value).alias("v"))
     step = prefix.with_running(df, keys, seq, [
         prefix.running_max("_prev", latest, exclusive=True)], keep_layout=True, **plan)
     step = step.withColumn("_prev", F.col("_prev").getField("v"))
-    step = step.withColumn("_is_drop", (F.col(value) < F.col("_prev")).cast("int"))
-    step = step.withColumn("_is_rise", F.col(value) > F.col("_prev"))
-    step = prefix.materialize(step)
+    step = step.withColumn("_is_drop", F.coalesce((F.col(value) < F.col("_prev")).cast("bigint"), F.lit(0)))
     runs = prefix.with_running(step, keys, seq, [
-        prefix.running_sum("_run", F.coalesce(F.col("_is_drop"), F.lit(0)).cast("bigint"))])
-
-    per_run = runs.groupBy(*keys, "_run").agg(
-        F.min(F.when(F.col("_is_rise"), first_key(seq, {"clock": F.col(clock)}))).alias("_arm"),
-        F.min(first_key(seq, {"clock": F.col(clock)})).alias("_open"))
-    armed = per_run.filter(F.col("_arm").isNotNull()).select(
-        *keys, "_run",
-        F.col("_arm").getField("_o0").alias("armed_seq"),
-        (F.col("_arm").getField("clock") + F.lit(horizon_ms)).alias("deadline_ms"))
-    following = per_run.filter(F.col("_run") > 0).select(
-        *[F.col(k).alias(f"_n_{k}") for k in keys],
-        (F.col("_run") - 1).alias("_n_run"),
-        F.col("_open").getField("clock").alias("_next_drop_clock"))
-    cond = [armed[k].eqNullSafe(following[f"_n_{k}"]) for k in keys] + \
-        [armed["_run"] == following["_n_run"]]
-    settled = armed.join(following, cond, "left")
-    fired = settled.filter(F.col("_next_drop_clock").isNull()
-                           | (F.col("_next_drop_clock") >= F.col("deadline_ms")))
+        prefix.running_sum("_run", F.col("_is_drop"), exclusive=True)])
+    rise = F.col(value) > F.col("_prev")
+    per_run = runs.groupBy(*keys, F.coalesce(F.col("_run"), F.lit(0)).alias("_run")).agg(
+        F.min(F.when(rise, F.col(seq))).alias("armed_seq"),
+        F.min(F.when(rise, F.col(clock))).alias("_arm_clock"),
+        F.min(F.when(F.col("_is_drop") == 1, F.col(clock))).alias("_close_clock"))
+    armed = per_run.filter(F.col("armed_seq").isNotNull()).withColumn(
+        "deadline_ms", F.col("_arm_clock") + F.lit(horizon_ms))
+    fired = armed.filter(F.col("_close_clock").isNull() | (F.col("_close_clock") >= F.col("deadline_ms")))
     return fired.select(*keys, "armed_seq", "deadline_ms")
 
 

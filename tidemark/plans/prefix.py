@@ -9,11 +9,14 @@ arrival axis into buckets of consecutive ``seq`` values instead:
    combined map-side, so only partials cross the network;
 2. a window over those partials (one row per bucket, tiny next to the data)
    gives, for every bucket, the aggregate of all earlier buckets of its key;
-3. rows are hash-partitioned by ``(key, bucket)``, so a hot key is spread over
-   as many tasks as it has buckets, and the partials are joined onto them;
+3. rows are hash-partitioned by bucket alone, so tasks are balanced whatever
+   the keys and a hot key is spread over as many tasks as it has buckets; each
+   ``(key, bucket)`` gets its carried value as a leading row (a union, which
+   keeps the partitioning, rather than a join, which would not);
 4. a window inside each ``(key, bucket)`` finishes the prefix.
 
-Only one exchange moves full rows. Every aggregate used with it merges
+Only one exchange moves full rows, and prefixes chained on the same layout
+(``keep_layout``) move none. Every aggregate used with it merges
 associatively: sums add, and min/max (also of ranking structs) take extremes.
 """
 
@@ -28,7 +31,8 @@ from pyspark.sql import functions as F
 
 # Average number of rows per arrival bucket when the width is derived from the data.
 DEFAULT_ROWS_PER_BUCKET = 1 << 16
-# Upper bound on the bucket count of an unkeyed prefix, so its carry table stays broadcastable.
+# Upper bound on the bucket count of an unkeyed prefix: its carry window runs over one row per
+# bucket in a single task.
 MAX_GLOBAL_BUCKETS = 1 << 16
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -69,16 +73,6 @@ def running_min(name: str, expr: Column, exclusive: bool = False) -> Running:
     return Running(name, "min", expr, exclusive)
 
 
-def _combine(kind: str, before: Column, within: Column) -> Column:
-    if kind == "sum":
-        return (F.when(before.isNull(), within)
-                 .when(within.isNull(), before)
-                 .otherwise(before + within))
-    if kind == "max":
-        return F.greatest(before, within)
-    return F.least(before, within)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the session's checkpoint folder.
 
@@ -118,50 +112,51 @@ def with_running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[
     which case rows repeating an ``order`` value are taken as copies and kept once
     (they share a partition, so this costs no extra exchange of full rows).
 
-    With ``keep_layout`` the internal key and bucket columns stay in the result;
-    a following call on that result reuses them and the partitioning, so a
-    second prefix over the same keys moves no full rows.
+    With ``keep_layout`` the bucket column stays in the result, which stays
+    partitioned by it; a following call on that result (with the same or other
+    keys) reuses both and moves no full rows at all.
     """
     keys = list(keys)
     cols = [c for c in df.columns if c not in (KEY, BUCKET)]
-    part = [KEY, BUCKET] if keys else [BUCKET]
-    reuse = BUCKET in df.columns and (KEY in df.columns or not keys)
+    reuse = BUCKET in df.columns
     if reuse:
-        staged = df
+        staged = df.drop(KEY) if KEY in df.columns else df
     else:
         if width is None:
             width = bucket_width(df, order, rows_per_bucket, None if keys else MAX_GLOBAL_BUCKETS)
         staged = df.withColumn(BUCKET, F.floor(F.col(order) / F.lit(width)).cast("bigint"))
-        if keys:
-            # A struct is never null itself, so it is a safe join and partition key even for null keys.
-            staged = staged.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
+    # A struct is never null itself, so it is a safe grouping and partition key even for null keys.
+    staged = staged.withColumn(KEY, F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0))
+    group = [KEY, BUCKET]
     values = [a.expr.alias(f"_v{i}") for i, a in enumerate(aggs)]
-    narrow = staged.select(*part, order, *values)
 
-    # Partial side: one row per (key, bucket), combined map-side before its exchange.
-    # Copies only matter to sums; for them the narrow rows are de-duplicated first.
-    if distinct_order and any(a.kind == "sum" for a in aggs):
-        narrow = narrow.dropDuplicates([*part, order])
-    partial = narrow.groupBy(*part).agg(
+    # Partial side: one row per (key, bucket). Without a layout to reuse it is
+    # combined map-side from the input, so only partials cross the network;
+    # copies only matter to sums, and for them narrow rows are de-duplicated first.
+    narrow = staged.select(*group, order, *values)
+    if distinct_order and not reuse and any(a.kind == "sum" for a in aggs):
+        narrow = narrow.dropDuplicates([*group, order])
+    partial = narrow.groupBy(*group).agg(
         *[_AGG[a.kind](f"_v{i}").alias(f"_p{i}") for i, a in enumerate(aggs)])
-    earlier = (Window.partitionBy(KEY) if keys else Window.partitionBy()).orderBy(BUCKET)
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carried = partial.select(*part, *[
-        _AGG[a.kind](f"_p{i}").over(earlier).alias(f"_c{i}") for i, a in enumerate(aggs)])
-    if not keys:
-        # One row per bucket, and the bucket count is capped by MAX_GLOBAL_BUCKETS.
-        carried = F.broadcast(carried)
-
-    # Main side: the only exchange of full rows.
-    main = staged if reuse else staged.repartition(*part)
+    earlier = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = partial.select(*group, *[
+        _AGG[a.kind](f"_p{i}").over(earlier).alias(f"_v{i}") for i, a in enumerate(aggs)])
+
+    # Main side: rows partitioned by bucket only - the one exchange of full rows.
+    # Buckets hold about the same number of rows whatever the keys, so a hot key
+    # cannot overload a task. Each bucket's carried value joins as a leading row.
+    main = staged if reuse else staged.repartition(BUCKET)
     if distinct_order and not reuse:
-        main = main.dropDuplicates([*part, order])
-    main = main.select(*cols, *part, *values)
-    joined = main.join(carried, part, "left")
-
-    upto = Window.partitionBy(*part).orderBy(order)
-    out = [F.col(c) for c in cols] + ([F.col(c) for c in part] if keep_layout else [])
+        main = main.dropDuplicates([BUCKET, order])
+    schema = {f.name: f.dataType for f in staged.schema.fields}
+    lead = carried.repartition(BUCKET).select(
+        *[F.lit(None).cast(schema[c]).alias(c) for c in cols], *group,
+        *[f"_v{i}" for i in range(len(aggs))], F.lit(0).alias("_kind"))
+    rows = main.select(*cols, *group, *values, F.lit(1).alias("_kind")).unionByName(lead)
+
+    upto = Window.partitionBy(*group).orderBy("_kind", order)
+    out = [F.col(c) for c in cols] + ([F.col(BUCKET)] if keep_layout else [])
     for i, a in enumerate(aggs):
         frame = upto.rowsBetween(Window.unboundedPreceding, -1 if a.exclusive else Window.currentRow)
-        out.append(_combine(a.kind, F.col(f"_c{i}"), _AGG[a.kind](f"_v{i}").over(frame)).alias(a.name))
-    return joined.select(*out)
+        out.append(_AGG[a.kind](f"_v{i}").over(frame).alias(a.name))
+    return rows.select(*out, "_kind").filter(F.col("_kind") == 1).drop("_kind")

@@ -33,19 +33,22 @@ from tidemark.streaming.processors import RisingTemperatureProcessor
 from tidemark.streaming.sources import replay
 from tidemark.streaming.store import BatchStore
 
-IDS_SCHEMA = "id string, last_temp bigint, armed_seq bigint, deadline_ms bigint, fired boolean"
+IDS_SCHEMA = ("id string, last_seq bigint, last_temp bigint, armed_seq bigint, deadline_ms bigint, "
+              "fired boolean")
 ALERT_SCHEMA = "id string, armed_seq bigint, deadline_ms bigint, fired_at_end boolean"
 READINGS_SCHEMA = ("seq bigint, id string, temperature bigint, event_time bigint, watermark_ms bigint, "
                    "is_late boolean")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
-    renamed = right.withColumnRenamed(key, f"_r_{key}")
-    return left.join(renamed, left[key].eqNullSafe(renamed[f"_r_{key}"]), how).drop(f"_r_{key}")
-
-
 def alert_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-    """Process one micro-batch of readings: side output, alerts decided now, carried state."""
+    """Process one micro-batch of readings: side output, alerts decided now, carried state.
+
+    Each sensor seen before enters the batch as one leading row (its last
+    reading, flagged as carried), so "the previous temperature" and the open
+    run continue across the boundary through the same prefixes the batch rule
+    uses, and sensors without new readings are still checked against the
+    advancing watermark.
+    """
     rows, last_seq = fresh_rows(store, batch, batch_id)
     kept = rows.filter(F.col("temperature").isNotNull() & F.col("event_time").isNotNull()) \
         .select("seq", "id", "temperature", "event_time")
@@ -58,60 +61,53 @@ def alert_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
     marked = prefix.materialize(marked)
     store.emit("readings", batch_id, marked.select("*", et.late_flag("event_time", "watermark_ms").alias("is_late")))
     # Watermarks never fall, so the largest is the one the batch's last reading met.
-    last_wm = marked.agg(F.max("watermark_ms")).first()[0]
-    last_wm_col = F.lit(last_wm).cast("bigint")
+    last_wm = F.lit(marked.agg(F.max("watermark_ms")).first()[0]).cast("bigint")
 
     ids = store.previous("ids", batch_id, IDS_SCHEMA)
+    lead = ids.select(F.col("last_seq").alias("seq"), "id", F.col("last_temp").alias("temperature"),
+                      F.lit(None).cast("bigint").alias("watermark_ms"), F.lit(True).alias("_carried"))
+    both = marked.select("seq", "id", "temperature", "watermark_ms", F.lit(False).alias("_carried")) \
+        .unionByName(lead)
     latest = F.struct(F.col("seq").alias("s"), F.col("temperature").alias("v"))
-    step = prefix.with_running(marked, ["id"], "seq", [prefix.running_max("_p", latest, exclusive=True)],
+    step = prefix.with_running(both, ["id"], "seq", [prefix.running_max("_p", latest, exclusive=True)],
                                keep_layout=True)
-    step = _null_safe_join(step, ids.select("id", F.col("last_temp").alias("_c_last")), "id")
-    prev = F.coalesce(F.col("_p.v"), F.col("_c_last"))
+    prev = F.col("_p.v")
     step = step.withColumn("_is_drop", F.coalesce((F.col("temperature") < prev).cast("bigint"), F.lit(0)))
     step = step.withColumn("_is_rise", F.coalesce(F.col("temperature") > prev, F.lit(False)))
-    step = prefix.materialize(step)
-    runs = prefix.with_running(step, ["id"], "seq", [prefix.running_sum("_run", F.col("_is_drop"))])
-    per_run = runs.groupBy("id", "_run").agg(
-        F.min(F.when(F.col("_is_rise"), F.struct("seq", "watermark_ms"))).alias("_rise"),
-        F.min(F.struct("seq", "watermark_ms")).alias("_open"),
+    runs = prefix.with_running(step, ["id"], "seq", [prefix.running_sum("_run", F.col("_is_drop"), exclusive=True)])
+    per_run = runs.groupBy("id", F.coalesce(F.col("_run"), F.lit(0)).alias("_run")).agg(
+        F.min(F.when(F.col("_is_rise"), F.col("seq"))).alias("_rise_seq"),
+        F.min(F.when(F.col("_is_rise"), F.col("watermark_ms"))).alias("_rise_wm"),
+        F.min(F.when(F.col("_is_drop") == 1, F.col("watermark_ms"))).alias("_close_wm"),
+        F.max(F.when(F.col("_is_drop") == 1, F.lit(True))).alias("_closed"),
         F.max(F.struct("seq", "temperature")).alias("_last"))
-    per_run = _null_safe_join(per_run, ids.select("id", F.col("armed_seq").alias("_c_seq"),
-                                                  F.col("deadline_ms").alias("_c_deadline"),
-                                                  F.col("fired").alias("_c_fired")), "id")
+    carried = ids.select(F.col("id").alias("_c_id"), F.col("armed_seq").alias("_c_seq"),
+                         F.col("deadline_ms").alias("_c_deadline"), F.col("fired").alias("_c_fired"))
+    per_run = per_run.join(carried, per_run["id"].eqNullSafe(carried["_c_id"]), "left").drop("_c_id")
     continues = (F.col("_run") == 0) & F.col("_c_seq").isNotNull()
-    per_run = per_run.select(
-        "id", "_run", "_open", "_last",
-        F.when(continues, F.col("_c_seq")).otherwise(F.col("_rise.seq")).alias("armed_seq"),
-        F.when(continues, F.col("_c_deadline")).otherwise(F.col("_rise.watermark_ms") + ALERT_HORIZON_MS)
-         .alias("deadline_ms"),
-        F.when(continues, F.col("_c_fired")).otherwise(F.lit(False)).alias("_already"))
-    per_run = prefix.materialize(per_run)
-    following = per_run.select(F.col("id").alias("_n_id"), (F.col("_run") - 1).alias("_n_run"),
-                               F.col("_open.watermark_ms").alias("_next_drop_wm"))
-    settled = per_run.join(following, per_run["id"].eqNullSafe(following["_n_id"])
-                           & (per_run["_run"] == following["_n_run"]), "left")
-    closed = F.col("_n_run").isNotNull()
-    fires = F.when(closed, F.col("_next_drop_wm") >= F.col("deadline_ms")) \
-        .otherwise(last_wm_col >= F.col("deadline_ms"))
-    decided = settled.filter(F.col("armed_seq").isNotNull()).withColumn("_fires", F.coalesce(fires, F.lit(False)))
-    new_alerts = decided.filter(F.col("_fires") & ~F.col("_already")).select(
-        "id", "armed_seq", "deadline_ms", F.lit(False).alias("fired_at_end"))
-
-    # Sensors with readings in this batch: their last run becomes the carried state.
-    last_run = settled.filter(~closed).select(
-        "id", F.col("_last.temperature").alias("last_temp"), "armed_seq", "deadline_ms",
-        (F.col("_already") | F.coalesce(fires, F.lit(False))).alias("fired"))
-    # Sensors without readings in this batch: their pending alert may fire on the shared watermark.
-    idle = ids.join(last_run.select(F.col("id").alias("_seen_id")),
-                    ids["id"].eqNullSafe(F.col("_seen_id")), "left_anti")
-    idle_fires = F.col("armed_seq").isNotNull() & ~F.col("fired") & (last_wm_col >= F.col("deadline_ms"))
-    idle = idle.withColumn("_fires", F.coalesce(idle_fires, F.lit(False)))
-    idle_alerts = idle.filter(F.col("_fires")).select("id", "armed_seq", "deadline_ms",
-                                                      F.lit(False).alias("fired_at_end"))
-    idle_state = idle.select("id", "last_temp", "armed_seq", "deadline_ms", (F.col("fired") | F.col("_fires")).alias("fired"))
-
-    store.emit("alerts", batch_id, new_alerts.unionByName(idle_alerts))
-    store.save("ids", batch_id, last_run.unionByName(idle_state))
+    closed = F.coalesce(F.col("_closed"), F.lit(False))
+    decided = per_run.select(
+        "id", "_run", "_last", closed.alias("_closed"),
+        F.when(continues, F.col("_c_seq")).otherwise(F.col("_rise_seq")).alias("armed_seq"),
+        F.when(continues, F.col("_c_deadline")).otherwise(F.col("_rise_wm") + ALERT_HORIZON_MS).alias("deadline_ms"),
+        F.when(continues, F.col("_c_fired")).otherwise(F.lit(False)).alias("_already"),
+        "_close_wm")
+    fires = F.coalesce(F.when(F.col("_closed"), F.col("_close_wm") >= F.col("deadline_ms"))
+                        .otherwise(last_wm >= F.col("deadline_ms")), F.lit(False))
+    decided = prefix.materialize(decided.withColumn("_fires", F.col("armed_seq").isNotNull() & fires))
+    store.emit("alerts", batch_id, decided.filter(F.col("_fires") & ~F.col("_already")).select(
+        "id", "armed_seq", "deadline_ms", F.lit(False).alias("fired_at_end")))
+
+    # New state per sensor: its last reading, and the alert of its last run unless a drop closed it.
+    final = decided.groupBy("id").agg(
+        F.max("_last").alias("_last"),
+        F.max(F.struct("_run", "_closed", "armed_seq", "deadline_ms", "_already", "_fires")).alias("_top"))
+    open_run = ~F.col("_top._closed")
+    store.save("ids", batch_id, final.select(
+        "id", F.col("_last.seq").alias("last_seq"), F.col("_last.temperature").alias("last_temp"),
+        F.when(open_run, F.col("_top.armed_seq")).alias("armed_seq"),
+        F.when(open_run, F.col("_top.deadline_ms")).alias("deadline_ms"),
+        F.when(open_run, F.col("_top._already") | F.col("_top._fires")).alias("fired")))
     top = kept.agg(F.max("event_time").alias("m")).select(
         F.greatest(F.col("m"), F.lit(clock).cast("bigint")).alias("max_event_time"))
     store.save("clock", batch_id, top)
@@ -121,7 +117,7 @@ def alert_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
 def finish_sensor_alerts(spark: SparkSession, output_root: str) -> DataFrame:
     """End of input: every alert still armed and not fired fires now (``fired_at_end``)."""
     store = BatchStore(spark, output_root)
-    pending = store.latest("ids", IDS_SCHEMA).filter(F.col("armed_seq").isNotNull() & ~F.col("fired"))
+    pending = store.latest("ids", IDS_SCHEMA).filter(F.col("armed_seq").isNotNull() & ~F.coalesce(F.col("fired"), F.lit(False)))
     store.emit("alerts_at_end", 0, pending.select("id", "armed_seq", "deadline_ms", F.lit(True).alias("fired_at_end")))
     return sensor_alert_results(spark, output_root)
 
