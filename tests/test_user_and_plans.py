@@ -73,12 +73,13 @@ def test_keyed_prefix_moves_no_full_rows_to_one_partition(spark):
 
 def test_unkeyed_prefix_gathers_only_bucket_partials(spark):
     out = sensors.sensor_watermark_trace(spark, data_dir(), rows_per_bucket=97)
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    # The one single-partition exchange carries per-bucket partials, never rows.
-    for line in plan.splitlines():
+    lines = [line.strip(" :+-") for line in _plan(out).splitlines()]
+    # Rows are partitioned by arrival bucket; the one single-partition exchange
+    # carries per-bucket partials (an aggregate), never rows.
+    assert any(line.startswith("Exchange hashpartitioning(_pbucket") for line in lines)
+    for i, line in enumerate(lines):
         if "SinglePartition" in line:
-            assert "seq#" not in line
-    assert "BroadcastExchange" in plan
+            assert lines[i + 1].startswith("HashAggregate")
 
 
 def test_filters_and_columns_reach_the_scan(spark):
