@@ -1,4 +1,4 @@
-"""Every batch job against its reference SQL, run in DuckDB over the same tables.
+"""Every batch job against SQL stating the same result, run in DuckDB over the same tables.
 
 Runs on the smallest generated tables and on the odd tables, which hold nulls,
 repeated deliveries and repeated keys.

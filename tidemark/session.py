@@ -74,7 +74,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files`` would), once per context.
 
     Operators that run Python code (pandas UDFs, ``mapInPandas``, stateful
-    processors) call this, so they work whatever the driver's working folder is.
+    processors) call this, so they work whatever folder the application starts in.
     """
     import shutil
 
