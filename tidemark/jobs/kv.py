@@ -37,10 +37,6 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select("seq", "line", "reason")
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_deliveries(tables.kv_lines(spark, data_dir))
-
-
 # DuckDB statement of the parse: fields after trailing commas are dropped.
 _PARSE_CTE = """
 WITH d AS (SELECT DISTINCT seq, line, received_at FROM kv_lines),
@@ -56,7 +52,8 @@ v AS (SELECT seq, fields[1] AS key, CAST(fields[2] AS INTEGER) AS value, receive
 
 
 def kv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejected_lines(_lines(spark, data_dir))
+    # Parse first, then drop copies: only the rejected lines cross the exchange.
+    return distinct_deliveries(rejected_lines(tables.kv_lines(spark, data_dir)))
 
 
 KV_REJECTED_LINES_SQL = _PARSE_CTE + "SELECT seq, line, reason FROM p WHERE reason IS NOT NULL"
@@ -71,7 +68,7 @@ def run_kv_quarantine(spark: SparkSession, input_path: str, quarantine_path: str
 
 def kv_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key: valid lines, 64-bit total, largest value and truncated mean."""
-    records = valid_records(_lines(spark, data_dir))
+    records = distinct_deliveries(valid_records(tables.kv_lines(spark, data_dir)))
     agg = records.groupBy("key").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.col("value").cast("bigint")).alias("total_value"),
         F.max("value").alias("max_value"))
@@ -87,8 +84,11 @@ FROM v GROUP BY key
 
 
 def kv_tumbling_keyed_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per key and 10-second receipt window, the line with the largest value (earliest on ties)."""
-    records = valid_records(_lines(spark, data_dir))
+    """Per key and 10-second receipt window, the line with the largest value (earliest on ties).
+
+    Copies of a delivery cannot change a maximum, so none are removed first.
+    """
+    records = valid_records(tables.kv_lines(spark, data_dir))
     best = windows.tumbling_best(records, ["key"], "received_at", "10 seconds", "value", "seq",
                                  ["value", "seq"])
     return best.select("key", "window_start", "window_end", "value", "seq")
@@ -107,7 +107,7 @@ QUALIFY row_number() OVER (PARTITION BY key, ws ORDER BY value DESC, seq) = 1
 
 def kv_tumbling_sum_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 5-second receipt window: the 64-bit sum of all values, labelled by the window's first line."""
-    records = valid_records(_lines(spark, data_dir))
+    records = distinct_deliveries(valid_records(tables.kv_lines(spark, data_dir)))
     out = windows.tumbling_sum_first(records, "received_at", "5 seconds", "value", "seq", ["key", "seq"])
     return out.select("window_start", "window_end", "key", F.col("seq").alias("first_seq"), "value_sum")
 

@@ -154,8 +154,9 @@ FROM w WHERE event_time IS NOT NULL GROUP BY id
 def readings_with_trend(readings: DataFrame, **plan) -> DataFrame:
     """Kept readings (non-null temperature) with the sensor's previous one and the trend."""
     plan = _plan(readings, plan)
-    kept = distinct_deliveries(readings).filter(F.col("temperature").isNotNull())
-    prev = rolling.with_previous(kept, ["id"], "seq", "temperature", out="previous_temperature", **plan)
+    kept = readings.filter(F.col("temperature").isNotNull())
+    prev = rolling.with_previous(kept, ["id"], "seq", "temperature", out="previous_temperature",
+                                 distinct_order=True, **plan)
     return prev.withColumn("trend", rolling.classify_trend("temperature", "previous_temperature"))
 
 
@@ -198,14 +199,16 @@ FROM t GROUP BY id
 
 # --- windows ----------------------------------------------------------------
 
-def _timed(readings: DataFrame) -> DataFrame:
-    return distinct_deliveries(readings).filter(
-        F.col("event_time").isNotNull() & F.col("temperature").isNotNull())
+def _timed(readings: DataFrame, copies_matter: bool = True) -> DataFrame:
+    """Readings with a time and a temperature; copies of a delivery are dropped only
+    when they could change the result (a maximum cannot change, so no exchange is spent)."""
+    timed = readings.filter(F.col("event_time").isNotNull() & F.col("temperature").isNotNull())
+    return distinct_deliveries(timed) if copies_matter else timed
 
 
 def sensor_minute_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and one-minute event-time window, the hottest reading (earliest on ties)."""
-    timed = _timed(_readings(spark, data_dir))
+    timed = _timed(_readings(spark, data_dir), copies_matter=False)
     return windows.tumbling_best(timed, ["id"], F.timestamp_millis("event_time"), "1 minute",
                                  "temperature", "seq", ["seq", "temperature", "event_time"])
 
@@ -225,7 +228,7 @@ FROM m QUALIFY row_number() OVER (PARTITION BY id, ws ORDER BY temperature DESC,
 
 def sensor_minute_max_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per one-minute event-time window, the hottest reading across all sensors."""
-    timed = _timed(_readings(spark, data_dir))
+    timed = _timed(_readings(spark, data_dir), copies_matter=False)
     best = windows.tumbling_best(timed, [], F.timestamp_millis("event_time"), "1 minute",
                                  "temperature", "seq", ["id", "seq", "temperature", "event_time"])
     return best.select("window_start", "window_end", "id", "seq", "temperature", "event_time")

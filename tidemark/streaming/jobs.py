@@ -2,14 +2,16 @@
 
 Two shapes are used:
 
-* **Spark-managed state** where the result is an aggregate per key or window:
-  a streaming ``groupBy`` keeps the state, ``update`` output mode emits the
+* **Spark-managed state** where the result is an aggregate per key: a
+  streaming ``groupBy`` keeps the state, ``update`` output mode emits the
   changed rows, and ``foreachBatch`` merges them into the result table.
 * **Ordered per-batch state** where a result depends on arrival order (running
   totals, count windows, first-seen records): ``foreachBatch`` runs the batch
-  operators over the micro-batch, seeded by small carried tables (per-key
-  totals, the open window, the largest ``seq`` seen) that are saved per batch
-  id. The input must arrive in ``seq`` order across micro-batches; a ``seq`` not
+  operators over the micro-batch, seeded by carried tables (per-key totals,
+  the open count window, window bests, the largest ``seq`` seen) that are
+  saved per batch id. Time windows use this shape too: the batch plan first
+  reduces lines to one per second, which Spark's stateful window operator
+  cannot, and merging bests by ``max`` keeps every late line. The input must arrive in ``seq`` order across micro-batches; a ``seq`` not
   above the largest one already seen is a re-delivery and is skipped, so that
   de-duplication needs one number of state, not every ``seq`` ever seen.
 
@@ -29,7 +31,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidemark.functions.ordering import best_key, trunc_div
 from tidemark.functions.random import uniform_weight
 from tidemark.functions.render import labelled, tuple_line
-from tidemark.jobs.kv import parsed_lines
+from tidemark.jobs.kv import kv_sliding_max, kv_tumbling_max_all, parsed_lines
 from tidemark.jobs.payroll import employment_entries
 from tidemark.jobs.text import word_table
 from tidemark.plans import prefix
@@ -148,55 +150,68 @@ def shop_average_salary_stream_upsert(spark: SparkSession, data_dir: str) -> Dat
     return run_shop_salary_upsert(spark, table_path(data_dir, "payrolls"), out, ck)
 
 
-# --- windows over 'key,integer' lines with Spark-managed state --------------
+# --- windows over 'key,integer' lines, merged batch by batch -------------------
 
-def _kv_stream(spark: SparkSession, input_path: str, files_per_trigger: int | None) -> DataFrame:
-    return parsed_lines(replay(spark, input_path, schemas.KV_LINES, files_per_trigger))
+WINDOW_ROW = "window_start timestamp, window_end timestamp, key string, value int, seq bigint"
 
 
-def _start_rejects(parsed: DataFrame, output_root: str, checkpoint_root: str) -> None:
-    # Copies of a rejected line are dropped by seq; only rejected seqs are held in state.
-    rejects = parsed.filter(F.col("reason").isNotNull()).select("seq", "line", "reason").dropDuplicates(["seq"])
-    run_to_end(rejects.writeStream.format("parquet")
-               .option("checkpointLocation", f"{checkpoint_root}/rejects"), f"{output_root}/rejects")
+def merge_best(carried: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per window key, the better of the carried and the incoming best line (largest value, earliest seq).
 
+    Taking the maximum is idempotent and order-free, so a line counts however
+    late it arrives and a replayed batch changes nothing.
+    """
+    rank = best_key("value", "seq", {c: F.col(c) for c in incoming.columns if c not in keys})
+    merged = carried.select(*incoming.columns).unionByName(incoming).groupBy(*keys).agg(F.max(rank).alias("_r"))
+    return merged.select(*keys, *[F.col("_r").getField(c).alias(c) for c in incoming.columns if c not in keys])
 
-def _window_sink(store: BatchStore, name: str, keys: Sequence[str], label: str) -> Callable[[DataFrame, int], None]:
-    """Upsert changed windows into table ``name`` and append them as labelled text lines."""
-    merge = upsert_into(store, name, keys)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        merge(batch, batch_id)
-        text = labelled(label, tuple_line("window_start", "window_end", "key", "value", "seq"))
-        store.emit(f"{name}_text", batch_id, batch.select(text.alias("value")), fmt="text")
-        batch.unpersist()
-    return sink
+def _touched(merged: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``merged`` whose window the batch touched (null-safe on the keys)."""
+    renamed = incoming.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
+    cond = [merged[k].eqNullSafe(renamed[f"_t_{k}"]) for k in keys]
+    return merged.join(renamed, cond, "left_semi")
+
 
+def _window_branch(store: BatchStore, name: str, label: str, keys: list[str], incoming: DataFrame,
+                   batch_id: int) -> None:
+    carried = store.previous(name, batch_id, incoming.schema)
+    merged = merge_best(carried, incoming, keys)
+    merged.persist()
+    store.save(name, batch_id, merged)
+    changed = _touched(merged, incoming, keys)
+    text = labelled(label, tuple_line("window_start", "window_end", "key", "value", "seq"))
+    store.emit(f"{name}_text", batch_id, changed.select(text.alias("value")), fmt="text")
+    merged.unpersist()
 
-def _best_in_window(valid: DataFrame, window: F.Column, keys: Sequence[str]) -> DataFrame:
-    rank = best_key("value", "seq", {"key": F.col("key"), "value": F.col("value"), "seq": F.col("seq")})
-    agg = valid.groupBy(window.alias("w"), *keys).agg(F.max(rank).alias("_r"))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys,
-                      F.col("_r.key").alias("key"), F.col("_r.value").alias("value"), F.col("_r.seq").alias("seq"))
 
+def _parsed_fresh(store: BatchStore, batch: DataFrame, batch_id: int):
+    rows, last = fresh_rows(store, batch, batch_id)
+    parsed = parsed_lines(rows)
+    parsed.persist()
+    store.emit("rejects", batch_id, parsed.filter(F.col("reason").isNotNull()).select("seq", "line", "reason"))
+    valid = parsed.filter(F.col("reason").isNull()).select("seq", "key", "value", "received_at")
+    return rows, last, parsed, valid
 
-def run_kv_tumbling_window(spark: SparkSession, input_path: str, output_root: str, checkpoint_root: str,
+
+def run_kv_tumbling_window(spark: SparkSession, input_path: str, output_root: str, checkpoint_path: str,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Per 10-second receipt window, the line with the largest value; rejects to their own table.
 
-    No watermark: every line counts however late it arrives, and each changed
-    window is re-emitted (update mode) and merged into the window table.
+    Each micro-batch finds its own window bests with the batch plan and merges
+    them into the window table, so every line counts however late it arrives.
+    Windows a batch touched are appended to the ``windows_text`` sink.
     """
-    prepare_streaming(spark)
-    parsed = _kv_stream(spark, input_path, files_per_trigger)
-    _start_rejects(parsed, output_root, checkpoint_root)
-    valid = parsed.filter(F.col("reason").isNull())
-    best = _best_in_window(valid, F.window("received_at", "10 seconds"), [])
     store = BatchStore(spark, output_root)
-    run_to_end(best.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint_root}/windows")
-               .foreachBatch(_window_sink(store, "windows", ["window_start"], "window")))
-    return store.latest("windows", "window_start timestamp, window_end timestamp, key string, value int, seq bigint")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows, last, parsed, valid = _parsed_fresh(store, batch, batch_id)
+        _window_branch(store, "windows", "window", ["window_start"], kv_tumbling_max_all(valid), batch_id)
+        save_seen(store, batch_id, rows, last)
+        parsed.unpersist()
+
+    run_ordered(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
+    return store.latest("windows", WINDOW_ROW)
 
 
 def kv_tumbling_window_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,32 +219,36 @@ def kv_tumbling_window_stream_job(spark: SparkSession, data_dir: str) -> DataFra
     return run_kv_tumbling_window(spark, table_path(data_dir, "kv_lines"), out, ck)
 
 
-def run_kv_sliding_window(spark: SparkSession, input_path: str, output_root: str, checkpoint_root: str,
+SLIDING_ROW = ("window_start timestamp, window_end timestamp, window_key string, key string, value int, "
+               "seq bigint")
+
+
+def run_kv_sliding_window(spark: SparkSession, input_path: str, output_root: str, checkpoint_path: str,
                           files_per_trigger: int | None = None) -> DataFrame:
     """Every second, the largest value of the last 10 s, overall ('all') and per key ('keyed').
 
-    Each branch is its own streaming query with its own checkpoint and labelled
-    sink, over the same replayable source.
+    Each micro-batch reduces its lines to one best line per second (and key)
+    before spreading them over the ten windows that cover each second, then
+    merges the window bests of each branch into that branch's table and
+    appends the touched windows to the branch's labelled text sink.
     """
-    prepare_streaming(spark)
-    parsed = _kv_stream(spark, input_path, files_per_trigger)
-    _start_rejects(parsed, output_root, checkpoint_root)
-    valid = parsed.filter(F.col("reason").isNull())
-    window = F.window("received_at", "10 seconds", "1 second")
     store = BatchStore(spark, output_root)
-    overall = _best_in_window(valid, window, [])
-    run_to_end(overall.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint_root}/all")
-               .foreachBatch(_window_sink(store, "all", ["window_start"], "all")))
-    keyed = _best_in_window(valid.withColumn("window_key", F.col("key")), window, ["window_key"])
-    run_to_end(keyed.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint_root}/keyed")
-               .foreachBatch(_window_sink(store, "keyed", ["window_start", "window_key"], "keyed")))
-    cols = "window_start timestamp, window_end timestamp, key string, value int, seq bigint"
-    a = store.latest("all", cols).select(
-        F.lit("all").alias("branch"), "window_start", "window_end", F.lit(None).cast("string").alias("window_key"),
-        "key", "value", "seq")
-    k = store.latest("keyed", "window_start timestamp, window_end timestamp, window_key string, key string, "
-                              "value int, seq bigint").select(
-        F.lit("keyed").alias("branch"), "window_start", "window_end", "window_key", "key", "value", "seq")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows, last, parsed, valid = _parsed_fresh(store, batch, batch_id)
+        both = kv_sliding_max(valid.select("seq", "key", "value", "received_at"))
+        both.persist()
+        for branch, keys in (("all", ["window_start"]), ("keyed", ["window_start", "window_key"])):
+            incoming = both.filter(F.col("branch") == branch).select(
+                "window_start", "window_end", "window_key", "key", "value", "seq")
+            _window_branch(store, branch, branch, keys, incoming, batch_id)
+        both.unpersist()
+        save_seen(store, batch_id, rows, last)
+        parsed.unpersist()
+
+    run_ordered(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
+    a = store.latest("all", SLIDING_ROW).select(F.lit("all").alias("branch"), "*")
+    k = store.latest("keyed", SLIDING_ROW).select(F.lit("keyed").alias("branch"), "*")
     return a.unionByName(k)
 
 
