@@ -58,7 +58,7 @@ def alert_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
     marked = et.with_watermark(kept, "seq", "event_time", WATERMARK_DELAY_MS, out="_in_batch")
     marked = marked.select("seq", "id", "temperature", "event_time",
                            F.greatest(F.col("_in_batch"), carried_wm).alias("watermark_ms"))
-    marked = prefix.materialize(marked)
+    marked.persist()
     store.emit("readings", batch_id, marked.select("*", et.late_flag("event_time", "watermark_ms").alias("is_late")))
     # Watermarks never fall, so the largest is the one the batch's last reading met.
     last_wm = F.lit(marked.agg(F.max("watermark_ms")).first()[0]).cast("bigint")
@@ -94,7 +94,8 @@ def alert_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
         "_close_wm")
     fires = F.coalesce(F.when(F.col("_closed"), F.col("_close_wm") >= F.col("deadline_ms"))
                         .otherwise(last_wm >= F.col("deadline_ms")), F.lit(False))
-    decided = prefix.materialize(decided.withColumn("_fires", F.col("armed_seq").isNotNull() & fires))
+    decided = decided.withColumn("_fires", F.col("armed_seq").isNotNull() & fires)
+    decided.persist()
     store.emit("alerts", batch_id, decided.filter(F.col("_fires") & ~F.col("_already")).select(
         "id", "armed_seq", "deadline_ms", F.lit(False).alias("fired_at_end")))
 
@@ -112,6 +113,8 @@ def alert_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
         F.greatest(F.col("m"), F.lit(clock).cast("bigint")).alias("max_event_time"))
     store.save("clock", batch_id, top)
     save_seen(store, batch_id, rows, last_seq)
+    decided.unpersist()
+    marked.unpersist()
 
 
 def finish_sensor_alerts(spark: SparkSession, output_root: str) -> DataFrame:

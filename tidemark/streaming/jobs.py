@@ -296,18 +296,23 @@ def run_kv_running_total(spark: SparkSession, input_path: str, output_root: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         rows, last = fresh_rows(store, batch, batch_id)
         parsed = parsed_lines(rows)
-        valid = parsed.filter(F.col("reason").isNull()).select("seq", "key", "value")
+        valid = parsed.filter(F.col("reason").isNull()).select(
+            "seq", "key", F.col("value").cast("bigint").alias("value"), F.lit(False).alias("_carried"))
         totals = store.previous("totals", batch_id, "key string, total bigint")
-        ran = prefix.with_running(valid, ["key"], "seq", [
-            prefix.running_sum("_run", F.col("value").cast("bigint"))])
-        joined = ran.join(totals.withColumnRenamed("key", "_tk"), ran["key"].eqNullSafe(F.col("_tk")), "left")
-        out = joined.select("seq", "key", "value",
-                            (F.coalesce(F.col("total"), F.lit(0)) + F.col("_run")).alias("running_total"))
-        store.emit("rows", batch_id, out)
-        batch_totals = valid.groupBy("key").agg(F.sum(F.col("value").cast("bigint")).alias("total"))
-        store.save("totals", batch_id, totals.unionByName(batch_totals).groupBy("key").agg(
-            F.sum("total").alias("total")))
+        # Each key's total so far enters as one leading row placed before the batch's
+        # rows (at the largest seq already seen), so the running sum continues it.
+        lead = totals.select(F.lit(last).cast("bigint").alias("seq"), "key", F.col("total").alias("value"),
+                             F.lit(True).alias("_carried"))
+        ran = prefix.with_running(valid.unionByName(lead), ["key"], "seq", [
+            prefix.running_sum("running_total", F.col("value"))])
+        ran.persist()
+        store.emit("rows", batch_id, ran.filter(~F.col("_carried")).select(
+            "seq", "key", F.col("value").cast("int").alias("value"), "running_total"))
+        store.save("totals", batch_id, ran.groupBy("key").agg(
+            F.max(F.struct("seq", "_carried", "running_total")).alias("_l")).select(
+            "key", F.col("_l.running_total").alias("total")))
         save_seen(store, batch_id, rows, last)
+        ran.unpersist()
 
     run_ordered(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
     return store.output("rows", "seq bigint, key string, value int, running_total bigint")
