@@ -54,6 +54,13 @@ def test_rolling_max_by_returns_whole_rows(spark):
     assert rows(out, "seq", "best_count", "best_frequency") == [(1, 1, 1), (2, 2, 2), (3, 2, 2), (4, 1, 1)]
 
 
+def test_first_seen_re_emits_the_first_record(spark):
+    df = words_df(spark, [(1, "Hello", 1), (2, "Hello", 2), (3, "Hello", 1), (1, "World", 1)])
+    out = rolling.first_seen(df, ["word"], "seq", ["count", "frequency"])
+    assert rows(out, "seq", "first_seq", "first_count", "first_frequency") == [
+        (1, 1, 1, 1), (2, 1, 1, 1), (3, 1, 1, 1), (4, 4, 1, 1)]
+
+
 def test_rolling_reduce_and_user_fold_agree(spark):
     df = words_df(spark, [(1, "One", 1), (1, "Two", 2), (3, "Three", 3), (4, "Four", 4)])
     out = rolling.rolling_on_first(df, ["count"], "seq", "frequency", ["count", "word"], kind="sum")
@@ -191,3 +198,22 @@ def test_alert_branches(spark):
     alerts = et.rising_alerts(marked, ["id"], "seq", "temperature", "watermark_ms", 10_000)
     done = et.mark_fired_at_end(alerts, marked.agg(F.max("watermark_ms")).scalar())
     assert rows(done, "armed_seq", "deadline_ms", "fired_at_end") == [(5, 12000, False), (9, 49000, True)]
+
+
+def test_batch_entry_points_write_and_rerun(spark, scratch, tiny_dir):
+    import os
+
+    from tidemark.jobs import payroll, text
+    from tests.oracle import assert_matches
+    counts = text.run_word_count(spark, os.path.join(tiny_dir, "text_lines.parquet"), f"{scratch}/wc",
+                                 f"{scratch}/wc-ck")
+    assert_matches(counts, tiny_dir, text.WORD_COUNT_BATCH_JOB_SQL)
+    again = text.run_word_count(spark, os.path.join(tiny_dir, "text_lines.parquet"), f"{scratch}/wc",
+                                f"{scratch}/wc-ck")
+    assert again.count() == counts.count()
+    shops = payroll.run_shop_average_salary(spark, os.path.join(tiny_dir, "payrolls.parquet"), f"{scratch}/shops",
+                                            f"{scratch}/shops-ck")
+    assert_matches(shops, tiny_dir, payroll.SHOP_AVERAGE_SALARY_JOB_SQL)
+    text.run_text_file_export(spark, os.path.join(tiny_dir, "text_lines.parquet"), f"{scratch}/export")
+    back = spark.read.text(f"{scratch}/export")
+    assert back.count() >= text.text_file_export(spark, tiny_dir).count()

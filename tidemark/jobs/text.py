@@ -63,10 +63,14 @@ def word_count_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 WORD_COUNT_BATCH_JOB_SQL = _SPACE_TOKENS_CTE + "SELECT token AS word, count(*) AS count FROM tok GROUP BY token"
 
 
-def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Read lines with the declared schema, count space-split tokens, write the counts as a table."""
+def run_word_count(spark: SparkSession, input_path: str, output_path: str, checkpoint_path: str) -> DataFrame:
+    """Read lines with the declared schema, count space-split tokens, write the counts as a table.
+
+    A rerun with the same checkpoint location after a finished run returns the
+    written table without recounting.
+    """
     lines = tables.read_table(spark, input_path, tables.schemas.TEXT_LINES)
-    sinks.write_table(space_word_counts(lines), output_path)
+    sinks.write_once(spark, space_word_counts(lines), output_path, checkpoint_path)
     return spark.read.parquet(output_path)
 
 

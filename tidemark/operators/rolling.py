@@ -37,6 +37,19 @@ def rolling_on_first(df: DataFrame, keys: Sequence[str], seq: str, value: str, c
     return ran.select(seq, *rest, *carried, F.col("_agg").alias(out))
 
 
+def first_seen(df: DataFrame, keys: Sequence[str], seq: str, carry: Sequence[str], **plan) -> DataFrame:
+    """For every row, its key's first row: each occurrence re-emits the record first seen.
+
+    Output: ``seq`` of the row and ``first_<field>`` for ``seq`` and every
+    ``carry`` field. This is "the best row" when every row ties, so it keeps
+    the earliest; it does not de-duplicate.
+    """
+    first = first_key(seq, {c: F.col(c) for c in carry})
+    ran = prefix.with_running(df, keys, seq, [prefix.running_min("_first", first)], **plan)
+    return ran.select(*df.columns, F.col("_first._o0").alias(f"first_{seq}"),
+                      *[F.col("_first").getField(c).alias(f"first_{c}") for c in carry])
+
+
 def rolling_best(df: DataFrame, keys: Sequence[str], seq: str, value: str, payload: Sequence[str],
                  **plan) -> DataFrame:
     """For every row, the whole best row of its key so far (largest value, earliest on ties).

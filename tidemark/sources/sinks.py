@@ -25,3 +25,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
     fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(marker))
+
+
+def write_once(spark: SparkSession, df: DataFrame, output_path: str, checkpoint_path: str) -> str:
+    """Write ``df`` as a table unless this job already finished writing it.
+
+    A finished run records itself under ``checkpoint_path``; rerunning a job
+    after it completed (say, when a later step of a pipeline failed) then
+    costs nothing instead of recomputing and rewriting the output.
+    """
+    marker = f"{checkpoint_path.rstrip('/')}/written"
+    if is_complete(spark, marker) and is_complete(spark, output_path):
+        return output_path
+    write_table(df, output_path)
+    spark.createDataFrame([(output_path,)], "output string").write.mode("overwrite").json(marker)
+    return output_path
