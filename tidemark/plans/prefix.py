@@ -109,8 +109,8 @@ def with_running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[
 
     ``keys`` may be empty for a prefix over the whole table. Null keys form one
     group. ``order`` must be unique per row unless ``distinct_order`` is set, in
-    which case rows repeating an ``order`` value are taken as copies and kept once
-    (they share a partition, so this costs no extra exchange of full rows).
+    which case rows repeating an ``order`` value must be whole copies and are
+    kept once (copies share a partition, so this costs no extra exchange).
 
     With ``keep_layout`` the bucket column stays in the result, which stays
     partitioned by it; a following call on that result (with the same or other
@@ -135,7 +135,7 @@ def with_running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[
     # copies only matter to sums, and for them narrow rows are de-duplicated first.
     narrow = staged.select(*group, order, *values)
     if distinct_order and not reuse and any(a.kind == "sum" for a in aggs):
-        narrow = narrow.dropDuplicates([*group, order])
+        narrow = narrow.distinct()
     partial = narrow.groupBy(*group).agg(
         *[_AGG[a.kind](f"_v{i}").alias(f"_p{i}") for i, a in enumerate(aggs)])
     earlier = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -147,7 +147,7 @@ def with_running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[
     # cannot overload a task. Each bucket's carried value joins as a leading row.
     main = staged if reuse else staged.repartition(BUCKET)
     if distinct_order and not reuse:
-        main = main.dropDuplicates([BUCKET, order])
+        main = main.distinct()
     schema = {f.name: f.dataType for f in staged.schema.fields}
     lead = carried.repartition(BUCKET).select(
         *[F.lit(None).cast(schema[c]).alias(c) for c in cols], *group,
