@@ -269,7 +269,8 @@ def fresh_rows(store: BatchStore, batch: DataFrame, batch_id: int, seq: str = "s
     """
     last = store.previous("seen", batch_id, SEEN_SCHEMA).agg(F.max("max_seq")).first()[0]
     rows = batch if last is None else batch.filter(F.col(seq) > F.lit(last))
-    return rows.dropDuplicates([seq]), last
+    # Copies of a delivery are whole identical rows: a hash distinct keeps one.
+    return rows.distinct(), last
 
 
 def save_seen(store: BatchStore, batch_id: int, rows: DataFrame, last, seq: str = "seq") -> None:

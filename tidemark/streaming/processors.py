@@ -25,18 +25,29 @@ class RisingTemperatureProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows)).sort_values("seq")
         watermark = timerValues.getCurrentWatermarkInMs()
-        for seq, temp in zip(batch["seq"], batch["temperature"]):
-            prev = self.last.get()[0] if self.last.exists() else None
-            self.last.update((int(temp),))
-            if prev is None:
-                continue
-            if temp < prev and self.timer.exists():
-                self.handle.deleteTimer(self.timer.get()[0])
+        # State is read once and written once per key and batch; the loop itself
+        # runs over plain arrays and touches timers only when the alert state changes.
+        prev = int(self.last.get()[0]) if self.last.exists() else None
+        timer = self.timer.get() if self.timer.exists() else None
+        timer = None if timer is None else (int(timer[0]), int(timer[1]))
+        before = timer
+        for seq, temp in zip(batch["seq"].to_numpy(), batch["temperature"].to_numpy()):
+            temp = int(temp)
+            if prev is not None:
+                if temp < prev and timer is not None:
+                    timer = None
+                elif temp > prev and timer is None:
+                    timer = (max(watermark, 0) + ALERT_HORIZON_MS, int(seq))
+            prev = temp
+        self.last.update((prev,))
+        if timer != before:
+            if before is not None:
+                self.handle.deleteTimer(before[0])
+            if timer is not None:
+                self.handle.registerTimer(timer[0])
+                self.timer.update(timer)
+            else:
                 self.timer.clear()
-            elif temp > prev and not self.timer.exists():
-                at = max(watermark, 0) + ALERT_HORIZON_MS
-                self.handle.registerTimer(at)
-                self.timer.update((at, int(seq)))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
