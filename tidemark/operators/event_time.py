@@ -49,20 +49,15 @@ def rising_alerts(df: DataFrame, keys: Sequence[str], seq: str, value: str, cloc
     row met; it must never fall as ``seq`` grows. Output: keys, ``armed_seq``,
     ``deadline_ms``.
 
-    Plan: two bucketed prefixes on one layout - the previous value, then the
-    number of drops strictly before each row. That number groups a run's rows
+    Plan: one bucketed pass gives each row the previous value and the number
+    of drops strictly before it. That number groups a run's rows
     together with the drop that closes it, so one grouped aggregate gives each
     run's first rise (smallest seq and, as clocks never fall, smallest clock)
     and its closing drop's clock. No key is ever held in one task and no join
     is needed.
     """
-    latest = F.struct(F.col(seq).alias("s"), F.col(value).alias("v"))
-    step = prefix.with_running(df, keys, seq, [
-        prefix.running_max("_prev", latest, exclusive=True)], keep_layout=True, **plan)
-    step = step.withColumn("_prev", F.col("_prev").getField("v"))
-    step = step.withColumn("_is_drop", F.coalesce((F.col(value) < F.col("_prev")).cast("bigint"), F.lit(0)))
-    runs = prefix.with_running(step, keys, seq, [
-        prefix.running_sum("_run", F.col("_is_drop"), exclusive=True)])
+    runs = prefix.with_previous_and_drops(df, keys, seq, value, prev_out="_prev", drops_out="_run", **plan)
+    runs = runs.withColumn("_is_drop", F.coalesce((F.col(value) < F.col("_prev")).cast("bigint"), F.lit(0)))
     rise = F.col(value) > F.col("_prev")
     per_run = runs.groupBy(*keys, F.coalesce(F.col("_run"), F.lit(0)).alias("_run")).agg(
         F.min(F.when(rise, F.col(seq))).alias("armed_seq"),

@@ -160,3 +160,62 @@ def with_running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[
         frame = upto.rowsBetween(Window.unboundedPreceding, -1 if a.exclusive else Window.currentRow)
         out.append(_AGG[a.kind](f"_v{i}").over(frame).alias(a.name))
     return rows.select(*out, "_kind").filter(F.col("_kind") == 1).drop("_kind")
+
+
+def with_previous_and_drops(df: DataFrame, keys: Sequence[str], order: str, value: str,
+                            prev_out: str = "previous", drops_out: str = "drops_before",
+                            width: int | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                            distinct_order: bool = False) -> DataFrame:
+    """Per key in ``order``: the previous ``value`` and how many strict drops came before the row.
+
+    A drop is a row whose value is below its predecessor's. The count depends on
+    the previous value, so as two chained prefixes it would read its input
+    twice over; here one pass on the bucket layout does both. Per ``(key,
+    bucket)`` the laid-out rows give the first and last value and the drops
+    inside the bucket (a lag within the bucket); over those partials a lag
+    gives each bucket the last value before it, which settles whether the
+    bucket's first row is a drop, and a running sum gives the drops before the
+    bucket. ``value`` must not be null.
+    """
+    keys = list(keys)
+    cols = [c for c in df.columns if c not in (KEY, BUCKET)]
+    reuse = BUCKET in df.columns
+    if reuse:
+        staged = df.drop(KEY) if KEY in df.columns else df
+    else:
+        if width is None:
+            width = bucket_width(df, order, rows_per_bucket, None if keys else MAX_GLOBAL_BUCKETS)
+        staged = df.withColumn(BUCKET, F.floor(F.col(order) / F.lit(width)).cast("bigint"))
+    staged = staged.withColumn(KEY, F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0))
+    group = [KEY, BUCKET]
+    main = staged if reuse else staged.repartition(BUCKET)
+    if distinct_order and not reuse:
+        main = main.distinct()
+
+    inside = Window.partitionBy(*group).orderBy(order)
+    lagged = main.select(*group, order, F.col(value).alias("_x"), F.lag(value).over(inside).alias("_lag"))
+    partial = lagged.groupBy(*group).agg(
+        F.min(F.struct(order, "_x")).alias("_first"), F.max(F.struct(order, "_x")).alias("_last"),
+        F.sum((F.col("_x") < F.col("_lag")).cast("bigint")).alias("_d"))
+    buckets = Window.partitionBy(KEY).orderBy(BUCKET)
+    partial = partial.select(*group, "_first", "_d", F.lag("_last").over(buckets).alias("_before"))
+    boundary = F.coalesce((F.col("_first._x") < F.col("_before._x")).cast("bigint"), F.lit(0))
+    carried = partial.select(
+        *group, F.col("_before._x").alias("_lastv"),
+        F.sum(F.coalesce(F.col("_d"), F.lit(0)) + boundary).over(
+            buckets.rowsBetween(Window.unboundedPreceding, -1)).alias("_c"))
+
+    schema = {f.name: f.dataType for f in staged.schema.fields}
+    lead = carried.repartition(BUCKET).select(
+        *[(F.col("_lastv") if c == value else F.lit(None).cast(schema[c])).alias(c) for c in cols],
+        *group, "_c", F.lit(0).alias("_kind"))
+    rows = main.select(*cols, *group, F.lit(None).cast("bigint").alias("_c"), F.lit(1).alias("_kind"))
+    both = rows.unionByName(lead)
+    ordered = Window.partitionBy(*group).orderBy("_kind", order)
+    both = both.select("*", F.lag(value).over(ordered).alias(prev_out),
+                       F.max("_c").over(Window.partitionBy(*group)).alias("_cb"))
+    both = both.withColumn("_drop", F.coalesce((F.col(value) < F.col(prev_out)).cast("bigint"), F.lit(0)))
+    drops = F.coalesce(F.col("_cb"), F.lit(0)) + F.coalesce(
+        F.sum("_drop").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    out = both.select(*cols, prev_out, drops.alias(drops_out), "_kind")
+    return out.filter(F.col("_kind") == 1).drop("_kind")

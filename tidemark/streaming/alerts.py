@@ -55,7 +55,8 @@ def alert_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
     clock = store.previous("clock", batch_id, "max_event_time bigint").agg(F.max("max_event_time")).first()[0]
     carried_wm = F.lit(None if clock is None else clock - WATERMARK_DELAY_MS).cast("bigint")
 
-    marked = et.with_watermark(kept, "seq", "event_time", WATERMARK_DELAY_MS, out="_in_batch")
+    width = prefix.bucket_width(kept, "seq")
+    marked = et.with_watermark(kept, "seq", "event_time", WATERMARK_DELAY_MS, out="_in_batch", width=width)
     marked = marked.select("seq", "id", "temperature", "event_time",
                            F.greatest(F.col("_in_batch"), carried_wm).alias("watermark_ms"))
     marked.persist()
@@ -68,13 +69,11 @@ def alert_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
                       F.lit(None).cast("bigint").alias("watermark_ms"), F.lit(True).alias("_carried"))
     both = marked.select("seq", "id", "temperature", "watermark_ms", F.lit(False).alias("_carried")) \
         .unionByName(lead)
-    latest = F.struct(F.col("seq").alias("s"), F.col("temperature").alias("v"))
-    step = prefix.with_running(both, ["id"], "seq", [prefix.running_max("_p", latest, exclusive=True)],
-                               keep_layout=True)
-    prev = F.col("_p.v")
-    step = step.withColumn("_is_drop", F.coalesce((F.col("temperature") < prev).cast("bigint"), F.lit(0)))
-    step = step.withColumn("_is_rise", F.coalesce(F.col("temperature") > prev, F.lit(False)))
-    runs = prefix.with_running(step, ["id"], "seq", [prefix.running_sum("_run", F.col("_is_drop"), exclusive=True)])
+    runs = prefix.with_previous_and_drops(both, ["id"], "seq", "temperature", prev_out="_prev",
+                                          drops_out="_run", width=width)
+    prev = F.col("_prev")
+    runs = runs.withColumn("_is_drop", F.coalesce((F.col("temperature") < prev).cast("bigint"), F.lit(0)))
+    runs = runs.withColumn("_is_rise", F.coalesce(F.col("temperature") > prev, F.lit(False)))
     per_run = runs.groupBy("id", F.coalesce(F.col("_run"), F.lit(0)).alias("_run")).agg(
         F.min(F.when(F.col("_is_rise"), F.col("seq"))).alias("_rise_seq"),
         F.min(F.when(F.col("_is_rise"), F.col("watermark_ms"))).alias("_rise_wm"),
