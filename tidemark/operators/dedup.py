@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 
 def distinct_deliveries(df: DataFrame, seq: str = "seq") -> DataFrame:
-    """Keep one row per arrival position; rows sharing ``seq`` are whole copies of one delivery.
+    """Keep one row per arrival position; rows sharing ``seq`` are copies of one delivery.
 
-    Because copies are identical rows, a plain ``distinct`` keeps exactly one
-    row per ``seq``; it plans as a hash aggregate (``dropDuplicates([seq])``
-    needs a sort to carry the other columns). The rows hash on all columns,
-    ``seq`` among them, so no key skew reaches the exchange.
+    The exchange and the sort are on ``seq`` alone, a near-unique long, so no
+    key skew reaches them and long text columns are never hashed or compared.
     """
-    return df.distinct()
+    return df.dropDuplicates([seq])
 
 
 def first_arrivals(df: DataFrame, identity: Sequence[str], seq: str = "seq") -> DataFrame:
