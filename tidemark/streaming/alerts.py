@@ -28,7 +28,7 @@ from tidemark.plans import prefix
 from tidemark.session import fresh_dir, prepare_streaming, ship_package, table_path
 from tidemark.sources import schemas
 from tidemark.streaming import processors
-from tidemark.streaming.jobs import fresh_rows, run_ordered, save_seen
+from tidemark.streaming.jobs import batch_width, fresh_rows, run_ordered, save_seen
 from tidemark.streaming.processors import RisingTemperatureProcessor
 from tidemark.streaming.sources import replay
 from tidemark.streaming.store import BatchStore
@@ -55,7 +55,7 @@ def alert_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
     clock = store.previous("clock", batch_id, "max_event_time bigint").agg(F.max("max_event_time")).first()[0]
     carried_wm = F.lit(None if clock is None else clock - WATERMARK_DELAY_MS).cast("bigint")
 
-    width = prefix.bucket_width(kept, "seq")
+    width = batch_width(batch)
     marked = et.with_watermark(kept, "seq", "event_time", WATERMARK_DELAY_MS, out="_in_batch", width=width)
     marked = marked.select("seq", "id", "temperature", "event_time",
                            F.greatest(F.col("_in_batch"), carried_wm).alias("watermark_ms"))

@@ -272,6 +272,11 @@ def fresh_rows(store: BatchStore, batch: DataFrame, batch_id: int, seq: str = "s
     return rows.dropDuplicates([seq]), last
 
 
+def batch_width(batch: DataFrame, seq: str = "seq") -> int:
+    """Arrival-bucket width for a micro-batch, from its cached raw rows (not the derived plan)."""
+    return prefix.bucket_width(batch, seq)
+
+
 def save_seen(store: BatchStore, batch_id: int, rows: DataFrame, last, seq: str = "seq") -> None:
     top = rows.agg(F.max(seq).alias("m")).select(F.greatest(F.col("m"), F.lit(last).cast("bigint")).alias("max_seq"))
     store.save("seen", batch_id, top)
@@ -304,7 +309,7 @@ def run_kv_running_total(spark: SparkSession, input_path: str, output_root: str,
         lead = totals.select(F.lit(last).cast("bigint").alias("seq"), "key", F.col("total").alias("value"),
                              F.lit(True).alias("_carried"))
         ran = prefix.with_running(valid.unionByName(lead), ["key"], "seq", [
-            prefix.running_sum("running_total", F.col("value"))])
+            prefix.running_sum("running_total", F.col("value"))], width=batch_width(batch))
         ran.persist()
         store.emit("rows", batch_id, ran.filter(~F.col("_carried")).select(
             "seq", "key", F.col("value").cast("int").alias("value"), "running_total"))
@@ -385,11 +390,12 @@ def run_kv_count_window(spark: SparkSession, input_path: str, output_root: str,
     """
     store = BatchStore(spark, output_root)
 
-    def branch(valid: DataFrame, name: str, keys: list[str], batch_id: int) -> None:
+    def branch(valid: DataFrame, name: str, keys: list[str], batch_id: int, width: int) -> None:
         seen = store.previous(f"{name}_seen", batch_id, "window_key string, seen bigint")
         opened = store.previous(f"{name}_open", batch_id, OPEN_WINDOW_SCHEMA)
         rows = valid.withColumn("window_key", F.col("key") if keys else F.lit(None).cast("string"))
-        numbered = prefix.with_running(rows, keys and ["window_key"], "seq", [prefix.running_count("_rn")])
+        numbered = prefix.with_running(rows, keys and ["window_key"], "seq", [prefix.running_count("_rn")],
+                                       width=width)
         numbered = numbered.join(seen.withColumnRenamed("window_key", "_sk"),
                                  numbered["window_key"].eqNullSafe(F.col("_sk")), "left")
         idx = F.coalesce(F.col("seen"), F.lit(0)) + F.col("_rn") - 1
@@ -417,8 +423,9 @@ def run_kv_count_window(spark: SparkSession, input_path: str, output_root: str,
         parsed.persist()
         store.emit("rejects", batch_id, parsed.filter(F.col("reason").isNotNull()).select("seq", "line", "reason"))
         valid = parsed.filter(F.col("reason").isNull()).select("seq", "key", "value")
-        branch(valid, "all", [], batch_id)
-        branch(valid, "keyed", ["key"], batch_id)
+        width = batch_width(batch)
+        branch(valid, "all", [], batch_id, width)
+        branch(valid, "keyed", ["key"], batch_id, width)
         save_seen(store, batch_id, rows, last)
         parsed.unpersist()
 
