@@ -73,19 +73,6 @@ def running_min(name: str, expr: Column, exclusive: bool = False) -> Running:
     return Running(name, "min", expr, exclusive)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's checkpoint folder.
-
-    A prefix reads its input twice (partials, then rows), so a chain of
-    prefixes would re-run everything upstream for each pass. Checkpointing an
-    intermediate that feeds two passes runs it once, keeps its partitioning,
-    and bounds the recomputation after an executor loss.
-    """
-    from tidemark.session import work_root
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                  max_buckets: int | None = None) -> int:
     """Width in ``order`` units giving about ``rows_per_bucket`` rows per bucket.
