@@ -158,19 +158,21 @@ WINDOW_ROW = "window_start timestamp, window_end timestamp, key string, value in
 def merge_best(carried: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per window key, the better of the carried and the incoming best line (largest value, earliest seq).
 
-    Taking the maximum is idempotent and order-free, so a line counts however
-    late it arrives and a replayed batch changes nothing.
+    One full outer join on the (null-safe) keys; ``_touched`` marks windows the
+    incoming rows reached. Taking the better line is idempotent and
+    order-free, so a line counts however late it arrives and a replayed batch
+    changes nothing.
     """
-    rank = best_key("value", "seq", {c: F.col(c) for c in incoming.columns if c not in keys})
-    merged = carried.select(*incoming.columns).unionByName(incoming).groupBy(*keys).agg(F.max(rank).alias("_r"))
-    return merged.select(*keys, *[F.col("_r").getField(c).alias(c) for c in incoming.columns if c not in keys])
-
-
-def _touched(merged: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``merged`` whose window the batch touched (null-safe on the keys)."""
-    renamed = incoming.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
-    cond = [merged[k].eqNullSafe(renamed[f"_t_{k}"]) for k in keys]
-    return merged.join(renamed, cond, "left_semi")
+    payload = [c for c in incoming.columns if c not in keys]
+    rank = best_key("value", "seq", {c: F.col(c) for c in payload})
+    old = carried.select(*[F.col(k).alias(f"_o_{k}") for k in keys], rank.alias("_old"))
+    new = incoming.select(*keys, rank.alias("_new"))
+    cond = [new[k].eqNullSafe(old[f"_o_{k}"]) for k in keys]
+    joined = new.join(old, cond, "full_outer")
+    best = F.greatest("_new", "_old")
+    return joined.select(*[F.coalesce(F.col(k), F.col(f"_o_{k}")).alias(k) for k in keys],
+                         *[best.getField(c).alias(c) for c in payload],
+                         F.col("_new").isNotNull().alias("_touched"))
 
 
 def _window_branch(store: BatchStore, name: str, label: str, keys: list[str], incoming: DataFrame,
@@ -178,10 +180,9 @@ def _window_branch(store: BatchStore, name: str, label: str, keys: list[str], in
     carried = store.previous(name, batch_id, incoming.schema)
     merged = merge_best(carried, incoming, keys)
     merged.persist()
-    store.save(name, batch_id, merged)
-    changed = _touched(merged, incoming, keys)
+    store.save(name, batch_id, merged.drop("_touched"))
     text = labelled(label, tuple_line("window_start", "window_end", "key", "value", "seq"))
-    store.emit(f"{name}_text", batch_id, changed.select(text.alias("value")), fmt="text")
+    store.emit(f"{name}_text", batch_id, merged.filter("_touched").select(text.alias("value")), fmt="text")
     merged.unpersist()
 
 
