@@ -42,9 +42,10 @@ def prepare_streaming(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this names shared storage and is used as given. Only when it
-    is unset (a local session, as in tests) is a fresh local folder made and
-    handed to the SparkContext, so later calls agree.
+    On a cluster this names shared storage and is used as given; a cluster
+    session without it is refused rather than given a machine-local folder.
+    Only a local session (as in tests) gets a fresh local folder, handed to
+    the SparkContext so later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -53,6 +54,9 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage; stream checkpoints, "
+                         "carried state and job outputs are written there")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
     return sc.getCheckpointDir().rstrip("/")
 
