@@ -145,18 +145,18 @@ def _timed(spark, data):
 
 def test_time_windows(spark):
     df = _timed(spark, [("one", 1, 0), ("one", 2, 1), ("two", 3, 2), ("two", 2, 3)])
-    w1 = windows.tumbling_best(df, [], "ts", "10 seconds", "value", "seq", ["key", "value"])
-    assert rows(w1, "key", "value") == [("two", 3)]
-    w2 = windows.tumbling_best(df, ["key"], "ts", "10 seconds", "value", "seq", ["value"])
-    assert rows(w2, "key", "value") == [("one", 2), ("two", 3)]
-    w3 = windows.tumbling_sum_first(df, "ts", "5 seconds", "value", "seq", ["key"])
-    assert rows(w3, "key", "value_sum") == [("one", 8)]
-    w4 = windows.sliding_best(df, [], "ts", "10 seconds", "1 second", "value", "seq", ["key", "value"])
-    assert w4.count() == 13
-    w5 = windows.sliding_best(df, ["key"], "ts", "10 seconds", "1 second", "value", "seq", ["value"])
-    assert w5.count() == 22
+    overall = windows.tumbling_best(df, [], "ts", "10 seconds", "value", "seq", ["key", "value"])
+    assert rows(overall, "key", "value") == [("two", 3)]
+    per_key = windows.tumbling_best(df, ["key"], "ts", "10 seconds", "value", "seq", ["value"])
+    assert rows(per_key, "key", "value") == [("one", 2), ("two", 3)]
+    sums = windows.tumbling_sum_first(df, "ts", "5 seconds", "value", "seq", ["key"])
+    assert rows(sums, "key", "value_sum") == [("one", 8)]
+    sliding_all = windows.sliding_best(df, [], "ts", "10 seconds", "1 second", "value", "seq", ["key", "value"])
+    assert sliding_all.count() == 13
+    sliding_keyed = windows.sliding_best(df, ["key"], "ts", "10 seconds", "1 second", "value", "seq", ["value"])
+    assert sliding_keyed.count() == 22
     start = F.unix_timestamp("window_start") - F.lit(1704067200)
-    got = dict(rows(w4.select(start.alias("s"), "value"), "s", "value"))
+    got = dict(rows(sliding_all.select(start.alias("s"), "value"), "s", "value"))
     assert got[-9] == 1 and got[-8] == 2 and got[0] == 3 and got[3] == 2
 
 
