@@ -15,10 +15,6 @@ from tidemark.operators.aggregates import keyed_best, keyed_int_average
 from tidemark.operators.transforms import flatten_records
 from tidemark.sources import sinks, tables
 
-# Entry order as one arrival number: payroll_id * 2^32 + position (positions stay below 2^32).
-_POSITION_BITS = 32
-
-
 def _payrolls(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.payrolls(spark, data_dir)
 
@@ -77,8 +73,8 @@ def run_shop_average_salary(spark: SparkSession, input_path: str, output_path: s
 def shop_rolling_average_salary(spark: SparkSession, data_dir: str, **plan) -> DataFrame:
     """For every entry, its shop's running mean salary so far, truncated toward zero."""
     entries = employment_entries(_payrolls(spark, data_dir))
-    ordered = entries.withColumn("_order", F.shiftleft(F.col("payroll_id"), _POSITION_BITS) + F.col("position"))
-    avg = rolling.rolling_int_average(ordered, ["shop_id"], "_order", "salary", out="running_avg", **plan)
+    avg = rolling.rolling_int_average(entries, ["shop_id"], ["payroll_id", "position"], "salary",
+                                      out="running_avg", **plan)
     return avg.select("payroll_id", "position", "shop_id", "running_avg")
 
 

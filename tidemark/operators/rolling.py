@@ -64,7 +64,7 @@ def rolling_best(df: DataFrame, keys: Sequence[str], seq: str, value: str, paylo
         "seq" if c == seq else c).alias(f"best_{c}") for c in fields])
 
 
-def rolling_int_average(df: DataFrame, keys: Sequence[str], seq: str, value: str,
+def rolling_int_average(df: DataFrame, keys: Sequence[str], seq: str | Sequence[str], value: str,
                         out: str = "avg", **plan) -> DataFrame:
     """Running mean of the key's non-null values so far, truncated toward zero; null while none."""
     v = F.col(value).cast("bigint")

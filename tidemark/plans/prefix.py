@@ -89,7 +89,7 @@ def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_ROWS_
     return width
 
 
-def with_running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[Running],
+def with_running(df: DataFrame, keys: Sequence[str], order: str | Sequence[str], aggs: Sequence[Running],
                  width: int | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                  distinct_order: bool = False, keep_layout: bool = False) -> DataFrame:
     """Add one column per ``Running`` aggregate, computed per key in ``order``.
@@ -104,6 +104,10 @@ def with_running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[
     keys) reuses both and moves no full rows at all.
     """
     keys = list(keys)
+    # ``order`` may list several columns (say payroll id, then position): buckets
+    # come from the first, which must be numeric, and rows sort by all of them.
+    orders = [order] if isinstance(order, str) else list(order)
+    order = orders[0]
     cols = [c for c in df.columns if c not in (KEY, BUCKET)]
     reuse = BUCKET in df.columns
     if reuse:
@@ -120,7 +124,7 @@ def with_running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[
     # Partial side: one row per (key, bucket). Without a layout to reuse it is
     # combined map-side from the input, so only partials cross the network;
     # copies only matter to sums, and for them narrow rows are de-duplicated first.
-    narrow = staged.select(*group, order, *values)
+    narrow = staged.select(*group, *orders, *values)
     if distinct_order and not reuse and any(a.kind == "sum" for a in aggs):
         narrow = narrow.distinct()
     partial = narrow.groupBy(*group).agg(
@@ -141,7 +145,7 @@ def with_running(df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[
         *[f"_v{i}" for i in range(len(aggs))], F.lit(0).alias("_kind"))
     rows = main.select(*cols, *group, *values, F.lit(1).alias("_kind")).unionByName(lead)
 
-    upto = Window.partitionBy(*group).orderBy("_kind", order)
+    upto = Window.partitionBy(*group).orderBy("_kind", *orders)
     out = [F.col(c) for c in cols] + ([F.col(BUCKET)] if keep_layout else [])
     for i, a in enumerate(aggs):
         frame = upto.rowsBetween(Window.unboundedPreceding, -1 if a.exclusive else Window.currentRow)
