@@ -143,7 +143,7 @@ def _segments(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) ->
     if tokenizer not in _ENCODERS:
         _ENCODERS[tokenizer] = PieceEncoder(tokenizer)
     shard, offset = TaskContext.get().partitionId(), 0
-    for batch in text_slices(batches, limit=SLICE_BYTES // 4):
+    for batch in text_slices(batches, limit=SLICE_BYTES // 2):
         ids, bounds = _ENCODERS[tokenizer].ids(batch.column("text"), end_id)
         blocks = [pack_block(ids[at:at + BLOCK_IDS]) for at in range(0, len(ids), BLOCK_IDS)]
         starts = np.cumsum([0, *map(len, blocks)])[:-1]
