@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import read_table
-from tidemark.llm.texts import SLICE_BYTES, as_list, flat_bytes, pieces, text_slices
+from tidemark.llm.texts import as_list, flat_bytes, pieces, text_slices
 from tidemark.session import fresh_dir, ship_package
 
 BLOCK_IDS = 4096
@@ -143,7 +143,7 @@ def _segments(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) ->
     if tokenizer not in _ENCODERS:
         _ENCODERS[tokenizer] = PieceEncoder(tokenizer)
     shard, offset = TaskContext.get().partitionId(), 0
-    for batch in text_slices(batches, limit=SLICE_BYTES // 2):
+    for batch in text_slices(batches):
         ids, bounds = _ENCODERS[tokenizer].ids(batch.column("text"), end_id)
         blocks = [pack_block(ids[at:at + BLOCK_IDS]) for at in range(0, len(ids), BLOCK_IDS)]
         starts = np.cumsum([0, *map(len, blocks)])[:-1]
