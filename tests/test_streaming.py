@@ -1,7 +1,11 @@
 """Streaming jobs over several micro-batches equal the batch result, and resume from checkpoints."""
 
+import datetime
 import os
+import time
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,3 +148,44 @@ def test_user_keyed_process_emits_real_arming_rows(spark, scratch, parts):
     matched = out.join(readings, (out["armed_seq"] == readings["r_seq"]) & out["id"].eqNullSafe(readings["r_id"]),
                        "left_anti")
     assert matched.count() == 0
+
+
+def unordered_files(folder, times=(0, -30)):
+    """Two made-up files of lines: the second holds earlier ``seq`` numbers, one seen before, and an old date."""
+    os.makedirs(folder, exist_ok=True)
+    start = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    for number, (days, seqs) in enumerate(zip(times, ([10, 11], [1, 2, 11, 12]))):
+        rows = {"seq": seqs, "line": [f"k,{s}" for s in seqs], "received_at": [start + datetime.timedelta(seconds=s) for s in seqs]}
+        path = os.path.join(folder, f"part-{number}.parquet")
+        if not os.path.exists(path):
+            pq.write_table(pa.table(rows), path)
+            stamp = time.time() + days * 86_400
+            os.utime(path, (stamp, stamp))
+            return
+
+
+def test_old_and_unordered_files_lose_no_line(spark, scratch):
+    runs = {"t": jobs.run_kv_tumbling_window, "s": jobs.run_kv_sliding_window, "l": jobs.run_labelled_export}
+    for _ in range(2):
+        unordered_files(f"{scratch}/in")
+        results = {k: run(spark, f"{scratch}/in", f"{scratch}/{k}", f"{scratch}/{k}-ck") for k, run in runs.items()}
+    assert sorted(r.value for r in results["t"].collect()) == [2, 12]
+    assert sorted(r.seq for r in results["l"].collect()) == [1, 2, 10, 11, 12]
+    for folder, table in (("t/windows_text", results["t"]), ("s/all_text", results["s"].filter("branch = 'all'")),
+                          ("s/keyed_text", results["s"].filter("branch = 'keyed'"))):
+        assert spark.read.text(f"{scratch}/{folder}").count() == table.count()
+
+
+def test_rows_behind_their_place_are_kept_apart(spark, scratch):
+    for _ in range(2):
+        unordered_files(f"{scratch}/in")
+        totals = jobs.run_kv_running_total(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    assert sorted((r.seq, r.running_total) for r in totals.collect()) == [(10, 10), (11, 21), (12, 33)]
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out/late").collect()) == [1, 2]
+
+
+def test_a_used_output_folder_is_refused_to_a_new_stream(spark, scratch):
+    unordered_files(f"{scratch}/in")
+    jobs.run_kv_tumbling_window(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        jobs.run_kv_tumbling_window(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/other")

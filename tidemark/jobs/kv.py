@@ -53,7 +53,7 @@ v AS (SELECT seq, fields[1] AS key, CAST(fields[2] AS INTEGER) AS value, receive
 
 def kv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     # Parse first, then drop copies: only the rejected lines cross the exchange.
-    return distinct_deliveries(rejected_lines(tables.kv_lines(spark, data_dir)))
+    return sinks.written_table(distinct_deliveries(rejected_lines(tables.kv_lines(spark, data_dir))), "kv-quarantine")
 
 
 KV_REJECTED_LINES_SQL = _PARSE_CTE + "SELECT seq, line, reason FROM p WHERE reason IS NOT NULL"

@@ -44,7 +44,7 @@ def shop_salary_table(entries: DataFrame) -> DataFrame:
 
 
 def shop_average_salary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shop_salary_table(employment_entries(_payrolls(spark, data_dir)))
+    return sinks.written_table(shop_salary_table(employment_entries(_payrolls(spark, data_dir))), "shop-salary")
 
 
 SHOP_AVERAGE_SALARY_JOB_SQL = _ENTRIES_CTE + """
@@ -60,9 +60,10 @@ def run_shop_average_salary(spark: SparkSession, input_path: str, output_path: s
 
     The flattened entries are written once under ``checkpoint_path`` and the
     aggregate reads them back, so the lineage is cut there; a rerun after a
-    failure finds the finished entries table and does not flatten again.
+    failure finds the finished entries table and does not flatten again, unless
+    the input's files have changed.
     """
-    entries_path = f"{checkpoint_path.rstrip('/')}/entries"
+    entries_path = f"{checkpoint_path.rstrip('/')}/entries-{sinks.input_state(spark, input_path)}"
     if not sinks.is_complete(spark, entries_path):
         payrolls = tables.read_table(spark, input_path, tables.schemas.PAYROLLS)
         sinks.write_table(employment_entries(payrolls), entries_path)
@@ -100,19 +101,18 @@ QUALIFY row_number() OVER (PARTITION BY shop_id ORDER BY salary DESC, payroll_id
 
 def payroll_faults(payrolls: DataFrame) -> DataFrame:
     """Null lists, and entries missing a shop (``null_shop``) or else a salary (``null_salary``)."""
-    null_lists = payrolls.filter(F.col("employments").isNull()).select(
-        "payroll_id", F.lit(None).cast("int").alias("position"), F.lit(None).cast("int").alias("shop_id"),
-        F.lit(None).cast("int").alias("salary"), F.lit("null_list").alias("reason"))
-    entries = employment_entries(payrolls)
-    reason = (F.when(F.col("shop_id").isNull(), F.lit("null_shop"))
-               .when(F.col("salary").isNull(), F.lit("null_salary")))
-    bad = entries.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
-        "payroll_id", "position", "shop_id", "salary", "reason")
-    return null_lists.unionByName(bad)
+    entries = payrolls.select("payroll_id", F.col("employments").isNull().alias("no_list"),
+                              F.posexplode_outer("employments").alias("at", "entry"))
+    reason = (F.when(F.col("no_list"), F.lit("null_list"))
+               .when(F.col("at").isNull(), F.lit(None))
+               .when(F.col("entry.shop_id").isNull(), F.lit("null_shop"))
+               .when(F.col("entry.salary").isNull(), F.lit("null_salary")))
+    return entries.select("payroll_id", (F.col("at") + 1).cast("int").alias("position"), "entry.shop_id", "entry.salary",
+                          reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def payroll_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payroll_faults(_payrolls(spark, data_dir))
+    return sinks.written_table(payroll_faults(_payrolls(spark, data_dir)), "payroll-quarantine")
 
 
 PAYROLL_QUARANTINE_SQL = _ENTRIES_CTE + """

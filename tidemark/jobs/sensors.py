@@ -66,8 +66,9 @@ def run_sensor_readings_load(spark: SparkSession, input_path: str, output_path:
 
 def sensor_readings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings: one row per valid delivery, with ``event_ts``."""
-    valid, _ = split_valid_readings(_readings(spark, data_dir))
-    return valid
+    valid, quarantined = split_valid_readings(_readings(spark, data_dir))
+    sinks.written_table(quarantined, "readings-quarantine")
+    return sinks.written_table(valid, "readings")
 
 
 SENSOR_READINGS_LOAD_SQL = """
@@ -80,7 +81,8 @@ WHERE id IS NOT NULL AND temperature IS NOT NULL AND event_time IS NOT NULL
 
 def sensor_readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading (id, temperature, event_time) once, at its earliest arrival."""
-    return first_arrivals(_readings(spark, data_dir), ["id", "temperature", "event_time"])
+    once = first_arrivals(_readings(spark, data_dir), ["id", "temperature", "event_time"])
+    return sinks.written_table(once, "distinct-readings")
 
 
 SENSOR_READINGS_DEDUP_SQL = """
@@ -356,7 +358,7 @@ def sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and UTC day of the deadline: alerts fired, and those fired only at end of input."""
     alerts = rising_temperature_alerts(_readings(spark, data_dir))
-    day = F.to_date(F.timestamp_millis("deadline_ms"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("deadline_ms") / 86_400_000).cast("int"))
     return alerts.groupBy("id", day.alias("day")).agg(
         F.count(F.lit(1)).alias("alerts"),
         F.count(F.when(F.col("fired_at_end"), 1)).alias("alerts_at_end"))
@@ -411,7 +413,7 @@ FROM alerts GROUP BY ALL
 def render_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct delivery as the line the alert job prints for it."""
     readings = distinct_deliveries(_readings(spark, data_dir))
-    return readings.select("seq", alert_reading_line("id", "temperature").alias("text"))
+    return sinks.written_lines(readings.select("seq", alert_reading_line("id", "temperature").alias("text")), "readings")
 
 
 RENDER_SENSOR_READINGS_SQL = """

@@ -57,7 +57,7 @@ def space_word_counts(lines: DataFrame) -> DataFrame:
 
 
 def word_count_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return space_word_counts(_lines(spark, data_dir))
+    return sinks.written_table(space_word_counts(_lines(spark, data_dir)), "word-count")
 
 
 WORD_COUNT_BATCH_JOB_SQL = _SPACE_TOKENS_CTE + "SELECT token AS word, count(*) AS count FROM tok GROUP BY token"
@@ -67,17 +67,17 @@ def run_word_count(spark: SparkSession, input_path: str, output_path: str, check
     """Read lines with the declared schema, count space-split tokens, write the counts as a table.
 
     A rerun with the same checkpoint location after a finished run returns the
-    written table without recounting.
+    written table without recounting, unless the input's files have changed.
     """
     lines = tables.read_table(spark, input_path, tables.schemas.TEXT_LINES)
-    sinks.write_once(spark, space_word_counts(lines), output_path, checkpoint_path)
+    sinks.write_once(spark, space_word_counts(lines), output_path, checkpoint_path, input_path)
     return spark.read.parquet(output_path)
 
 
 def text_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The space-split word counts as '(word,count)' lines."""
     counts = space_word_counts(_lines(spark, data_dir))
-    return counts.select(tuple_line("word", "count").alias("text"))
+    return sinks.written_lines(counts.select(tuple_line("word", "count").alias("text")), "word-count")
 
 
 TEXT_FILE_EXPORT_SQL = _SPACE_TOKENS_CTE + """

@@ -22,7 +22,8 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_record_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record reshaped to (count, word, frequency), keyed by its seq."""
-    return map_project(_records(spark, data_dir), "seq", "count", "word", "frequency")
+    return sinks.written_lines(map_project(_records(spark, data_dir), "seq", "count", "word", "frequency"), "mapped-records",
+                               tuple_line("count", "word", "frequency"))
 
 
 WORD_RECORD_MAP_JOB_SQL = "SELECT seq, count, word, frequency FROM word_records"
@@ -30,8 +31,8 @@ WORD_RECORD_MAP_JOB_SQL = "SELECT seq, count, word, frequency FROM word_records"
 
 def word_record_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose count is at most 1, unchanged."""
-    return filter_rows(_records(spark, data_dir), F.col("count") <= 1).select(
-        "seq", "count", "word", "frequency")
+    return sinks.written_lines(filter_rows(_records(spark, data_dir), F.col("count") <= 1).select(
+        "seq", "count", "word", "frequency"), "filtered-records", tuple_line("count", "word", "frequency"))
 
 
 WORD_RECORD_FILTER_JOB_SQL = "SELECT seq, count, word, frequency FROM word_records WHERE count <= 1"
@@ -39,7 +40,8 @@ WORD_RECORD_FILTER_JOB_SQL = "SELECT seq, count, word, frequency FROM word_recor
 
 def word_record_flat_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record twice, as copy 1 and copy 2."""
-    return repeat_rows(_records(spark, data_dir), 2).select("seq", "copy", "count", "word", "frequency")
+    return sinks.written_lines(repeat_rows(_records(spark, data_dir), 2).select("seq", "copy", "count", "word", "frequency"),
+                               "repeated-records", tuple_line("count", "word", "frequency"))
 
 
 WORD_RECORD_FLAT_MAP_JOB_SQL = """
@@ -100,7 +102,7 @@ def word_record_rolling_max_job(spark: SparkSession, data_dir: str, **plan) -> D
     """Per word: the word's first record with frequency replaced by the running maximum."""
     out = rolling.rolling_on_first(_records(spark, data_dir), ["word"], "seq", "frequency",
                                    ["count", "word"], kind="max", **plan)
-    return out.select("seq", "count", "word", "frequency")
+    return sinks.written_lines(out.select("seq", "count", "word", "frequency"), "rolling-max", tuple_line("count", "word", "frequency"))
 
 
 WORD_RECORD_ROLLING_MAX_JOB_SQL = """
@@ -115,7 +117,8 @@ def word_record_rolling_reduce_job(spark: SparkSession, data_dir: str, **plan) -
     """Per count value: the first record of that count with a running 64-bit sum of frequency."""
     out = rolling.rolling_on_first(_records(spark, data_dir), ["count"], "seq", "frequency",
                                    ["count", "word"], kind="sum", out="frequency_sum", **plan)
-    return out.select("seq", "count", "word", "frequency_sum")
+    return sinks.written_lines(out.select("seq", "count", "word", "frequency_sum"), "rolling-sum",
+                               tuple_line("count", "word", "frequency_sum"))
 
 
 WORD_RECORD_ROLLING_REDUCE_JOB_SQL = """
@@ -170,7 +173,7 @@ FROM word_records WINDOW w AS (PARTITION BY word ORDER BY seq ROWS UNBOUNDED PRE
 
 def render_word_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record in its printed form MyWordCount{count=C, word='W', frequency=F}."""
-    return _records(spark, data_dir).select("seq", word_record_line().alias("text"))
+    return sinks.written_lines(_records(spark, data_dir).select("seq", word_record_line().alias("text")), "records")
 
 
 RENDER_WORD_RECORDS_SQL = """

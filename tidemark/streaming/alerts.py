@@ -137,7 +137,7 @@ def run_sensor_alerts(spark: SparkSession, input_path: str, output_root: str, ch
     and late flag. With ``finish`` the input is taken as complete when the
     stream has caught up, and pending alerts fire at end of input.
     """
-    store = BatchStore(spark, output_root)
+    store = BatchStore(spark, output_root, checkpoint_path)
     stream = replay(spark, input_path, schemas.SENSOR_READINGS, files_per_trigger)
     run_ordered(stream, checkpoint_path, lambda batch, batch_id: alert_batch(store, batch, batch_id))
     if finish:

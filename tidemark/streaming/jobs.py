@@ -11,9 +11,9 @@ Two shapes are used:
   the open count window, window bests, the largest ``seq`` seen) that are
   saved per batch id. Time windows use this shape too: the batch plan first
   reduces lines to one per second, which Spark's stateful window operator
-  cannot, and merging bests by ``max`` keeps every late line. The input must arrive in ``seq`` order across micro-batches; a ``seq`` not
-  above the largest one already seen is a re-delivery and is skipped, so that
-  de-duplication needs one number of state, not every ``seq`` ever seen.
+  cannot, and merging bests by ``max`` keeps every late line. Deliveries are
+  de-duplicated by the ``seq`` numbers really seen. Jobs whose result depends on
+  order write rows that arrive behind their place to a ``late`` table.
 
 The ``(spark, data_dir)`` functions replay a stored table as the stream, run
 the job to completion in fresh folders under the session's checkpoint folder
@@ -59,6 +59,8 @@ def upsert_into(store: BatchStore, name: str, keys: Sequence[str]) -> Callable[[
     its batch id, so a replayed batch rewrites the same version.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
+        store.save(f"{name}_changes", batch_id, batch)  # runs the stateful aggregate once for both uses below
+        batch = store.previous(f"{name}_changes", batch_id + 1, batch.schema)
         prev = store.previous(name, batch_id, batch.schema)
         incoming = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys])
         cond = [prev[k].eqNullSafe(incoming[f"_b_{k}"]) for k in keys]
@@ -96,7 +98,7 @@ def run_sensor_latest_upsert(spark: SparkSession, input_path: str, output_root:
     latest = stream.groupBy("id").agg(F.max(F.struct("event_time", "seq", "temperature")).alias("_l"))
     rows = latest.select("id", F.col("_l.seq").alias("seq"), F.col("_l.temperature").alias("temperature"),
                          F.col("_l.event_time").alias("event_time"))
-    store = BatchStore(spark, output_root)
+    store = BatchStore(spark, output_root, checkpoint_path)
     run_to_end(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
                .foreachBatch(upsert_into(store, "latest", ["id"])))
     return store.latest("latest", "id string, seq bigint, temperature bigint, event_time bigint")
@@ -120,7 +122,7 @@ def run_word_count_upsert(spark: SparkSession, input_path: str, output_root: str
     prepare_streaming(spark)
     lines = replay(spark, input_path, schemas.TEXT_LINES)
     counts = word_table(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    store = BatchStore(spark, output_root)
+    store = BatchStore(spark, output_root, checkpoint_path)
     run_to_end(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
                .foreachBatch(upsert_into(store, "counts", ["word"])))
     return store.latest("counts", "word string, count bigint")
@@ -138,7 +140,7 @@ def run_shop_salary_upsert(spark: SparkSession, input_path: str, output_root: st
     payrolls = replay(spark, input_path, schemas.PAYROLLS)
     sums = employment_entries(payrolls).groupBy("shop_id").agg(
         F.count("salary").alias("employees"), F.sum(F.col("salary").cast("bigint")).alias("total_salary"))
-    store = BatchStore(spark, output_root)
+    store = BatchStore(spark, output_root, checkpoint_path)
     run_to_end(sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
                .foreachBatch(upsert_into(store, "shops", ["shop_id"])))
     table = store.latest("shops", "shop_id int, employees bigint, total_salary bigint")
@@ -182,17 +184,18 @@ def _window_branch(store: BatchStore, name: str, label: str, keys: list[str], in
     merged.persist()
     store.save(name, batch_id, merged.drop("_touched"))
     text = labelled(label, tuple_line("window_start", "window_end", "key", "value", "seq"))
-    store.emit(f"{name}_text", batch_id, merged.filter("_touched").select(text.alias("value")), fmt="text")
+    lines = merged.select("_touched", F.floor(F.unix_seconds("window_start") / 3600).alias("hour"), text.alias("value"))
+    touched = lines.filter("_touched").select("hour").distinct()
+    store.replace_parts(f"{name}_text", lines.join(touched, "hour", "left_semi").select("value", "hour"), "hour")
     merged.unpersist()
 
 
-def _parsed_fresh(store: BatchStore, batch: DataFrame, batch_id: int):
-    rows, last = fresh_rows(store, batch, batch_id)
-    parsed = parsed_lines(rows)
+def _parsed_unseen(store: BatchStore, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    parsed = parsed_lines(store.unseen(batch.dropDuplicates(["seq"]), batch_id, "seq"))
     parsed.persist()
     store.emit("rejects", batch_id, parsed.filter(F.col("reason").isNotNull()).select("seq", "line", "reason"))
     valid = parsed.filter(F.col("reason").isNull()).select("seq", "key", "value", "received_at")
-    return rows, last, parsed, valid
+    return parsed, valid
 
 
 def run_kv_tumbling_window(spark: SparkSession, input_path: str, output_root: str, checkpoint_path: str,
@@ -201,14 +204,14 @@ def run_kv_tumbling_window(spark: SparkSession, input_path: str, output_root: st
 
     Each micro-batch finds its own window bests with the batch plan and merges
     them into the window table, so every line counts however late it arrives.
-    Windows a batch touched are appended to the ``windows_text`` sink.
+    The ``windows_text`` sink holds one line per window, by hour; a batch
+    rewrites the hours it touches.
     """
-    store = BatchStore(spark, output_root)
+    store = BatchStore(spark, output_root, checkpoint_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows, last, parsed, valid = _parsed_fresh(store, batch, batch_id)
+        parsed, valid = _parsed_unseen(store, batch, batch_id)
         _window_branch(store, "windows", "window", ["window_start"], kv_tumbling_max_all(valid), batch_id)
-        save_seen(store, batch_id, rows, last)
         parsed.unpersist()
 
     run_ordered(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
@@ -231,12 +234,12 @@ def run_kv_sliding_window(spark: SparkSession, input_path: str, output_root: str
     Each micro-batch reduces its lines to one best line per second (and key)
     before spreading them over the ten windows that cover each second, then
     merges the window bests of each branch into that branch's table and
-    appends the touched windows to the branch's labelled text sink.
+    rewrites the hours it touches in the branch's labelled text sink.
     """
-    store = BatchStore(spark, output_root)
+    store = BatchStore(spark, output_root, checkpoint_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows, last, parsed, valid = _parsed_fresh(store, batch, batch_id)
+        parsed, valid = _parsed_unseen(store, batch, batch_id)
         both = kv_sliding_max(valid.select("seq", "key", "value", "received_at"))
         both.persist()
         for branch, keys in (("all", ["window_start"]), ("keyed", ["window_start", "window_key"])):
@@ -244,7 +247,6 @@ def run_kv_sliding_window(spark: SparkSession, input_path: str, output_root: str
                 "window_start", "window_end", "window_key", "key", "value", "seq")
             _window_branch(store, branch, branch, keys, incoming, batch_id)
         both.unpersist()
-        save_seen(store, batch_id, rows, last)
         parsed.unpersist()
 
     run_ordered(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
@@ -264,13 +266,18 @@ SEEN_SCHEMA = "max_seq bigint"
 
 
 def fresh_rows(store: BatchStore, batch: DataFrame, batch_id: int, seq: str = "seq") -> tuple[DataFrame, object]:
-    """Rows of the batch not seen before: ``seq`` above the largest seen, one row per ``seq``.
+    """Rows of the batch for a job that depends on order: ``seq`` above the largest seen, one row per ``seq``.
 
-    Returns the rows and the largest ``seq`` seen before this batch (None at first).
+    Returns the rows and the largest ``seq`` seen before this batch (None at
+    first). A row that arrives behind the largest ``seq`` without having been
+    delivered before has missed its place; such rows go to the ``late`` table.
     """
     last = store.previous("seen", batch_id, SEEN_SCHEMA).agg(F.max("max_seq")).first()[0]
-    rows = batch if last is None else batch.filter(F.col(seq) > F.lit(last))
-    return rows.dropDuplicates([seq]), last
+    rows = store.unseen(batch.dropDuplicates([seq]), batch_id, seq)
+    if last is None:
+        return rows, last
+    store.emit("late", batch_id, rows.filter(F.col(seq) <= F.lit(last)))
+    return rows.filter(F.col(seq) > F.lit(last)), last
 
 
 def batch_width(batch: DataFrame, seq: str = "seq") -> int:
@@ -297,7 +304,7 @@ def run_ordered(stream: DataFrame, checkpoint_path: str, process: Callable[[Data
 def run_kv_running_total(spark: SparkSession, input_path: str, output_root: str, checkpoint_path: str,
                          files_per_trigger: int | None = None) -> DataFrame:
     """For every valid line, its key's running total so far, one row per line, in ``seq`` order."""
-    store = BatchStore(spark, output_root)
+    store = BatchStore(spark, output_root, checkpoint_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows, last = fresh_rows(store, batch, batch_id)
@@ -345,17 +352,16 @@ FROM v
 def run_labelled_export(spark: SparkSession, input_path: str, output_root: str, checkpoint_path: str,
                         label: str = "keyed", files_per_trigger: int | None = None) -> DataFrame:
     """Append valid records to a text folder as ``label> (key,value)`` lines."""
-    store = BatchStore(spark, output_root)
+    store = BatchStore(spark, output_root, checkpoint_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows, last = fresh_rows(store, batch, batch_id)
+        rows = store.unseen(batch.dropDuplicates(["seq"]), batch_id, "seq")
         valid = parsed_lines(rows).filter(F.col("reason").isNull())
         out = valid.select("seq", labelled(label, tuple_line("key", "value")).alias("text"))
         out.persist()
         store.emit("text", batch_id, out.select(F.col("text").alias("value")), fmt="text")
         store.emit("rows", batch_id, out)
         out.unpersist()
-        save_seen(store, batch_id, rows, last)
 
     run_ordered(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
     return store.output("rows", "seq bigint, text string")
@@ -389,7 +395,7 @@ def run_kv_count_window(spark: SparkSession, input_path: str, output_root: str,
     small row per key. A window completed across a batch boundary is emitted
     by the batch that completes it.
     """
-    store = BatchStore(spark, output_root)
+    store = BatchStore(spark, output_root, checkpoint_path)
 
     def branch(valid: DataFrame, name: str, keys: list[str], batch_id: int, width: int) -> None:
         seen = store.previous(f"{name}_seen", batch_id, "window_key string, seen bigint")
@@ -448,7 +454,7 @@ def run_word_first_seen(spark: SparkSession, input_path: str, output_root: str,
     weight. The batch's occurrences join it on the word (a shuffle join, split
     by adaptive execution when a word is very frequent).
     """
-    store = BatchStore(spark, output_root)
+    store = BatchStore(spark, output_root, checkpoint_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows, last = fresh_rows(store, batch, batch_id)

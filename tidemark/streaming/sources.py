@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+#: Files are read however old they are; Spark's default passes over files a week older than the newest.
+ANY_AGE = "36500d"
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -26,7 +30,7 @@ def replay(spark: SparkSession, path: str, schema: StructType, files_per_trigger
 
     ``files_per_trigger`` bounds each micro-batch; files are taken oldest first.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(stream_path(spark, path))
@@ -43,7 +47,7 @@ def numbered_line_files(spark: SparkSession, folder: str, files_per_trigger: int
     arrival = file_no * 2^32 + line_no, line``. The newline ending the file is
     not a line, and one carriage return ending a line is dropped.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     files = reader.text(folder, wholetext=True).select(

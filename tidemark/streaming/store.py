@@ -10,13 +10,21 @@ than itself, so a replayed batch sees exactly what it saw the first time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+SEEN_RANGE = 1_000_000
+
 
 class BatchStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, checkpoint: str | None = None):
+        """With a stream's ``checkpoint`` folder, refuse an output folder that holds the results of another stream."""
         self.spark = spark
         self.root = root.rstrip("/")
+        if checkpoint:
+            (state, fs), (begun, its_fs) = self._fs(f"{self.root}/state"), self._fs(checkpoint)
+            if fs.exists(state) and not its_fs.exists(begun):
+                raise ValueError(f"{self.root} holds results of another checkpoint; choose a new output folder")
 
     # --- filesystem -----------------------------------------------------
     def _fs(self, path: str):
@@ -52,7 +60,28 @@ class BatchStore:
     def save(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/state/{name}/v={batch_id}")
 
+    def unseen(self, rows: DataFrame, batch_id: int, seq: str) -> DataFrame:
+        """The rows whose ``seq`` no earlier batch has had, which are noted as seen now.
+
+        Seen numbers are stored by range, so a batch reads only the ranges it touches.
+        """
+        part = F.floor(F.col(seq) / SEEN_RANGE)
+        low, high = rows.agg(F.min(part), F.max(part)).first()
+        path, fs = self._fs(f"{self.root}/seen_seqs")
+        if low is not None and fs.exists(path):
+            known = (self.spark.read.schema("_seen bigint, batch_id bigint, part bigint").parquet(path.toString())
+                     .where((F.col("batch_id") < batch_id) & F.col("part").between(low, high)))
+            rows = rows.join(known, F.col(seq) == F.col("_seen"), "left_anti")
+        (rows.select(F.col(seq).alias("_seen"), part.alias("part")).write.mode("overwrite").partitionBy("part")
+         .parquet(f"{self.root}/seen_seqs/batch_id={batch_id}"))
+        return rows
+
     # --- outputs --------------------------------------------------------
+    def replace_parts(self, name: str, df: DataFrame, part: str) -> None:
+        """Write text lines by ``part``, replacing the parts that occur in ``df`` and no others."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part)
+         .text(f"{self.root}/{name}"))
+
     def emit(self, name: str, batch_id: int, df: DataFrame, fmt: str = "parquet") -> None:
         df.write.mode("overwrite").format(fmt).save(f"{self.root}/{name}/batch_id={batch_id}")
 
