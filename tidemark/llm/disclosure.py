@@ -112,7 +112,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
             .where(F.col("contexts") >= LEAST_CONTEXTS))
     told = stored(told, "telling-terms")
     words = documents.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("term"))
-    seen = words.join(told.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
+    seen = words.groupBy("term").agg(F.count("*").alias("n"))
     with_value = near.select("doc_id", "value", "term", "start").distinct().groupBy("value", "term").agg(F.count("*").alias("together"))
     revealing = (told.join(with_value, ["value", "term"]).join(seen, "term")
                  .where(-F.log2(F.col("together") / F.col("n")) <= HIDDEN_BITS).select("value", "term"))
