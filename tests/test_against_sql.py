@@ -26,6 +26,7 @@ PAIRS = [
     (sensors.sensor_count_window_max, sensors.SENSOR_COUNT_WINDOW_MAX_SQL),
     (sensors.sensor_running_max_by, sensors.SENSOR_RUNNING_MAX_BY_SQL),
     (sensors.sensor_rolling_average, sensors.SENSOR_ROLLING_AVERAGE_SQL),
+    (sensors.sensor_session_gaps, sensors.SENSOR_SESSION_GAPS_SQL),
     (sensors.sensor_alerts, sensors.SENSOR_ALERTS_SQL),
     (sensors.sensor_alerts_daily, sensors.SENSOR_ALERTS_DAILY_SQL),
     (sensors.sensor_alert_key_clock, sensors.SENSOR_ALERT_KEY_CLOCK_SQL),

@@ -13,7 +13,7 @@ from tests.conftest import data_root
 from tests.oracle import assert_matches
 from tests.stream_input import split_table
 from tidemark.jobs import kv, payroll, sensors, text
-from tidemark.streaming import alerts, jobs
+from tidemark.streaming import alerts, jobs, keyed, rolling
 
 TABLES = "sf0.001"
 
@@ -138,16 +138,63 @@ def test_table_bridge_passes_rows_with_processing_time(spark, scratch):
     assert out.filter(F.col("pc").isNull()).count() == 0
 
 
-@pytest.mark.parametrize("parts", [1, 3])
-def test_user_keyed_process_emits_real_arming_rows(spark, scratch, parts):
+def test_keyed_alerts_do_not_depend_on_batches(spark, scratch):
+    results = []
+    for parts in (1, 3):
+        split_table(src("sensor_readings"), f"{scratch}/in{parts}", parts)
+        out = alerts.run_user_keyed_process(spark, f"{scratch}/in{parts}", f"{scratch}/out{parts}", f"{scratch}/ck{parts}",
+                                            files_per_trigger=1)
+        results.append({(r.id, r.armed_seq, r.deadline_ms) for r in out.collect()})
+        assert len(results[-1]) == out.count()
+    assert results[0] == results[1] != set()
+    times = {(r.id, r.seq): r.event_time for r in spark.read.parquet(src("sensor_readings")).collect()}
+    assert all(deadline == times[sensor, seq] + 10_000 for sensor, seq, deadline in results[0])
+
+
+def in_two_runs(table, folder, run):
+    """Run a job on the first of three files, then again when the others have come."""
+    split_table(src(table), folder, 3, first=1)
+    run()
+    split_table(src(table), folder, 3, start=1)
+    return run()
+
+
+def test_sensor_trend_over_batches_and_restart(spark, scratch):
     inp = f"{scratch}/in"
-    split_table(src("sensor_readings"), inp, parts)
-    alerts.run_user_keyed_process(spark, inp, f"{scratch}/out", f"{scratch}/ck", files_per_trigger=1)
-    out = spark.read.parquet(f"{scratch}/out")
-    readings = spark.read.parquet(src("sensor_readings")).select(F.col("seq").alias("r_seq"), F.col("id").alias("r_id"))
-    matched = out.join(readings, (out["armed_seq"] == readings["r_seq"]) & out["id"].eqNullSafe(readings["r_id"]),
-                       "left_anti")
-    assert matched.count() == 0
+    result = in_two_runs("sensor_readings", inp, lambda: keyed.run_sensor_trend(
+        spark, inp, f"{scratch}/out", f"{scratch}/ck", files_per_trigger=1))
+    assert_matches(result, data_dir(), keyed.SENSOR_TREND_STREAM_SQL)
+
+
+def test_every_rolling_result_reaches_the_sink_once(spark, scratch):
+    inp, got = f"{scratch}/in", {}
+    in_two_runs("word_records", inp, lambda: rolling.run_word_rolling(
+        spark, inp, f"{scratch}/out", f"{scratch}/ck", lambda rows, batch: got.update({batch: rows.collect()}), 1))
+    assert len(got) == 3
+    rows = spark.createDataFrame([r for batch in got.values() for r in batch], rolling.ROLLING_ROW)
+    assert_matches(rows, data_dir(), rolling.WORD_ROLLING_SQL)
+
+
+def test_key_totals_over_batches_and_restart(spark, scratch):
+    inp = f"{scratch}/in"
+    result = in_two_runs("kv_lines", inp, lambda: rolling.run_kv_key_totals(
+        spark, inp, f"{scratch}/out", f"{scratch}/ck", files_per_trigger=1))
+    assert_matches(result, data_dir(), kv.KV_KEY_TOTALS_SQL)
+
+
+def test_text_files_feed_count_windows(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    results = []
+    for number, (age, text_) in enumerate([(0, "a,1\na,5\r\nb,5\n,,\n"), (900, "b,2\na,3\na,9\n")]):
+        path = f"{scratch}/in/{number}.txt"
+        with open(path, "w", newline="") as f:
+            f.write(text_)
+        os.utime(path, (time.time() - age * 86_400,) * 2)
+        out = jobs.run_kv_text_window(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", n=2)
+        results.append(sorted(tuple(r) for r in out.fillna("-").collect()))
+    assert results[0] == [("all", "-", 0, "a", 5, 0, 1), ("keyed", "a", 0, "a", 5, 0, 1)]
+    assert results[1] == [("all", "-", 0, "a", 5, 0, 1), ("all", "-", 1, "b", 5, 0, 2), ("all", "-", 2, "a", 9, 1, 2),
+                          ("keyed", "a", 0, "a", 5, 0, 1), ("keyed", "a", 1, "a", 9, 1, 2), ("keyed", "b", 0, "b", 5, 0, 2)]
 
 
 def unordered_files(folder, times=(0, -30)):

@@ -6,9 +6,10 @@ exactly as written and a null id is one sensor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.ordering import best_key
 from tidemark.functions.render import alert_reading_line
 from tidemark.operators import event_time as et
 from tidemark.operators import rolling, windows
@@ -427,3 +428,43 @@ def run_render_sensor_readings(spark: SparkSession, input_path: str, output_path
     readings = tables.read_table(spark, input_path, tables.schemas.SENSOR_READINGS)
     lines = distinct_deliveries(readings).select(alert_reading_line("id", "temperature").alias("text"))
     return sinks.write_text(lines, output_path)
+
+
+# --- sessions -----------------------------------------------------------------
+
+SESSION_GAP_MS = 30 * 60 * 1000
+
+
+def sensor_sessions(readings: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per sensor, runs of readings at most ``gap_ms`` of event time apart, with their count and hottest reading.
+
+    Readings in one time slot as long as the gap always share a session, so
+    they are combined first. What then has to be put in order is a few rows per
+    sensor and day, however many readings a sensor sends.
+    """
+    kept = distinct_deliveries(readings.where("event_time IS NOT NULL AND temperature IS NOT NULL"))
+    hottest = best_key("temperature", "seq", {c: F.col(c) for c in ("seq", "temperature", "event_time")})
+    slots = kept.groupBy("id", (F.col("event_time") - F.pmod("event_time", F.lit(gap_ms))).alias("slot")).agg(
+        F.min("event_time").alias("start_ms"), F.max("event_time").alias("end_ms"), F.count("*").alias("readings"),
+        F.max(hottest).alias("best"))
+    in_time = Window.partitionBy("id").orderBy("slot")
+    begins = F.coalesce(F.col("start_ms") - F.lag("end_ms").over(in_time) > gap_ms, F.lit(True))
+    sessions = (slots.withColumn("begins", begins.cast("int")).withColumn("session", F.sum("begins").over(in_time))
+                .groupBy("id", "session").agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"),
+                                              F.sum("readings").alias("readings"), F.max("best").alias("best")))
+    return sessions.select("id", "start_ms", "end_ms", "readings", "best.seq", "best.temperature", "best.event_time")
+
+
+def sensor_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sensor_sessions(_readings(spark, data_dir))
+
+
+SENSOR_SESSION_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT seq, id, temperature, event_time FROM sensor_readings
+           WHERE event_time IS NOT NULL AND temperature IS NOT NULL),
+b AS (SELECT *, event_time - lag(event_time) OVER (PARTITION BY id ORDER BY event_time, seq) > 1800000 AS begins FROM d),
+s AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY id ORDER BY event_time, seq) AS session FROM b),
+g AS (SELECT id, min(event_time) AS start_ms, max(event_time) AS end_ms, count(*) AS readings,
+             max({'t': temperature, 's': -seq, 'e': event_time}) AS best FROM s GROUP BY id, session)
+SELECT id, start_ms, end_ms, readings, -best.s AS seq, best.t AS temperature, best.e AS event_time FROM g
+"""

@@ -36,7 +36,6 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
 def prepare_streaming(spark: SparkSession) -> None:
     """Per-key streaming state (applyInPandasWithState, transformWithState) runs on RocksDB."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def work_root(spark: SparkSession) -> str:

@@ -10,26 +10,23 @@ those still pending when the input ends are emitted by ``finish_sensor_alerts``
 as fired at end of input.
 
 ``user_keyed_process`` shows the same idea as a user-supplied per-key
-processor on Spark's own event-time timers (``transformWithStateInPandas``):
-value state per sensor and a timer per armed alert, with Spark's per-batch
-watermark.
+processor with event-time timers: each sensor's own event times decide, and a
+timer per armed alert covers sensors that fall silent.
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.jobs.sensors import ALERT_HORIZON_MS, WATERMARK_DELAY_MS
 from tidemark.operators import event_time as et
 from tidemark.plans import prefix
-from tidemark.session import fresh_dir, prepare_streaming, ship_package, table_path
+from tidemark.session import fresh_dir, table_path
 from tidemark.sources import schemas
-from tidemark.streaming import processors
 from tidemark.streaming.jobs import batch_width, fresh_rows, run_ordered, save_seen
-from tidemark.streaming.processors import RisingTemperatureProcessor
+from tidemark.streaming.keyed import run_keyed_process
+from tidemark.streaming.processors import ALERT_ROW, RisingTemperatureProcessor
 from tidemark.streaming.sources import replay
 from tidemark.streaming.store import BatchStore
 
@@ -151,30 +148,16 @@ def sensor_alert_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
                              f"{base}/checkpoint")
 
 
-USER_ALERT_SCHEMA = StructType([StructField("id", schemas.SENSOR_READINGS["id"].dataType),
-                                StructField("armed_seq", LongType()), StructField("deadline_ms", LongType())])
-
-
 def run_user_keyed_process(spark: SparkSession, input_path: str, output_path: str, checkpoint_path: str,
-                           files_per_trigger: int | None = None) -> None:
-    """Run the user processor per sensor over the reading stream with 1 s of allowed lateness."""
-    prepare_streaming(spark)
-    ship_package(spark)
-    # The stateful runner may not see shipped files, so the processor travels by value.
-    cloudpickle.register_pickle_by_value(processors)
+                           files_per_trigger: int | None = None) -> DataFrame:
+    """Run the rising-temperature processor per sensor over the reading stream."""
     stream = replay(spark, input_path, schemas.SENSOR_READINGS, files_per_trigger).filter(
         F.col("temperature").isNotNull() & F.col("event_time").isNotNull())
-    timed = stream.withColumn("event_ts", F.timestamp_millis("event_time")).withWatermark("event_ts", "1 second")
-    alerts = timed.groupBy("id").transformWithStateInPandas(
-        statefulProcessor=RisingTemperatureProcessor(), outputStructType=USER_ALERT_SCHEMA,
-        outputMode="Append", timeMode="EventTime")
-    query = (alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True).start(output_path))
-    query.awaitTermination()
+    run_keyed_process(stream, ["id"], RisingTemperatureProcessor(), ALERT_ROW, output_path, checkpoint_path, "event_time")
+    return spark.read.schema(ALERT_ROW).parquet(output_path)
 
 
 def user_keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "user-keyed-process")
-    run_user_keyed_process(spark, table_path(data_dir, "sensor_readings"), f"{base}/output",
-                           f"{base}/checkpoint", files_per_trigger=1)
-    return spark.read.schema(USER_ALERT_SCHEMA).parquet(f"{base}/output")
+    return run_user_keyed_process(spark, table_path(data_dir, "sensor_readings"), f"{base}/output",
+                                  f"{base}/checkpoint", files_per_trigger=1)

@@ -37,7 +37,7 @@ from tidemark.jobs.text import word_table
 from tidemark.plans import prefix
 from tidemark.session import fresh_dir, prepare_streaming, table_path
 from tidemark.sources import schemas
-from tidemark.streaming.sources import replay
+from tidemark.streaming.sources import FILE_NO_SHIFT, numbered_line_files, replay
 from tidemark.streaming.store import BatchStore
 
 
@@ -190,7 +190,7 @@ def _window_branch(store: BatchStore, name: str, label: str, keys: list[str], in
     merged.unpersist()
 
 
-def _parsed_unseen(store: BatchStore, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+def parsed_unseen(store: BatchStore, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
     parsed = parsed_lines(store.unseen(batch.dropDuplicates(["seq"]), batch_id, "seq"))
     parsed.persist()
     store.emit("rejects", batch_id, parsed.filter(F.col("reason").isNotNull()).select("seq", "line", "reason"))
@@ -210,7 +210,7 @@ def run_kv_tumbling_window(spark: SparkSession, input_path: str, output_root: st
     store = BatchStore(spark, output_root, checkpoint_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed, valid = _parsed_unseen(store, batch, batch_id)
+        parsed, valid = parsed_unseen(store, batch, batch_id)
         _window_branch(store, "windows", "window", ["window_start"], kv_tumbling_max_all(valid), batch_id)
         parsed.unpersist()
 
@@ -239,7 +239,7 @@ def run_kv_sliding_window(spark: SparkSession, input_path: str, output_root: str
     store = BatchStore(spark, output_root, checkpoint_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed, valid = _parsed_unseen(store, batch, batch_id)
+        parsed, valid = parsed_unseen(store, batch, batch_id)
         both = kv_sliding_max(valid.select("seq", "key", "value", "received_at"))
         both.persist()
         for branch, keys in (("all", ["window_start"]), ("keyed", ["window_start", "window_key"])):
@@ -388,14 +388,33 @@ OPEN_WINDOW_SCHEMA = ("window_key string, window_no bigint, n bigint, "
 
 def run_kv_count_window(spark: SparkSession, input_path: str, output_root: str, checkpoint_path: str,
                         n: int = 5, files_per_trigger: int | None = None) -> DataFrame:
+    """``count_windows`` over stored 'key,integer' lines."""
+    return count_windows(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), output_root, checkpoint_path, n)
+
+
+def run_kv_text_window(spark: SparkSession, folder: str, output_root: str, checkpoint_path: str,
+                       n: int = 5) -> DataFrame:
+    """``count_windows`` over a growing folder of numbered text files, in (file, line) order.
+
+    All files present make one batch, because file dates need not follow file numbers.
+    """
+    lines = numbered_line_files(spark, folder).select(F.col("arrival").alias("seq"), "line")
+    best = count_windows(lines, output_root, checkpoint_path, n)
+    return best.select("branch", "window_key", "window_no", "key", "value",
+                       F.shiftright("seq", FILE_NO_SHIFT).alias("file_no"),
+                       (F.col("seq") % (1 << FILE_NO_SHIFT)).alias("line_no"))
+
+
+def count_windows(lines: DataFrame, output_root: str, checkpoint_path: str, n: int = 5) -> DataFrame:
     """Best line of every ``n`` consecutive valid lines, overall ('all') and per key ('keyed').
 
+    ``lines`` is a stream with ``seq``, the place of arrival, and ``line``.
     Carried between batches, per branch and key: how many valid lines were seen
     and the open (incomplete) window's count and best row - never more than one
     small row per key. A window completed across a batch boundary is emitted
     by the batch that completes it.
     """
-    store = BatchStore(spark, output_root, checkpoint_path)
+    store = BatchStore(lines.sparkSession, output_root, checkpoint_path)
 
     def branch(valid: DataFrame, name: str, keys: list[str], batch_id: int, width: int) -> None:
         seen = store.previous(f"{name}_seen", batch_id, "window_key string, seen bigint")
@@ -436,7 +455,7 @@ def run_kv_count_window(spark: SparkSession, input_path: str, output_root: str,
         save_seen(store, batch_id, rows, last)
         parsed.unpersist()
 
-    run_ordered(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
+    run_ordered(lines, checkpoint_path, process)
     cols = "branch string, window_key string, window_no bigint, key string, value int, seq bigint"
     return store.output("all", cols).unionByName(store.output("keyed", cols))
 

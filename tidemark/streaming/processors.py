@@ -1,61 +1,103 @@
-"""User-supplied per-key processors for ``transformWithStateInPandas``."""
+"""Per-key processors for ``transformWithStateInPandas``."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StructField, StructType
 
-# A rise must not drop again within this much watermark time.
+# A rise must not drop again within this much event time.
 ALERT_HORIZON_MS = 10_000
+ALERT_ROW = "id string, armed_seq bigint, deadline_ms bigint"
+TREND_ROW = ("seq bigint, id string, temperature bigint, previous_temperature bigint, trend string, readings bigint, "
+             "avg_temperature bigint, best_seq bigint, best_temperature bigint")
 
 
 class RisingTemperatureProcessor(StatefulProcessor):
-    """Per sensor: remember the last temperature; arm a timer at watermark + 10 s on a rise,
-    cancel it on a drop, and emit an alert when it expires."""
+    """Alert when a sensor's temperature rises and doesn't drop within 10 s of event time.
+
+    A rise sets a timer 10 s after its own event time. A drop before that
+    cancels it. The alert goes out with the sensor's first reading at or past
+    the deadline or, if the sensor stays silent, when the timer expires.
+    Until the next drop, further rises raise no new alert.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.last = handle.getValueState("last_temperature", StructType([StructField("t", LongType())]))
-        self.timer = handle.getValueState("timer", StructType([StructField("at", LongType()),
-                                                               StructField("seq", LongType())]))
+        self.last = handle.getValueState("last_temperature", "t bigint")
+        self.alert = handle.getValueState("alert", "deadline bigint, seq bigint, sent boolean")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows)).sort_values("seq")
-        watermark = timerValues.getCurrentWatermarkInMs()
-        # State is read once and written once per key and batch; the loop itself
-        # runs over plain arrays and touches timers only when the alert state changes.
-        prev = int(self.last.get()[0]) if self.last.exists() else None
-        timer = self.timer.get() if self.timer.exists() else None
-        timer = None if timer is None else (int(timer[0]), int(timer[1]))
-        before = timer
-        for seq, temp in zip(batch["seq"].to_numpy(), batch["temperature"].to_numpy()):
-            temp = int(temp)
-            if prev is not None:
-                if temp < prev and timer is not None:
-                    timer = None
-                elif temp > prev and timer is None:
-                    timer = (max(watermark, 0) + ALERT_HORIZON_MS, int(seq))
+        prev = self.last.get()[0] if self.last.exists() else None
+        before = alert = tuple(self.alert.get()) if self.alert.exists() else None
+        due = []
+        for seq, temp, at in batch[["seq", "temperature", "event_time"]].astype("int64").itertuples(index=False, name=None):
+            if alert and not alert[2] and at >= alert[0]:
+                due.append((key[0], alert[1], alert[0]))
+                alert = (alert[0], alert[1], True)
+            if prev is not None and temp < prev:
+                alert = None
+            elif prev is not None and temp > prev and alert is None:
+                alert = (at + ALERT_HORIZON_MS, seq, False)
             prev = temp
         self.last.update((prev,))
-        if timer != before:
-            if before is not None:
+        if alert != before:
+            if before and not before[2]:
                 self.handle.deleteTimer(before[0])
-            if timer is not None:
-                self.handle.registerTimer(timer[0])
-                self.timer.update(timer)
+            if alert:
+                self.alert.update(alert)
+                if not alert[2]:
+                    self.handle.registerTimer(alert[0])
             else:
-                self.timer.clear()
-        return iter([])
+                self.alert.clear()
+        if due:
+            yield pd.DataFrame(due, columns=["id", "armed_seq", "deadline_ms"])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        armed = self.timer.get()[1] if self.timer.exists() else None
-        yield pd.DataFrame({"id": [key[0]], "armed_seq": [armed],
-                            "deadline_ms": [expiredTimerInfo.getExpiryTimeInMs()]})
+        if self.alert.exists():
+            deadline, seq, sent = self.alert.get()
+            if not sent and deadline == expiredTimerInfo.getExpiryTimeInMs():
+                self.alert.update((deadline, seq, True))
+                yield pd.DataFrame({"id": [key[0]], "armed_seq": [seq], "deadline_ms": [deadline]})
 
     def close(self) -> None:
         pass
 
 
+class TrendProcessor(StatefulProcessor):
+    """For every reading of a sensor: its trend, and the average and hottest reading so far."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.so_far = handle.getValueState(
+            "so_far", "seq bigint, temperature bigint, readings bigint, total bigint, best_seq bigint, best bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat([part[["seq", "temperature"]] for part in rows]).drop_duplicates("seq").sort_values("seq")
+        known = tuple(self.so_far.get()) if self.so_far.exists() else None
+        if known:
+            batch = batch[batch["seq"] > known[0]]
+        if batch.empty:
+            return
+        seq, temp = (batch[c].to_numpy(np.int64) for c in ("seq", "temperature"))
+        _, last, count, total, best_seq, best = known or (None, temp[0], 0, 0, seq[0], temp[0])
+        previous = np.concatenate([[last], temp[:-1]])
+        trend = np.select([temp > previous, temp < previous], ["rise", "drop"], "equal").astype(object)
+        missing = np.zeros(len(temp), bool)
+        if not known:
+            trend[0], missing[0] = "first", True
+        counts, totals = count + np.arange(1, len(temp) + 1), total + np.cumsum(temp)
+        hottest = np.maximum.accumulate(np.concatenate([[best], temp]))
+        found_at = np.maximum.accumulate(np.where(hottest[1:] > hottest[:-1], np.arange(len(temp)), -1))
+        best_seqs = np.where(found_at < 0, best_seq, seq[found_at])
+        self.so_far.update(tuple(int(v) for v in (seq[-1], temp[-1], counts[-1], totals[-1], best_seqs[-1], hottest[-1])))
+        yield pd.DataFrame({
+            "seq": seq, "id": pd.Series([key[0]] * len(seq), dtype=object), "temperature": temp,
+            "previous_temperature": pd.Series(pd.arrays.IntegerArray(previous, missing)), "trend": trend, "readings": counts,
+            "avg_temperature": np.sign(totals) * (np.abs(totals) // counts), "best_seq": best_seqs,
+            "best_temperature": hottest[1:]})
+
+    def close(self) -> None:
+        pass
