@@ -8,6 +8,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -165,6 +166,41 @@ def test_base_scores_are_exact_and_the_model_adds_up(documents):
         assert rows[i].score < 0
 
 
+def plain_scores(texts, training):
+    """The interpolated model over all n-grams seen three times or more, with dictionaries."""
+    counts, followers = Counter(), defaultdict(list)
+    grams = lambda t, i: [tuple(t[i - k:i + 1]) for k in range(min(i, 2) + 1)]
+    padded = lambda text: ["</>", *words_of(text), "</>"]
+    for t in map(padded, training):
+        counts.update(g for i in range(1, len(t)) for g in grams(t, i))
+    total = sum(n for g, n in counts.items() if len(g) == 1)
+    for g, n in counts.items():
+        if len(g) > 1 and n >= 3:
+            followers[g[:-1]].append(n - 0.75)
+    unseen = (sum(n == 1 for g, n in counts.items() if len(g) == 1) + 0.5) / (total + 1)
+
+    def chance(g):
+        if len(g) == 1:
+            return counts[g] / total * (1 - unseen) if counts[g] else unseen
+        context = max(counts[g[:-1]], 1)
+        return max(counts[g] - 0.75, 0) / context * (counts[g] >= 3) + (1 - sum(followers.get(g[:-1], ())) / context) * chance(g[1:])
+
+    return [sum(math.log10(chance(grams(t, i)[-1])) for i in range(1, len(t))) for t in map(padded, texts)]
+
+
+def test_ngrams_of_rare_words_count_in_a_large_corpus(spark):
+    """Three occurrences are enough for an arc, however small their share, and whichever blocks they are in."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("abcdefgh", k=400)) for _ in range(120)]
+    for i in (5, 50, 100):
+        texts[i] += " quick brown zebra"
+    texts += ["quick brown zebra", "zebra brown quick", "", None, "new words only"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(6)
+    found = {r.doc_id: r.score for r in backoff_model.score_texts(rows, rows.where("doc_id < 120")).collect()}
+    assert [found[i] for i in range(len(texts))] == pytest.approx(plain_scores(texts, texts[:120]))
+    assert found[120] > found[121] + 3
+
+
 def test_every_state_of_the_model_sums_to_one():
     """Arcs plus failures must share out a context's whole mass."""
     chance = np.array([0.1, 0.3, 0.2, 0.15])  # the rest is mass of words that are not frequent

@@ -1,42 +1,50 @@
-"""Scoring texts with a word n-gram model compiled into a weighted automaton.
+"""Scoring texts with a word n-gram model compiled into weighted automata.
 
-The automaton's states are contexts: nothing, a common word, or two. A state
-has an arc for each word that often follows it; for any other word it fails
-over to the state of its shorter context, at the price of a backoff weight.
-The text is read once from left to right, and the weights on the way add up to
-its log-probability. A state depends on the last two words only, so all
-positions of a batch of texts take their step together.
+The automaton's states are contexts: nothing, a word, or two. A state has an
+arc for each word that follows it at least ``LEAST_COUNT`` times in the
+corpus; for any other word it fails over to the state of its shorter context,
+at the price of a backoff weight. The text is read once from left to right, and
+the weights on the way add up to its log-probability. A state depends on the
+last two words only, so all positions of many texts take their step together.
 
 Below the contexts lies the distribution of single words, with Good-Turing
-mass for words never seen. The vocabulary grows with the corpus and is never
-sent anywhere whole: only words above a fixed share of the corpus are, and the
-counts of all others are joined.
+mass for words never seen. Words and n-grams both grow with the corpus, so
+neither is ever sent anywhere whole. The texts are packed into blocks; a block
+asks for the counts of the n-grams it has, then for the mass that the arcs of
+its contexts take in the whole corpus, and compiles the part of the automaton
+that its texts can reach.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import read_table, stored
-from tidemark.llm.texts import lower_words, text_slices
+from tidemark.llm.texts import hashes, lower_words, mixed, text_slices
 from tidemark.session import ship_package
 
 DISCOUNT = 0.75
-#: Words with at least this share of all tokens are sent to every task: a million at most.
-FREQUENT_SHARE = 1e-6
-#: Words with at least this share can be contexts: ten thousand at most.
-COMMON_SHARE = 1e-4
-#: A context has arcs for the n-grams with at least this share of all tokens, and not fewer than three times.
-ARC_SHARE = 1e-6
+#: A context has arcs for the n-grams that occur at least so often, however large the corpus is.
+LEAST_COUNT = 3
+BLOCK_BYTES = 8 << 20
+#: Keys are dealt to so many ranges for each block, which bounds what a range holds.
+BLOCK_RANGES = 2
+LEAST_RANGES = 64
 END = 0
 
+ASKED = "range int, block bigint, keys binary, amounts binary"
+TOLD = "range int, block bigint, sums binary"
+SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double"
+
 
 class Automaton(NamedTuple):
     """Arcs by n-gram code, with log10 weights. Token ids: 0 ends a text, then words by falling count."""
@@ -52,29 +60,26 @@ class Automaton(NamedTuple):
 
 
 class Tokens(NamedTuple):
-    """Token ids (-1: not frequent) of several texts, each with the ids one and two places before it."""
+    """Token ids (-1: not in the automaton) of several texts, each with the ids one and two places before it."""
 
     ids: np.ndarray
     one: np.ndarray
     two: np.ndarray
     text: np.ndarray
-    rare: pa.Array
-    rare_bounds: np.ndarray
+    words: pa.Array
+    learnt: np.ndarray
 
 
-def tokens(texts: pa.Array, frequent: pa.Array) -> Tokens:
-    """Look up all words of all texts; before its first word, a text has the end of another."""
+def tokens(texts: pa.Array, trains: np.ndarray) -> Tokens:
+    """Number all words of all texts; before its first word, a text has the end of another."""
     words = lower_words(texts)
-    place = pc.fill_null(pc.index_in(words.distinct, frequent), -2).to_numpy(zero_copy_only=False).astype(np.int64) + 1
-    ids = np.insert(place[words.codes], words.bounds[1:], END)
+    ids = np.insert(words.codes.astype(np.int64) + 1, words.bounds[1:], END)
     sizes = np.diff(words.bounds) + 1
     starts = np.cumsum(sizes) - sizes
     one, two = np.roll(ids, 1), np.roll(ids, 2)
     one[starts], two[starts] = END, -1
     two[starts[sizes > 1] + 1] = END
-    unknown = place[words.codes] < 0
-    return Tokens(ids, one, two, np.repeat(np.arange(len(sizes)), sizes), words.distinct.take(pa.array(words.codes[unknown])),
-                  np.concatenate([[0], np.cumsum(unknown)])[words.bounds])
+    return Tokens(ids, one, two, np.repeat(np.arange(len(sizes)), sizes), words.distinct, np.repeat(trains, sizes))
 
 
 def _found(codes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,32 +115,28 @@ def traverse(read: Tokens, model: Automaton) -> np.ndarray:
     return np.bincount(read.text, weights=weight)
 
 
-def _ngram_counts(batches: Iterable[pa.RecordBatch], frequent: pa.Array, common: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        pair, _, triple = _codes(tokens(batch.column("text"), frequent), common)
-        for length, codes in ((2, pair), (3, triple)):
-            found, times = np.unique(codes[codes >= 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), length, np.int32)), pa.array(found),
-                                              pa.array(times, pa.int64())], ["length", "code", "n"])
-
-
 def compile_automaton(words: pa.Array, word_counts: np.ndarray, word_weight: np.ndarray, common: int,
-                      pairs: tuple[np.ndarray, np.ndarray], triples: tuple[np.ndarray, np.ndarray]) -> Automaton:
+                      pairs: tuple[np.ndarray, np.ndarray], triples: tuple[np.ndarray, np.ndarray],
+                      taken: tuple[np.ndarray, np.ndarray] | None = None) -> Automaton:
     """Weights of all arcs and failures from n-gram codes, in ascending order, and their counts.
 
     What the discount and the n-grams without arcs leave of a context's mass is
     its failure weight, so that every state's probabilities add up to one.
+    ``taken`` gives the discounted counts of all arcs of each word and each
+    pair, for a part of an automaton that lacks some of them.
     """
     codes, n = pairs
     before, word = codes // common, codes % common
     own = (n - DISCOUNT) / word_counts[before]
-    fail_one = np.clip(1 - np.bincount(before, weights=own, minlength=common), 1e-9, 1)
+    used = taken[0] / word_counts if taken else np.bincount(before, weights=own, minlength=common)
+    fail_one = np.clip(1 - used, 1e-9, 1)
     pair_chance = own + fail_one[before] * 10 ** word_weight[word]
     longer, times = triples
     context, has = _found(codes, longer // common)
     longer, times, context = longer[has], times[has], context[has]
     own = (times - DISCOUNT) / n[context] if len(longer) else times
-    fail_pair = np.clip(1 - np.bincount(context, weights=own, minlength=len(codes)), 1e-9, 1)
+    used = taken[1] / n if taken else np.bincount(context, weights=own, minlength=len(codes))
+    fail_pair = np.clip(1 - used, 1e-9, 1)
     shorter, arc = _found(codes, (codes[context] % common if len(longer) else context) * common + longer % common)
     last = longer % common
     middle = codes[context] % common if len(longer) else last
@@ -151,17 +152,120 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([words.distinct, pa.array(times, pa.int64())], ["word", "n"])
 
 
-def _scored(batches: Iterable[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    model, base_weight = shared.value
-    for batch in text_slices(batches):
-        read = tokens(batch.column("text"), model.words)
-        known, size = read.ids >= 0, batch.num_rows
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.bincount(read.text, minlength=size)),
-             pa.array(np.bincount(read.text[known], minlength=size)),
-             pa.array(np.bincount(read.text[known], weights=base_weight[read.ids[known]], minlength=size)),
-             pa.array(traverse(read, model)), pa.ListArray.from_arrays(pa.array(read.rare_bounds, pa.int32()), read.rare)],
-            ["doc_id", "n_tokens", "n_known", "base", "score", "rare"])
+class Block(NamedTuple):
+    """Several texts with their distinct words and n-grams: codes, 64-bit keys, and counts in the texts to learn from."""
+
+    rows: pa.Table
+    read: Tokens
+    codes: tuple[np.ndarray, np.ndarray, np.ndarray]
+    keys: tuple[np.ndarray, np.ndarray, np.ndarray]
+    counts: tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts as one compressed value each, numbered by task."""
+    first = TaskContext.get().partitionId() << 32
+    for name, batch in enumerate(text_slices(batches, limit=BLOCK_BYTES), first):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_batch(batch)
+        yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "texts"])
+
+
+def _unpacked(data: bytes) -> Block:
+    rows = pa.ipc.open_stream(data).read_all().combine_chunks()
+    read = tokens(pa.concat_arrays(rows["text"].chunks), rows["trains"].to_numpy())
+    common, learnt = len(read.words) + 1, read.learnt
+    pair, _, triple = _codes(read, common)
+    codes, counts = [np.arange(common)], [np.bincount(read.ids[learnt], minlength=common)]
+    for all_codes in (pair, triple):
+        usable = all_codes >= 0
+        found, at = np.unique(all_codes[usable], return_inverse=True)
+        codes.append(found)
+        counts.append(np.bincount(at, weights=learnt[usable], minlength=len(found)))
+    one = np.concatenate([[np.uint64(1)], hashes(read.words)])
+    join = lambda context, word: mixed(mixed(context + np.uint64(7)) + one[word])
+    two = join(one[codes[1] // common], codes[1] % common)
+    three = join(two[np.searchsorted(codes[1], codes[2] // common)], codes[2] % common)
+    return Block(rows, read, tuple(codes), (one, two, three), tuple(counts))
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """8-byte values with all first bytes first, then all second ones and so on, which compresses better."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _values(planes: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _asked(block: int, keys: np.ndarray, amounts: np.ndarray, ranges: int) -> pa.Table:
+    """A block's keys and amounts, cut into ranges of keys."""
+    order = np.argsort(keys)
+    keys, amounts = keys[order], amounts[order].astype(np.float64)
+    part = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+    found, starts = np.unique(part, return_index=True)
+    cuts = list(zip(starts, [*starts[1:], len(keys)], strict=True))
+    return pa.table([pa.array(found), pa.array(np.full(len(found), block)), pa.array([_planes(keys[a:b]) for a, b in cuts], pa.binary()),
+                     pa.array([_planes(amounts[a:b]) for a, b in cuts], pa.binary())], ["range", "block", "keys", "amounts"])
+
+
+def _summed(asked: pa.Table) -> pa.Table:
+    """For each block that asks, the sums of all blocks' amounts for its keys, in its own order."""
+    keys = [_values(k, np.uint64) for k in asked["keys"].to_pylist()]
+    _, at = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(at, weights=np.concatenate([_values(a, np.float64) for a in asked["amounts"].to_pylist()]))[at]
+    ends = np.cumsum([len(k) for k in keys])
+    return pa.table([asked["range"], asked["block"], pa.array([_planes(s) for s in np.split(sums, ends[:-1])], pa.binary())],
+                    ["range", "block", "sums"])
+
+
+def _answer(told: pa.Table, keys: np.ndarray) -> np.ndarray:
+    """The sums for the keys that a block has asked for, in the order of ``keys``."""
+    sums = np.empty(len(keys))
+    sums[np.argsort(keys)] = np.concatenate([_values(s, np.float64) for s in told.sort_by("range")["sums"].to_pylist()])
+    return sums
+
+
+def _ask_counts(batches: Iterable[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, data in zip(batch.column("block").to_pylist(), batch.column("texts"), strict=True):
+            block = _unpacked(data.as_py())
+            yield from _asked(name, np.concatenate(block.keys), np.concatenate(block.counts), ranges).to_batches()
+
+
+def _arcs(block: Block, told: pa.Table) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """The corpus counts of a block's words, and which of its pairs and triples are arcs, with their counts."""
+    sizes = np.cumsum([len(k) for k in block.keys])
+    ones, *longer = np.split(_answer(told, np.concatenate(block.keys)), sizes[:-1])
+    kept = [n >= LEAST_COUNT for n in longer]
+    return ones, kept, [n[k] for n, k in zip(longer, kept, strict=True)]
+
+
+def _ask_taken(blocks: pa.Table, told: pa.Table, ranges: int) -> pa.Table:
+    """Ask how much of each context's count its arcs take; a block adds the share of each arc's count that it has."""
+    block = _unpacked(blocks["texts"][0].as_py())
+    _, kept, counts = _arcs(block, told)
+    common, pairs = len(block.read.words) + 1, block.codes[1][kept[0]]
+    share = [own[k] * (1 - DISCOUNT / n) for own, k, n in zip(block.counts[1:], kept, counts, strict=True)]
+    taken = [np.bincount(pairs // common, weights=share[0], minlength=common),
+             np.bincount(np.searchsorted(pairs, block.codes[2][kept[1]] // common), weights=share[1], minlength=len(pairs))]
+    return _asked(blocks["block"][0].as_py(), np.concatenate([block.keys[0], block.keys[1][kept[0]]]), np.concatenate(taken), ranges)
+
+
+def _scored(blocks: pa.Table, told: pa.Table, unseen: float, scale: float, norm: float) -> pa.Table:
+    block = _unpacked(blocks["texts"][0].as_py())
+    ones, kept, counts = _arcs(block, told.filter(pc.equal(told["step"], 1)))
+    common, pairs = len(ones), block.codes[1][kept[0]]
+    taken = _answer(told.filter(pc.equal(told["step"], 2)), np.concatenate([block.keys[0], block.keys[1][kept[0]]]))
+    weight = np.where(ones > 0, np.log10(np.maximum(ones, 1)) + scale, np.log10(unseen))
+    model = compile_automaton(block.read.words, np.maximum(ones, 1), weight, common, (pairs, counts[0]),
+                              (block.codes[2][kept[1]], counts[1]), (taken[:common], taken[common:]))
+    per_text = lambda values: np.bincount(block.read.text, weights=values[block.read.ids], minlength=block.rows.num_rows)
+    found = pa.table([block.rows["doc_id"], pa.array(np.bincount(block.read.text)), pa.array(per_text(ones > 0).astype(np.int64)),
+                      pa.array(per_text(np.log10(ones + 0.5) - norm)), pa.array(traverse(block.read, model))],
+                     ["doc_id", "n_tokens", "n_known", "base", "score"])
+    return found.filter(block.rows["scored"])
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -174,47 +278,40 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     Rows that share an id, or lack one, are added up. An empty ``training``
     knows nothing, and both scores are those of unknown events.
     """
-    spark = documents.sparkSession
+    flagged = lambda rows, trains: rows.select(F.col("doc_id").cast("bigint"), "text", F.lit(trains).alias("trains"),
+                                               F.lit(not trains).alias("scored"))
+    return score_marked(flagged(documents, False).union(flagged(training, True)))
+
+
+def score_marked(texts: DataFrame) -> DataFrame:
+    """``score_texts`` for one table: rows marked ``scored`` by a model of those marked ``trains``; a row may be both."""
+    spark = texts.sparkSession
     ship_package(spark)
-    counts = stored(training.select("text").mapInArrow(_word_counts, "word binary, n bigint")
-                    .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    texts = training.count()
-    seen = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct"),
-                      F.count(F.when(F.col("n") == 1, 1)).alias("once")).first()
-    total, distinct = seen.n + texts, seen.distinct + (texts > 0)
+    blocks = stored(texts.select("doc_id", "text", "trains", "scored").mapInArrow(_packed, "block bigint, texts binary"), "text-blocks")
+    learnt = texts.where("trains")
+    seen = (learnt.select("text").mapInArrow(_word_counts, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct"), F.count(F.when(F.col("n") == 1, 1)).alias("once"))
+            .first())
+    n_texts = learnt.count()
+    total, distinct = seen.n + n_texts, seen.distinct + (n_texts > 0)
     norm = float(np.log10(total + 0.5 * (distinct + 1)))
     unseen = (seen.once + 0.5) / (total + 1)
     scale = float(np.log10((1 - unseen) / max(total, 1)))
-    frequent = counts.where(F.col("n") >= FREQUENT_SHARE * total).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    word_counts = np.concatenate([[texts], frequent["n"].to_numpy(np.float64)])
-    common = int((word_counts[1:] >= COMMON_SHARE * total).sum()) + 1
-    words = pa.array(frequent["word"], pa.binary())
-    vocabulary = spark.sparkContext.broadcast((words, common))
-    ngrams = (training.select("text").mapInArrow(lambda b: _ngram_counts(b, *vocabulary.value), "length int, code bigint, n bigint")
-              .groupBy("length", "code").agg(F.sum("n").alias("n")).where(F.col("n") >= max(3, ARC_SHARE * total))
-              .toPandas().sort_values("code"))
-    arcs = [(part["code"].to_numpy(np.int64), part["n"].to_numpy(np.float64))
-            for part in (ngrams[ngrams["length"] == length] for length in (2, 3))]
-    word_weight = np.log10(word_counts) + scale if texts else np.full(1, np.log10(unseen))
-    model = compile_automaton(words, np.maximum(word_counts, 1), word_weight, common, *arcs)
-    shared = spark.sparkContext.broadcast((model, np.log10(word_counts + 0.5) - norm))
-    scored = stored(documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        lambda batches: _scored(batches, shared),
-        "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, rare array<binary>"), "scored")
-    n = F.coalesce("n", F.lit(0))
-    rare = (scored.select("doc_id", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .select("doc_id", F.lit(0).cast("bigint").alias("n_tokens"), (n > 0).cast("bigint").alias("n_known"),
-                    (F.log10(n + 0.5) - norm).alias("base"),
-                    F.when(n > 0, F.log10(n) + scale).otherwise(float(np.log10(unseen))).alias("score")))
-    return (scored.select("doc_id", "n_tokens", (F.col("n_known") - (0 if texts else 1)).alias("n_known"), "base", "score")
-            .union(rare).groupBy("doc_id")
-            .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-                 F.lit(total).cast("bigint").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score")))
+    ranges = max(LEAST_RANGES, BLOCK_RANGES * blocks.count())
+    summed = lambda asked: asked.groupBy("range").applyInArrow(_summed, TOLD)
+    counts = stored(summed(blocks.mapInArrow(partial(_ask_counts, ranges=ranges), ASKED)), "ngram-counts")
+    by_block = blocks.groupBy("block")
+    taken = summed(by_block.cogroup(counts.groupBy("block")).applyInArrow(lambda b, told: _ask_taken(b, told, ranges), ASKED))
+    told = counts.withColumn("step", F.lit(1)).union(taken.withColumn("step", F.lit(2)))
+    scored = by_block.cogroup(told.groupBy("block")).applyInArrow(lambda b, told: _scored(b, told, unseen, scale, norm), SCORED)
+    return scored.groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
+        F.sum("base").alias("base_score"), F.sum("score").alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's scores by models of four fifths of the corpus; the others are marked ``held_out``."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
-    found = score_texts(documents, documents.where(~held_out))
+    found = score_marked(documents.select(F.col("doc_id").cast("bigint"), "text", (~held_out).alias("trains"), F.lit(True).alias("scored")))
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
