@@ -228,6 +228,18 @@ def test_personal_data_spans(spark):
     assert clean[0] is None and clean[2].startswith("mail [email], [phone] or 10.0.300.4 [ip] card [card]")
 
 
+def test_terms_far_from_a_value_give_it_away(spark):
+    """Values in one or two documents are enough, and the term goes wherever it stands. All names and addresses are made up."""
+    filler = "plain words that every text has " * 12
+    texts = [f"Kestrelina wrote this. {filler} kestrelina signs: k.one@mail.example.com",
+             f"vosk {filler} v.two@mail.example.com", f"v.two@mail.example.com {filler} and vosk",
+             f"solitary {filler} s.three@mail.example.com", *[f"{filler} and wrote this signs"] * 6]
+    numbered = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.stop] for s in r.spans if disclosure.KINDS[s.kind] == "term"]
+             for r in disclosure.personal_data(numbered).collect()}
+    assert found == {0: ["Kestrelina", "kestrelina"], 1: ["vosk"], 2: ["vosk"], 3: []} | {i: [] for i in range(4, 10)}
+
+
 def test_digests_follow_small_edits():
     texts = make_texts(n=40)[:40]
     edited = [t[:len(t) // 2] + " something else at the end" for t in texts]

@@ -1,23 +1,27 @@
 """Finding personal data, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
-Removing them is not enough if a word beside them tells as much: a nickname
-that stands next to one address wherever it occurs still points to it. So the
-corpus is asked how much each neighbouring term reveals. A term's disclosure
-of a value is the part of the term's occurrences that stand near that value;
-its information about the value is then all but ``-log2`` of that part. Terms
-within ``HIDDEN_BITS`` of certainty, in at least ``LEAST_CONTEXTS`` different
-contexts, are spans to be removed wherever they stand near the value.
+Removing them is not enough if a word in the same document tells as much: a
+nickname that occurs only in the documents of one address still points to it.
+So the corpus is asked how much each term reveals. A term's disclosure of a
+value is the part of the term's occurrences that lie in documents with that
+value; its information about the value is then all but ``-log2`` of that part.
+``DOUBT`` more occurrences are assumed elsewhere, so that a word seen once in
+the whole corpus tells nothing, while two occurrences can be enough, even in a
+single document. Terms within ``HIDDEN_BITS`` of certainty are spans to be
+removed wherever they stand in the documents that have the value.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import regex
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +30,7 @@ from tidemark.llm.texts import text_slices
 from tidemark.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone", "term")
-NEAR_CHARS = 60
-LEAST_CONTEXTS = 3
+DOUBT = 2
 HIDDEN_BITS = 1.0
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -40,8 +43,9 @@ MAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]*")
 NUMBER_RUN = re.compile(r"[0-9+][\x20().0-9+-]{6,}")
 TERM = regex.compile(r"\p{L}{3,}")
 
-FOUND = ("doc_id bigint, spans array<struct<kind: int, start: int, stop: int>>, "
-         "near array<struct<value: string, context: bigint, term: string, start: int, stop: int>>")
+SPANS = "array<struct<kind: int, start: int, stop: int>>"
+FOUND = (f"row bigint, doc_id bigint, spans {SPANS}, held array<bigint>, "
+         "terms array<struct<term: bigint, at: array<struct<start: int, stop: int>>>>")
 
 
 def _luhn(digits: str) -> bool:
@@ -73,54 +77,85 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def terms_near(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, int, str, int, int]]:
-    """(value, context, term, start, stop) of each term within ``NEAR_CHARS`` of a span, outside all spans."""
-    for kind, start, stop in spans:
-        value = f"{KINDS[kind]}:{text[start:stop].lower() if kind == 0 else _digits(text[start:stop])}"
-        left, right = max(0, start - NEAR_CHARS), min(len(text), stop + NEAR_CHARS)
-        context = xxhash.xxh3_64_intdigest(text[left:right]) >> 1
-        for m in TERM.finditer(text, left, right):
-            cut = m.start() == left > 0 and text[left - 1].isalpha() or m.end() == right < len(text) and text[right].isalpha()
-            if not cut and all(m.end() <= a or b <= m.start() for _, a, b in spans if a < right and left < b):
-                yield value, context, m[0].lower(), m.start(), m.end()
+def _key(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1
+
+
+def values_of(text: str, spans: list[tuple[int, int, int]]) -> set[int]:
+    """Keys of the different values that the spans hold, however they are written."""
+    return {_key(f"{KINDS[kind]}:{text[start:stop].lower() if kind == 0 else _digits(text[start:stop])}") for kind, start, stop in spans}
+
+
+def terms_outside(text: str, spans: list[tuple[int, int, int]]) -> dict[int, list[tuple[int, int]]]:
+    """The places of each term, by its key, where it touches no span."""
+    taken, at, found = sorted((start, stop) for _, start, stop in spans), 0, defaultdict(list)
+    for m in TERM.finditer(text):
+        while at < len(taken) and taken[at][1] <= m.start():
+            at += 1
+        if at == len(taken) or m.end() <= taken[at][0]:
+            found[m[0].lower()].append(m.span())
+    return {_key(term): places for term, places in found.items()}
 
 
 def _found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = [pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("stop", pa.int32())])),
-             pa.list_(pa.struct([("value", pa.string()), ("context", pa.int64()), ("term", pa.string()),
-                                 ("start", pa.int32()), ("stop", pa.int32())]))]
-    names = [[f.name for f in k.value_type] for k in kinds]
+    place = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
+    kinds = [pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("stop", pa.int32())])), pa.list_(pa.int64()),
+             pa.list_(pa.struct([("term", pa.int64()), ("at", pa.list_(place))]))]
+    row = TaskContext.get().partitionId() << 33
+    for batch in text_slices(batches):
+        texts = batch.column("text").to_pylist()
+        spans = [find_spans(t) if t else [] for t in texts]
+        listed = [[dict(zip(("kind", "start", "stop"), x)) for x in s] for s in spans]
+        held = [list(values_of(t, s)) if s else [] for t, s in zip(texts, spans, strict=True)]
+        terms = [[{"term": k, "at": [{"start": a, "stop": b} for a, b in places]} for k, places in terms_outside(t, s).items()] if s else []
+                 for t, s in zip(texts, spans, strict=True)]
+        columns = [pa.array(x, k) for x, k in zip((listed, held, terms), kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(row, row + len(texts)), pa.int64()), batch.column("doc_id"), *columns],
+                                         ["row", "doc_id", "spans", "held", "terms"])
+        row += len(texts)
+
+
+def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each term occurs, and how often in documents that have a value."""
     for batch in text_slices(batches):
-        spans = [find_spans(t) if t else [] for t in batch.column("text").to_pylist()]
-        near = [list(terms_near(t.as_py(), s)) if s else [] for t, s in zip(batch.column("text"), spans, strict=True)]
-        lists = [pa.array([[dict(zip(n, x)) for x in row] for row in rows], k) for rows, k, n in zip((spans, near), kinds, names)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists], ["doc_id", "spans", "near"])
+        plain, beside = Counter(), Counter()
+        for text in filter(None, batch.column("text").to_pylist()):
+            if spans := find_spans(text):
+                beside.update({k: len(places) for k, places in terms_outside(text, spans).items()})
+            else:
+                plain.update(TERM.findall(text))
+        keys = [*map(_key, map(str.lower, plain)), *beside]
+        times = [*plain.values(), *beside.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(times, pa.int64()),
+                                          pa.array([0] * len(plain) + [*beside.values()], pa.int64())], ["term", "n", "beside"])
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
     """(doc_id, spans) for each document: structs (kind, start, stop) in code points, ordered, ``kind`` by place in ``KINDS``.
 
-    Null and blank texts have no spans. Rows that share an id share the
-    disclosing terms found in any of them; patterns count for each row alone.
+    Null and blank texts have no spans. Each row counts as a document of its
+    own, also where rows share an id.
     """
     spark = documents.sparkSession
     ship_package(spark)
     documents = documents.select(F.col("doc_id").cast("bigint"), "text")
     found = stored(documents.mapInArrow(_found, FOUND), "personal-data")
-    near = found.where(F.size("near") > 0).select("doc_id", F.explode("near").alias("at")).select("doc_id", "at.*")
-    told = (near.select("value", "term", "context").distinct().groupBy("value", "term").agg(F.count("*").alias("contexts"))
-            .where(F.col("contexts") >= LEAST_CONTEXTS))
-    told = stored(told, "telling-terms")
-    words = documents.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("term"))
-    seen = words.groupBy("term").agg(F.count("*").alias("n"))
-    with_value = near.select("doc_id", "value", "term", "start").distinct().groupBy("value", "term").agg(F.count("*").alias("together"))
-    revealing = (told.join(with_value, ["value", "term"]).join(seen, "term")
-                 .where(-F.log2(F.col("together") / F.col("n")) <= HIDDEN_BITS).select("value", "term"))
-    added = (near.join(revealing, ["value", "term"]).groupBy("doc_id")
-             .agg(F.collect_set(F.struct(F.lit(len(KINDS) - 1).alias("kind"), "start", "stop")).alias("added")))
-    return found.select("doc_id", "spans").join(added, "doc_id", "left").select(
-        "doc_id", F.array_sort(F.concat("spans", F.coalesce("added", F.array().cast(FOUND.split("spans ")[1].split(", near")[0]))))
-        .alias("spans"))
+    tells = lambda together: -F.log2(F.col(together) / (F.col("n") + DOUBT)) <= HIDDEN_BITS
+    counted = documents.select("text").mapInArrow(_term_counts, "term bigint, n bigint, beside bigint").groupBy("term")
+    # No value can have more of a term's occurrences than all values together.
+    telling = stored(counted.agg(F.sum("n").alias("n"), F.sum("beside").alias("beside")).where((F.col("beside") > 0) & tells("beside"))
+                     .select("term", "n"), "telling-terms")
+    near = found.select("row", F.explode("terms").alias("found")).select("row", "found.*").join(telling, "term")
+    # Values that stand in the same documents are told by the same terms, so one of them is enough.
+    held = found.select("row", F.explode("held").alias("value"))
+    alike = stored(held.groupBy("value").agg(F.bit_xor(F.xxhash64("row")).alias("places")), "value-places")
+    near = stored(near.join(held.join(alike, "value").select("row", "places").distinct(), "row"), "terms-with-values")
+    revealing = stored(near.groupBy("places", "term").agg(F.sum(F.size("at")).alias("together"), F.first("n").alias("n"))
+                       .where(tells("together")).select("places", "term"), "revealing-terms")
+    as_spans = F.transform("at", lambda a: F.struct(F.lit(len(KINDS) - 1).alias("kind"), a["start"].alias("start"), a["stop"].alias("stop")))
+    added = near.join(revealing, ["places", "term"]).groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list(as_spans))).alias("added"))
+    return found.select("row", "doc_id", "spans").join(added, "row", "left").select(
+        "doc_id", F.array_sort(F.concat("spans", F.coalesce("added", F.array().cast(SPANS)))).alias("spans"))
 
 
 def redacted(text: str | None, spans: list) -> str | None:
