@@ -13,6 +13,7 @@ from tests.conftest import data_root
 from tests.oracle import assert_matches
 from tests.stream_input import split_table
 from tidemark.jobs import kv, payroll, sensors, text
+from tidemark.sources import schemas
 from tidemark.streaming import alerts, jobs, keyed, rolling
 
 TABLES = "sf0.001"
@@ -166,6 +167,16 @@ def test_sensor_trend_over_batches_and_restart(spark, scratch):
     assert_matches(result, data_dir(), keyed.SENSOR_TREND_STREAM_SQL)
 
 
+def test_readings_behind_their_place_are_kept_apart(spark, scratch):
+    """Made-up readings of one sensor: the second file has earlier ones, and one that was delivered before."""
+    for seqs in ([10, 11], [1, 2, 11, 12]):
+        rows = spark.createDataFrame([(s, "a", s, s) for s in seqs], schemas.SENSOR_READINGS)
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        trend = keyed.run_sensor_trend(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    assert sorted((r.seq, r.readings, r.trend) for r in trend.collect()) == [(10, 1, "first"), (11, 2, "rise"), (12, 3, "rise")]
+    assert sorted((r.seq, r.temperature) for r in spark.read.parquet(f"{scratch}/out/late").collect()) == [(1, 1), (2, 2)]
+
+
 def test_every_rolling_result_reaches_the_sink_once(spark, scratch):
     inp, got = f"{scratch}/in", {}
     in_two_runs("word_records", inp, lambda: rolling.run_word_rolling(

@@ -16,19 +16,12 @@ from tidemark.sources import schemas
 from tidemark.streaming.jobs import run_to_end
 from tidemark.streaming.processors import TREND_ROW, TrendProcessor
 from tidemark.streaming.sources import replay
+from tidemark.streaming.store import BatchStore
 
 
-def run_keyed_process(stream: DataFrame, keys: Sequence[str], processor: StatefulProcessor, output: StructType | str,
-                      output_path: str, checkpoint_path: str, event_time: str | None = None,
-                      lateness: str = "25 hours") -> None:
-    """Run ``processor`` for each key of ``stream`` and append its rows, of schema ``output``, to a Parquet table.
-
-    ``event_time`` names a column of epoch milliseconds; with it the processor
-    can set event-time timers, which expire once the watermark (the largest
-    event time less ``lateness``) passes them. Without it there are no timers.
-    Each key's rows of a micro-batch reach the processor in one task, so limit
-    the files a batch takes where one key is very frequent.
-    """
+def keyed_rows(stream: DataFrame, keys: Sequence[str], processor: StatefulProcessor, output: StructType | str,
+               event_time: str | None = None, lateness: str = "25 hours") -> DataFrame:
+    """The stream of rows that ``processor`` makes for each key of ``stream``; see ``run_keyed_process``."""
     spark = stream.sparkSession
     prepare_streaming(spark)
     ship_package(spark)
@@ -38,21 +31,46 @@ def run_keyed_process(stream: DataFrame, keys: Sequence[str], processor: Statefu
             cloudpickle.register_pickle_by_value(sys.modules[kind.__module__])
     if event_time:
         stream = stream.withColumn("_event_ts", F.timestamp_millis(event_time)).withWatermark("_event_ts", lateness)
-    rows = stream.groupBy(*keys).transformWithStateInPandas(
+    return stream.groupBy(*keys).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=output, outputMode="Append",
         timeMode="EventTime" if event_time else "None")
+
+
+def run_keyed_process(stream: DataFrame, keys: Sequence[str], processor: StatefulProcessor, output: StructType | str,
+                      output_path: str, checkpoint_path: str, event_time: str | None = None,
+                      lateness: str = "25 hours") -> None:
+    """Run ``processor`` for each key of ``stream`` and append its rows, of schema ``output``, to a Parquet table.
+
+    ``event_time`` names a column of epoch milliseconds; with it the processor
+    can set event-time timers, which expire once the watermark (the largest
+    event time less ``lateness``) passes them. Without it there are no timers.
+    Each key's rows of a micro-batch reach the processor in one task, so limit
+    the files a batch takes where one key is very frequent.
+    """
+    rows = keyed_rows(stream, keys, processor, output, event_time, lateness)
     run_to_end(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint_path), output_path)
 
 
-def run_sensor_trend(spark: SparkSession, input_path: str, output_path: str, checkpoint_path: str,
+def run_sensor_trend(spark: SparkSession, input_path: str, output_root: str, checkpoint_path: str,
                      files_per_trigger: int | None = None) -> DataFrame:
     """Each reading's trend with its sensor's average and hottest reading so far; null temperatures are ignored.
 
-    Readings arrive in ``seq`` order; one at or behind its sensor's latest is a repeated delivery.
+    Repeated deliveries are told by the ``seq`` numbers really seen. A reading
+    that arrives behind its sensor's latest without having been delivered
+    before has missed its place; such readings go to the ``late`` table.
     """
+    store = BatchStore(spark, output_root, checkpoint_path)
     stream = replay(spark, input_path, schemas.SENSOR_READINGS, files_per_trigger).where("temperature IS NOT NULL")
-    run_keyed_process(stream, ["id"], TrendProcessor(), TREND_ROW, output_path, checkpoint_path)
-    return spark.read.schema(TREND_ROW).parquet(output_path)
+    rows = keyed_rows(stream.dropDuplicates(["id", "seq"]), ["id"], TrendProcessor(), f"{TREND_ROW}, late boolean")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.save("trend_rows", batch_id, batch)  # runs the processor once for both uses below
+        batch = store.previous("trend_rows", batch_id + 1, batch.schema)
+        store.emit("trend", batch_id, batch.where("NOT late").drop("late"))
+        store.emit("late", batch_id, batch.where("late").select("seq", "id", "temperature"))
+
+    run_to_end(rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write))
+    return store.output("trend", TREND_ROW)
 
 
 def sensor_trend_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ ALERT_HORIZON_MS = 10_000
 ALERT_ROW = "id string, armed_seq bigint, deadline_ms bigint"
 TREND_ROW = ("seq bigint, id string, temperature bigint, previous_temperature bigint, trend string, readings bigint, "
              "avg_temperature bigint, best_seq bigint, best_temperature bigint")
+TREND_COLUMNS = [column.split()[0] for column in TREND_ROW.split(",")] + ["late"]
 
 
 class RisingTemperatureProcessor(StatefulProcessor):
@@ -68,17 +69,25 @@ class RisingTemperatureProcessor(StatefulProcessor):
 
 
 class TrendProcessor(StatefulProcessor):
-    """For every reading of a sensor: its trend, and the average and hottest reading so far."""
+    """For every reading of a sensor: its trend, and the average and hottest reading so far.
+
+    Each reading comes once. One that comes behind a later one of an earlier
+    batch has missed its place: it is marked ``late`` and changes nothing.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.so_far = handle.getValueState(
             "so_far", "seq bigint, temperature bigint, readings bigint, total bigint, best_seq bigint, best bigint")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat([part[["seq", "temperature"]] for part in rows]).drop_duplicates("seq").sort_values("seq")
+        batch = pd.concat([part[["seq", "temperature"]] for part in rows]).sort_values("seq")
         known = tuple(self.so_far.get()) if self.so_far.exists() else None
         if known:
-            batch = batch[batch["seq"] > known[0]]
+            late = batch["seq"] <= known[0]
+            if late.any():
+                missed = batch[late].assign(id=key[0], late=True).reindex(columns=TREND_COLUMNS).astype(object)
+                yield missed.where(missed.notna(), None)
+            batch = batch[~late]
         if batch.empty:
             return
         seq, temp = (batch[c].to_numpy(np.int64) for c in ("seq", "temperature"))
@@ -97,7 +106,7 @@ class TrendProcessor(StatefulProcessor):
             "seq": seq, "id": pd.Series([key[0]] * len(seq), dtype=object), "temperature": temp,
             "previous_temperature": pd.Series(pd.arrays.IntegerArray(previous, missing)), "trend": trend, "readings": counts,
             "avg_temperature": np.sign(totals) * (np.abs(totals) // counts), "best_seq": best_seqs,
-            "best_temperature": hottest[1:]})
+            "best_temperature": hottest[1:], "late": False})
 
     def close(self) -> None:
         pass
