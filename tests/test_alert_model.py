@@ -43,13 +43,13 @@ READINGS = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 6
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(data=READINGS, per_key=st.booleans(), width=st.integers(1, 50))
-def test_alerts_equal_row_model(spark, data, per_key, width):
+@given(data=READINGS, per_key=st.booleans(), bucket_rows=st.integers(1, 50))
+def test_alerts_equal_row_model(spark, data, per_key, bucket_rows):
     readings = [(i * 3 + 1, k, temp, sec * 1000) for i, (k, temp, sec) in enumerate(data)]
     df = spark.createDataFrame(readings, "seq bigint, id string, temperature bigint, event_time bigint")
     keys = ["id"] if per_key else []
-    marked = et.with_watermark(df, "seq", "event_time", DELAY, keys=keys, keep_layout=True, width=width)
-    alerts = et.rising_alerts(marked, ["id"], "seq", "temperature", "watermark_ms", HORIZON, width=width)
+    marked = et.with_watermark(df, "seq", "event_time", DELAY, keys=keys, rows_per_bucket=bucket_rows)
+    alerts = et.rising_alerts(marked, ["id"], "seq", "temperature", "watermark_ms", HORIZON, rows_per_bucket=bucket_rows)
     if per_key:
         final = marked.groupBy("id").agg(F.max("watermark_ms").alias("final_clock"))
         done = et.mark_fired_at_end(alerts, final, ["id"])

@@ -1,7 +1,7 @@
 """The bucketed prefix equals a plain per-key window on random inputs.
 
 Inputs are drawn with a hot key, null keys, null values, gaps in seq and
-delivered copies, and bucket widths from one row to the whole table.
+delivered copies, and buckets from one row to the whole table.
 """
 
 from hypothesis import HealthCheck, given, settings
@@ -19,8 +19,8 @@ ROWS = st.lists(
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=ROWS, width=st.integers(1, 400), copies=st.lists(st.integers(0, 59), max_size=5))
-def test_bucketed_prefix_equals_plain_window(spark, rows, width, copies):
+@given(rows=ROWS, bucket_rows=st.integers(1, 70), copies=st.lists(st.integers(0, 59), max_size=5))
+def test_bucketed_prefix_equals_plain_window(spark, rows, bucket_rows, copies):
     seq, data = 0, []
     for key, value, gap in rows:
         seq += gap
@@ -32,7 +32,7 @@ def test_bucketed_prefix_equals_plain_window(spark, rows, width, copies):
         prefix.running_count("n", F.col("v")),
         prefix.running_max("m", F.col("v"), exclusive=True),
         prefix.running_min("lo", F.struct("seq", "v")),
-    ], width=width, distinct_order=True)
+    ], rows_per_bucket=bucket_rows, distinct_order=True)
     base = df.dropDuplicates(["seq"])
     upto = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
@@ -47,14 +47,14 @@ def test_bucketed_prefix_equals_plain_window(spark, rows, width, copies):
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=ROWS, width=st.integers(1, 400))
-def test_unkeyed_prefix_equals_global_window(spark, rows, width):
+@given(rows=ROWS, bucket_rows=st.integers(1, 70))
+def test_unkeyed_prefix_equals_global_window(spark, rows, bucket_rows):
     seq, data = 0, []
     for key, value, gap in rows:
         seq += gap
         data.append((seq, key, value))
     df = spark.createDataFrame(data, "seq bigint, k string, v int")
-    got = prefix.with_running(df, [], "seq", [prefix.running_max("m", F.col("v"), exclusive=True)], width=width)
+    got = prefix.with_running(df, [], "seq", [prefix.running_max("m", F.col("v"), exclusive=True)], rows_per_bucket=bucket_rows)
     want = df.select("seq", F.max("v").over(
         Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)).alias("m"))
     assert sorted(map(tuple, got.select("seq", "m").collect()), key=repr) == \

@@ -94,7 +94,21 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(count), LessThanOrEqual(count,1)]" in scan
 
 
-def test_bucket_width_targets_rows_per_bucket(spark):
-    df = spark.range(0, 10_000).select((F.col("id") * 100).alias("seq"))
-    width = prefix.bucket_width(df, "seq", rows_per_bucket=1000)
-    assert 90_000 <= width <= 110_000
+def test_far_off_seq_leaves_buckets_even(spark):
+    seqs = spark.range(10_000).select(F.when(F.col("id") == 7, 1 << 60).otherwise(F.col("id")).alias("seq"))
+    layout = prefix.arrival_layout(seqs, [], "seq", rows_per_bucket=500)
+    sizes = [r["count"] for r in prefix._bucketed(seqs, "seq", layout).groupBy(prefix.BUCKET).count().collect()]
+    assert len(sizes) == 20 and max(sizes) < 600
+    ran = prefix.with_running(seqs, [], "seq", [prefix.running_count("n")], layout=layout)
+    assert ran.where("n != seq + IF(seq < 7, 1, 0) AND seq < 10000").count() == 0
+    assert ran.where("seq > 10000").first()["n"] == 10_000
+
+
+def test_only_frequent_keys_are_split(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("seq"), F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("k"))
+    layout = prefix.arrival_layout(rows, ["k"], "seq", rows_per_bucket=1000)
+    assert layout.frequent == [spark.range(1).select(F.xxhash64(F.lit(-1).cast("bigint"))).first()[0]]
+    assert not prefix.arrival_layout(rows.where("k >= 0"), ["k"], "seq", rows_per_bucket=1000).frequent
+    ran = prefix.with_running(rows, ["k"], "seq", [prefix.running_count("n")], layout=layout)
+    assert ran.where("n != IF(k = -1, seq div 3 + 1, 1)").count() == 0
+    assert ran.count() == 20_000

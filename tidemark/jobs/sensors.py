@@ -14,7 +14,6 @@ from tidemark.functions.render import alert_reading_line
 from tidemark.operators import event_time as et
 from tidemark.operators import rolling, windows
 from tidemark.operators.dedup import distinct_deliveries, first_arrivals
-from tidemark.plans import prefix
 from tidemark.sources import sinks, tables
 
 WATERMARK_DELAY_MS = 1000   # out-of-orderness allowed before a reading is late
@@ -26,14 +25,6 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.sensor_readings(spark, data_dir)
 
 
-def _plan(readings: DataFrame, plan: dict) -> dict:
-    """Fix the arrival-bucket width once per job, from the stored ``seq`` column alone."""
-    if "width" not in plan:
-        plan = {**plan, "width": prefix.bucket_width(readings, "seq", plan.get("rows_per_bucket",
-                                                                              prefix.DEFAULT_ROWS_PER_BUCKET))}
-    return plan
-
-
 # --- loading and quarantine -------------------------------------------------
 
 def split_valid_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,7 +94,7 @@ def run_sensor_readings_dedup(spark: SparkSession, input_path: str, output_path:
 def readings_with_watermark(readings: DataFrame, **plan) -> DataFrame:
     """Distinct deliveries with ``watermark_ms``: largest earlier event time of any sensor, less 1 s."""
     return et.with_watermark(readings, "seq", "event_time", WATERMARK_DELAY_MS,
-                             distinct_order=True, **_plan(readings, plan))
+                             distinct_order=True, **plan)
 
 
 def sensor_watermark_trace(spark: SparkSession, data_dir: str, **plan) -> DataFrame:
@@ -156,7 +147,6 @@ FROM w WHERE event_time IS NOT NULL GROUP BY id
 
 def readings_with_trend(readings: DataFrame, **plan) -> DataFrame:
     """Kept readings (non-null temperature) with the sensor's previous one and the trend."""
-    plan = _plan(readings, plan)
     kept = readings.filter(F.col("temperature").isNotNull())
     prev = rolling.with_previous(kept, ["id"], "seq", "temperature", out="previous_temperature",
                                  distinct_order=True, **plan)
@@ -273,7 +263,7 @@ def sensor_count_window_max(spark: SparkSession, data_dir: str, **plan) -> DataF
     readings = _readings(spark, data_dir)
     best = windows.count_window_best(readings, ["id"], "seq", COUNT_WINDOW, "temperature",
                                      ["seq", "temperature", "event_time"],
-                                     distinct_order=True, **_plan(readings, plan))
+                                     distinct_order=True, **plan)
     return best.select("id", "window_no", "seq", "temperature", "event_time")
 
 
@@ -294,7 +284,7 @@ def sensor_running_max_by(spark: SparkSession, data_dir: str, **plan) -> DataFra
     """For every reading, the whole hottest reading of its sensor so far."""
     raw = _readings(spark, data_dir)
     best = rolling.rolling_best(raw, ["id"], "seq", "temperature", ["temperature", "event_time"],
-                                distinct_order=True, **_plan(raw, plan))
+                                distinct_order=True, **plan)
     return best.select("seq", "id", "best_seq", "best_temperature", "best_event_time")
 
 
@@ -310,7 +300,7 @@ SELECT seq, id, best.s AS best_seq, best.v AS best_temperature, best.e AS best_e
 def sensor_rolling_average(spark: SparkSession, data_dir: str, **plan) -> DataFrame:
     raw = _readings(spark, data_dir)
     avg = rolling.rolling_int_average(raw, ["id"], "seq", "temperature", out="avg_temperature",
-                                      distinct_order=True, **_plan(raw, plan))
+                                      distinct_order=True, **plan)
     return avg.select("seq", "id", "avg_temperature")
 
 
@@ -335,9 +325,8 @@ def rising_temperature_alerts(readings: DataFrame, **plan) -> DataFrame:
 
     Columns: id, armed_seq, deadline_ms, fired_at_end.
     """
-    plan = _plan(readings, plan)
     kept = et.with_watermark(_alert_input(readings), "seq", "event_time", WATERMARK_DELAY_MS,
-                             distinct_order=True, keep_layout=True, **plan)
+                             distinct_order=True, **plan)
     alerts = et.rising_alerts(kept, ["id"], "seq", "temperature", "watermark_ms", ALERT_HORIZON_MS,
                               **plan)
     return et.mark_fired_at_end(alerts, final_watermark(_alert_input(readings)))
@@ -368,9 +357,8 @@ def sensor_alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_alert_key_clock(spark: SparkSession, data_dir: str, **plan) -> DataFrame:
     """The alert with each sensor's own event-time clock (its own largest earlier time less 1 s)."""
     raw = _readings(spark, data_dir)
-    plan = _plan(raw, plan)
     kept = et.with_watermark(_alert_input(raw), "seq", "event_time", WATERMARK_DELAY_MS,
-                             keys=["id"], out="clock_ms", distinct_order=True, keep_layout=True, **plan)
+                             keys=["id"], out="clock_ms", distinct_order=True, **plan)
     alerts = et.rising_alerts(kept, ["id"], "seq", "temperature", "clock_ms", ALERT_HORIZON_MS, **plan)
     final = kept.groupBy("id").agg(F.max("clock_ms").alias("final_clock"))
     return et.mark_fired_at_end(alerts, final, ["id"])

@@ -24,7 +24,7 @@ from tidemark.operators import event_time as et
 from tidemark.plans import prefix
 from tidemark.session import fresh_dir, table_path
 from tidemark.sources import schemas
-from tidemark.streaming.jobs import batch_width, fresh_rows, run_ordered, save_seen
+from tidemark.streaming.jobs import fresh_rows, run_ordered, save_seen
 from tidemark.streaming.keyed import run_keyed_process
 from tidemark.streaming.processors import ALERT_ROW, RisingTemperatureProcessor
 from tidemark.streaming.sources import replay
@@ -52,8 +52,7 @@ def alert_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
     clock = store.previous("clock", batch_id, "max_event_time bigint").agg(F.max("max_event_time")).first()[0]
     carried_wm = F.lit(None if clock is None else clock - WATERMARK_DELAY_MS).cast("bigint")
 
-    width = batch_width(batch)
-    marked = et.with_watermark(kept, "seq", "event_time", WATERMARK_DELAY_MS, out="_in_batch", width=width)
+    marked = et.with_watermark(kept, "seq", "event_time", WATERMARK_DELAY_MS, out="_in_batch")
     marked = marked.select("seq", "id", "temperature", "event_time",
                            F.greatest(F.col("_in_batch"), carried_wm).alias("watermark_ms"))
     marked.persist()
@@ -66,8 +65,7 @@ def alert_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
                       F.lit(None).cast("bigint").alias("watermark_ms"), F.lit(True).alias("_carried"))
     both = marked.select("seq", "id", "temperature", "watermark_ms", F.lit(False).alias("_carried")) \
         .unionByName(lead)
-    runs = prefix.with_previous_and_drops(both, ["id"], "seq", "temperature", prev_out="_prev",
-                                          drops_out="_run", width=width)
+    runs = prefix.with_previous_and_drops(both, ["id"], "seq", "temperature", prev_out="_prev", drops_out="_run")
     prev = F.col("_prev")
     runs = runs.withColumn("_is_drop", F.coalesce((F.col("temperature") < prev).cast("bigint"), F.lit(0)))
     runs = runs.withColumn("_is_rise", F.coalesce(F.col("temperature") > prev, F.lit(False)))

@@ -280,11 +280,6 @@ def fresh_rows(store: BatchStore, batch: DataFrame, batch_id: int, seq: str = "s
     return rows.filter(F.col(seq) > F.lit(last)), last
 
 
-def batch_width(batch: DataFrame, seq: str = "seq") -> int:
-    """Arrival-bucket width for a micro-batch, from its cached raw rows (not the derived plan)."""
-    return prefix.bucket_width(batch, seq)
-
-
 def save_seen(store: BatchStore, batch_id: int, rows: DataFrame, last, seq: str = "seq") -> None:
     top = rows.agg(F.max(seq).alias("m")).select(F.greatest(F.col("m"), F.lit(last).cast("bigint")).alias("max_seq"))
     store.save("seen", batch_id, top)
@@ -308,22 +303,15 @@ def run_kv_running_total(spark: SparkSession, input_path: str, output_root: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows, last = fresh_rows(store, batch, batch_id)
-        parsed = parsed_lines(rows)
-        valid = parsed.filter(F.col("reason").isNull()).select(
-            "seq", "key", F.col("value").cast("bigint").alias("value"), F.lit(False).alias("_carried"))
+        valid = parsed_lines(rows).where("reason IS NULL").select("seq", "key", "value")
+        ran = prefix.with_running(valid, ["key"], "seq", [prefix.running_sum("_sum", F.col("value").cast("bigint"))])
         totals = store.previous("totals", batch_id, "key string, total bigint")
-        # Each key's total so far enters as one leading row placed before the batch's
-        # rows (at the largest seq already seen), so the running sum continues it.
-        lead = totals.select(F.lit(last).cast("bigint").alias("seq"), "key", F.col("total").alias("value"),
-                             F.lit(True).alias("_carried"))
-        ran = prefix.with_running(valid.unionByName(lead), ["key"], "seq", [
-            prefix.running_sum("running_total", F.col("value"))], width=batch_width(batch))
+        ran = ran.join(totals, "key", "left").select(
+            "seq", "key", "value", (F.col("_sum") + F.coalesce("total", F.lit(0))).alias("running_total"))
         ran.persist()
-        store.emit("rows", batch_id, ran.filter(~F.col("_carried")).select(
-            "seq", "key", F.col("value").cast("int").alias("value"), "running_total"))
-        store.save("totals", batch_id, ran.groupBy("key").agg(
-            F.max(F.struct("seq", "_carried", "running_total")).alias("_l")).select(
-            "key", F.col("_l.running_total").alias("total")))
+        store.emit("rows", batch_id, ran)
+        newest = ran.groupBy("key").agg(F.max_by("running_total", "seq").alias("total"))
+        store.save("totals", batch_id, newest.unionByName(totals.join(newest, "key", "left_anti")))
         save_seen(store, batch_id, rows, last)
         ran.unpersist()
 
@@ -416,12 +404,11 @@ def count_windows(lines: DataFrame, output_root: str, checkpoint_path: str, n: i
     """
     store = BatchStore(lines.sparkSession, output_root, checkpoint_path)
 
-    def branch(valid: DataFrame, name: str, keys: list[str], batch_id: int, width: int) -> None:
+    def branch(valid: DataFrame, name: str, keys: list[str], batch_id: int) -> None:
         seen = store.previous(f"{name}_seen", batch_id, "window_key string, seen bigint")
         opened = store.previous(f"{name}_open", batch_id, OPEN_WINDOW_SCHEMA)
         rows = valid.withColumn("window_key", F.col("key") if keys else F.lit(None).cast("string"))
-        numbered = prefix.with_running(rows, keys and ["window_key"], "seq", [prefix.running_count("_rn")],
-                                       width=width)
+        numbered = prefix.with_running(rows, keys and ["window_key"], "seq", [prefix.running_count("_rn")])
         numbered = numbered.join(seen.withColumnRenamed("window_key", "_sk"),
                                  numbered["window_key"].eqNullSafe(F.col("_sk")), "left")
         idx = F.coalesce(F.col("seen"), F.lit(0)) + F.col("_rn") - 1
@@ -449,9 +436,8 @@ def count_windows(lines: DataFrame, output_root: str, checkpoint_path: str, n: i
         parsed.persist()
         store.emit("rejects", batch_id, parsed.filter(F.col("reason").isNotNull()).select("seq", "line", "reason"))
         valid = parsed.filter(F.col("reason").isNull()).select("seq", "key", "value")
-        width = batch_width(batch)
-        branch(valid, "all", [], batch_id, width)
-        branch(valid, "keyed", ["key"], batch_id, width)
+        branch(valid, "all", [], batch_id)
+        branch(valid, "keyed", ["key"], batch_id)
         save_seen(store, batch_id, rows, last)
         parsed.unpersist()
 

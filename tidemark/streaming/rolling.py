@@ -15,7 +15,7 @@ from tidemark.functions.ordering import best_key, first_key, trunc_div
 from tidemark.plans import prefix
 from tidemark.session import fresh_dir, table_path
 from tidemark.sources import schemas
-from tidemark.streaming.jobs import batch_width, fresh_rows, parsed_unseen, run_ordered, save_seen, upsert_into
+from tidemark.streaming.jobs import fresh_rows, parsed_unseen, run_ordered, save_seen, upsert_into
 from tidemark.streaming.sources import replay
 from tidemark.streaming.store import BatchStore
 
@@ -24,7 +24,7 @@ ROLLING_ROW = ("seq bigint, word string, first_seq bigint, first_count int, reco
                "frequency_min int, frequency_max int, frequency_avg bigint, best_seq bigint, best_count int")
 
 
-def rolling_word_records(records: DataFrame, before: DataFrame, width: int | None = None) -> DataFrame:
+def rolling_word_records(records: DataFrame, before: DataFrame) -> DataFrame:
     """For every record, its word's results so far, given each word's last result ``before`` these records."""
     fields = {"seq": F.col("seq"), "count": F.col("count")}
     frequency = F.col("frequency")
@@ -34,7 +34,7 @@ def rolling_word_records(records: DataFrame, before: DataFrame, width: int | Non
         prefix.running_sum("total", frequency.cast("bigint")),
         prefix.running_min("low", frequency),
         prefix.running_max("best", best_key("frequency", "seq", fields)),
-    ], width=width)
+    ])
     old = before.select(*[F.col(c).alias(f"old_{c}") for c in before.columns])
     both = ran.join(old, ran["word"].eqNullSafe(old["old_word"]), "left")
     beaten = F.col("old_frequency_max").isNull() | (F.col("best._v") > F.col("old_frequency_max"))
@@ -62,7 +62,7 @@ def run_word_rolling(spark: SparkSession, input_path: str, output_root: str, che
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows, last = fresh_rows(store, batch, batch_id)
-        results = rolling_word_records(rows, store.previous("words", batch_id, ROLLING_ROW), batch_width(batch))
+        results = rolling_word_records(rows, store.previous("words", batch_id, ROLLING_ROW))
         results.persist()
         sink(results, batch_id)
         newest = results.groupBy("word").agg(F.max(F.struct(*results.columns)).alias("last")).select("last.*")
