@@ -25,6 +25,8 @@ WINDOW_WORDS = 8
 #: Share of a group's documents that its centre and covariance are taken from.
 CORE_SHARE = 0.75
 CORE_STEPS = 5
+#: The nearest 75% of normal vectors of four numbers spread this much less than all of them.
+CORE_SPREAD = 1.49
 #: Squared distance that one in 10,000 ordinary documents exceeds (chi-square with four degrees of freedom).
 MAX_DISTANCE = 23.5
 #: A language and source with fewer documents is judged with the others of its language that are as rare.
@@ -105,13 +107,12 @@ def _distance(features: Sequence[str]) -> Column:
     return sum((z * z for z in away), F.lit(0.0))
 
 
-def with_distance(vectors: DataFrame, group: Sequence[str], features: dict[str, float],
-                  core_share: float = CORE_SHARE, steps: int = CORE_STEPS) -> DataFrame:
+def with_distance(vectors: DataFrame, group: Sequence[str], features: dict[str, float]) -> DataFrame:
     """Add ``distance``, each row's squared robust distance from the centre of its group.
 
     ``features`` maps each column compared to the least spread that counts for
     it. Starting from medians, each step takes the centre and covariance of the
-    ``core_share`` of rows nearest to the last centre, which never raises the
+    ``CORE_SHARE`` of rows nearest to the last centre, which never raises the
     covariance's determinant. Groups are aggregated, never gathered, and only
     their estimates are kept between steps; Spark broadcasts these while they are small.
     Rows with a null feature get a null distance. Null is a group value like any other.
@@ -133,13 +134,13 @@ def with_distance(vectors: DataFrame, group: Sequence[str], features: dict[str,
     floors = list(features.values())
     centre = stored(start.select(*group, *means, *diagonal(
         lambda i: F.pow(F.greatest(1.4826 * F.col(f"off_{i}"), F.lit(floors[i])), 2))), "core")
-    for _ in range(steps):
+    for _ in range(CORE_STEPS):
         near = joined(known, centre).select(*group, *names, _distance(names).alias("distance"))
-        limit = near.groupBy(*group).agg(F.percentile_approx("distance", core_share).alias("limit"))
+        limit = near.groupBy(*group).agg(F.percentile_approx("distance", CORE_SHARE).alias("limit"))
         core = joined(near, limit).where("distance <= limit")
         centre = stored(core.groupBy(*group).agg(
             *[F.avg(n).alias(f"mean_{i}") for i, n in enumerate(names)],
-            *[(F.covar_pop(names[i], names[j]) + (floors[i] ** 2 if i == j else 0.0)).alias(f"cov_{i}_{j}")
+            *[(CORE_SPREAD * F.covar_pop(names[i], names[j]) + (floors[i] ** 2 if i == j else 0.0)).alias(f"cov_{i}_{j}")
               for j in range(len(names)) for i in range(j + 1)]), "core")
     return joined(vectors, centre).select(*vectors.columns, _distance(names).alias("distance"))
 
