@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import read_table, stored
@@ -27,6 +27,8 @@ CORE_SHARE = 0.75
 CORE_STEPS = 5
 #: The nearest 75% of normal vectors of four numbers spread this much less than all of them.
 CORE_SPREAD = 1.49
+#: Steps in which squared distances double, as they are told apart when the nearest rows are taken.
+DISTANCE_STEPS = 8
 #: Squared distance that one in 10,000 ordinary documents exceeds (chi-square with four degrees of freedom).
 MAX_DISTANCE = 23.5
 #: A language and source with fewer documents is judged with the others of its language that are as rare.
@@ -107,42 +109,56 @@ def _distance(features: Sequence[str]) -> Column:
     return sum((z * z for z in away), F.lit(0.0))
 
 
+def _estimates(near: DataFrame, group: Sequence[str], names: Sequence[str], floors: Sequence[float]) -> DataFrame:
+    """Each group's mean and covariance over the ``CORE_SHARE`` of its rows that have the least ``distance``.
+
+    Rows are summed by steps of distance, of which a group has a few hundred at
+    most, so finding the nearest ones needs neither a sort nor a second pass.
+    """
+    n, pairs = len(names), [(i, j) for j in range(len(names)) for i in range(j + 1)]
+    off = [F.col(name) - F.col(f"mean_{i}") for i, name in enumerate(names)]
+    step = F.floor(DISTANCE_STEPS * F.log2(F.greatest("distance", F.lit(1e-9))))
+    sums = near.groupBy(*group, *[f"mean_{i}" for i in range(n)], step.alias("step")).agg(
+        F.count("*").alias("n"), *[F.sum(off[i]).alias(f"s_{i}") for i in range(n)],
+        *[F.sum(off[i] * off[j]).alias(f"s_{i}_{j}") for i, j in pairs])
+    upto, whole = Window.partitionBy(*group).orderBy("step"), Window.partitionBy(*group)
+    core = sums.select(*group, *[f"mean_{i}" for i in range(n)], F.col("n").alias("here"),
+                       (CORE_SHARE * F.sum("n").over(whole)).alias("wanted"),
+                       *[F.sum(c).over(upto).alias(c) for c in sums.columns if c == "n" or c.startswith("s_")])
+    mean = lambda of: F.col(of) / F.col("n")
+    return core.where("n >= wanted AND n - here < wanted").select(
+        *group, *[(F.col(f"mean_{i}") + mean(f"s_{i}")).alias(f"mean_{i}") for i in range(n)],
+        *[(CORE_SPREAD * (mean(f"s_{i}_{j}") - mean(f"s_{i}") * mean(f"s_{j}")) + (floors[i] ** 2 if i == j else 0.0))
+          .alias(f"cov_{i}_{j}") for i, j in pairs])
+
+
 def with_distance(vectors: DataFrame, group: Sequence[str], features: dict[str, float]) -> DataFrame:
     """Add ``distance``, each row's squared robust distance from the centre of its group.
 
     ``features`` maps each column compared to the least spread that counts for
-    it. Starting from medians, each step takes the centre and covariance of the
-    ``CORE_SHARE`` of rows nearest to the last centre, which never raises the
-    covariance's determinant. Groups are aggregated, never gathered, and only
-    their estimates are kept between steps; Spark broadcasts these while they are small.
-    Rows with a null feature get a null distance. Null is a group value like any other.
+    it. Starting from medians and quartiles, each step takes the centre and
+    covariance of the ``CORE_SHARE`` of rows nearest to the last centre, which
+    never raises the covariance's determinant. Groups are aggregated, never
+    gathered, and only their estimates are kept between steps; Spark broadcasts
+    these while they are small. Rows with a null feature get a null distance.
+    Null is a group value like any other.
     """
-    names, known = list(features), vectors.dropna(subset=list(features))
+    names, floors, known = list(features), list(features.values()), vectors.dropna(subset=list(features))
 
-    def joined(rows: DataFrame, table: DataFrame) -> DataFrame:
-        of_group = table.select(*[F.col(g).alias(f"_of_{g}") for g in group], *[c for c in table.columns if c not in group])
+    def measured(rows: DataFrame, centre: DataFrame) -> DataFrame:
+        of_group = centre.select(*[F.col(g).alias(f"_of_{g}") for g in group], *[c for c in centre.columns if c not in group])
         same = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in group]
-        return rows.join(of_group, same, "left").drop(*[f"_of_{g}" for g in group])
-
-    def diagonal(spread: Callable[[int], Column]) -> list[Column]:
-        return [(spread(i) if i == j else F.lit(0.0)).alias(f"cov_{i}_{j}") for j in range(len(names)) for i in range(j + 1)]
-
-    middle = known.groupBy(*group).agg(*[F.percentile_approx(n, 0.5).alias(f"mean_{i}") for i, n in enumerate(names)])
-    off = [F.percentile_approx(F.abs(F.col(n) - F.col(f"mean_{i}")), 0.5).alias(f"off_{i}") for i, n in enumerate(names)]
-    means = [f"mean_{i}" for i in range(len(names))]
-    start = joined(known, middle).groupBy(*group, *means).agg(*off)
-    floors = list(features.values())
-    centre = stored(start.select(*group, *means, *diagonal(
-        lambda i: F.pow(F.greatest(1.4826 * F.col(f"off_{i}"), F.lit(floors[i])), 2))), "core")
+        return rows.join(of_group, same, "left").withColumn("distance", _distance(names))
+
+    quartile = lambda i, k: F.col(f"q_{i}")[k]
+    spread = lambda i: F.greatest((quartile(i, 2) - quartile(i, 0)) / 1.349, F.lit(floors[i]))
+    quartiles = known.groupBy(*group).agg(
+        *[F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"q_{i}") for i, name in enumerate(names)])
+    centre = quartiles.select(*group, *[quartile(i, 1).alias(f"mean_{i}") for i in range(len(names))], *[
+        (F.pow(spread(i), 2) if i == j else F.lit(0.0)).alias(f"cov_{i}_{j}") for j in range(len(names)) for i in range(j + 1)])
     for _ in range(CORE_STEPS):
-        near = joined(known, centre).select(*group, *names, _distance(names).alias("distance"))
-        limit = near.groupBy(*group).agg(F.percentile_approx("distance", CORE_SHARE).alias("limit"))
-        core = joined(near, limit).where("distance <= limit")
-        centre = stored(core.groupBy(*group).agg(
-            *[F.avg(n).alias(f"mean_{i}") for i, n in enumerate(names)],
-            *[(CORE_SPREAD * F.covar_pop(names[i], names[j]) + (floors[i] ** 2 if i == j else 0.0)).alias(f"cov_{i}_{j}")
-              for j in range(len(names)) for i in range(j + 1)]), "core")
-    return joined(vectors, centre).select(*vectors.columns, _distance(names).alias("distance"))
+        centre = _estimates(measured(known, stored(centre, "core")), group, names, floors)
+    return measured(vectors, stored(centre, "core")).select(*vectors.columns, "distance")
 
 
 def quality_verdicts(documents: DataFrame) -> DataFrame:
