@@ -229,7 +229,7 @@ def test_old_and_unordered_files_lose_no_line(spark, scratch):
         results = {k: run(spark, f"{scratch}/in", f"{scratch}/{k}", f"{scratch}/{k}-ck") for k, run in runs.items()}
     assert sorted(r.value for r in results["t"].collect()) == [2, 12]
     assert sorted(r.seq for r in results["l"].collect()) == [1, 2, 10, 11, 12]
-    for folder, table in (("t/windows_text", results["t"]), ("s/all_text", results["s"].filter("branch = 'all'")),
+    for folder, table in (("t/window_text", results["t"]), ("s/all_text", results["s"].filter("branch = 'all'")),
                           ("s/keyed_text", results["s"].filter("branch = 'keyed'"))):
         assert spark.read.text(f"{scratch}/{folder}").count() == table.count()
 

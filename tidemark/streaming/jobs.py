@@ -38,7 +38,7 @@ from tidemark.plans import prefix
 from tidemark.session import fresh_dir, prepare_streaming, table_path
 from tidemark.sources import schemas
 from tidemark.streaming.sources import FILE_NO_SHIFT, numbered_line_files, replay
-from tidemark.streaming.store import BatchStore
+from tidemark.streaming.store import BatchStore, KeyedState
 
 
 def run_to_end(writer: DataStreamWriter, path: str | None = None) -> None:
@@ -52,20 +52,20 @@ def _fresh(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/output", f"{base}/checkpoint"
 
 
-def upsert_into(store: BatchStore, name: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing the rows of the batch's keys in table ``name``.
+def upsert_into(table: KeyedState, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function replacing the rows of the batch's keys in ``table``.
 
-    Keys compare null-safely. Each batch writes a new version of the table under
-    its batch id, so a replayed batch rewrites the same version.
+    Keys compare null-safely. Only the parts of the table that hold these keys
+    are rewritten, under the batch id, so a replayed batch does the same again.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.save(f"{name}_changes", batch_id, batch)  # runs the stateful aggregate once for both uses below
-        batch = store.previous(f"{name}_changes", batch_id + 1, batch.schema)
-        prev = store.previous(name, batch_id, batch.schema)
+        changes = f"{table.name}_changes"
+        table.store.save(changes, batch_id, batch)  # runs the stateful aggregate once for all uses below
+        batch = table.store.previous(changes, batch_id + 1, batch.schema)
+        prev = table.of(batch, batch_id)
         incoming = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys])
-        cond = [prev[k].eqNullSafe(incoming[f"_b_{k}"]) for k in keys]
-        kept = prev.join(incoming, cond, "left_anti") if keys else prev.limit(0)
-        store.save(name, batch_id, kept.unionByName(batch.select(*prev.columns)))
+        kept = prev.join(incoming, [prev[k].eqNullSafe(incoming[f"_b_{k}"]) for k in keys], "left_anti")
+        table.save(batch_id, kept.unionByName(batch.select(*prev.columns)))
     return merge
 
 
@@ -99,9 +99,10 @@ def run_sensor_latest_upsert(spark: SparkSession, input_path: str, output_root:
     rows = latest.select("id", F.col("_l.seq").alias("seq"), F.col("_l.temperature").alias("temperature"),
                          F.col("_l.event_time").alias("event_time"))
     store = BatchStore(spark, output_root, checkpoint_path)
+    table = KeyedState(store, "latest", "id string, seq bigint, temperature bigint, event_time bigint", ["id"])
     run_to_end(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
-               .foreachBatch(upsert_into(store, "latest", ["id"])))
-    return store.latest("latest", "id string, seq bigint, temperature bigint, event_time bigint")
+               .foreachBatch(upsert_into(table, ["id"])))
+    return table.all()
 
 
 def sensor_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +124,10 @@ def run_word_count_upsert(spark: SparkSession, input_path: str, output_root: str
     lines = replay(spark, input_path, schemas.TEXT_LINES)
     counts = word_table(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     store = BatchStore(spark, output_root, checkpoint_path)
+    table = KeyedState(store, "counts", "word string, count bigint", ["word"])
     run_to_end(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
-               .foreachBatch(upsert_into(store, "counts", ["word"])))
-    return store.latest("counts", "word string, count bigint")
+               .foreachBatch(upsert_into(table, ["word"])))
+    return table.all()
 
 
 def word_count_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,10 +143,10 @@ def run_shop_salary_upsert(spark: SparkSession, input_path: str, output_root: st
     sums = employment_entries(payrolls).groupBy("shop_id").agg(
         F.count("salary").alias("employees"), F.sum(F.col("salary").cast("bigint")).alias("total_salary"))
     store = BatchStore(spark, output_root, checkpoint_path)
+    table = KeyedState(store, "shops", "shop_id int, employees bigint, total_salary bigint", ["shop_id"])
     run_to_end(sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
-               .foreachBatch(upsert_into(store, "shops", ["shop_id"])))
-    table = store.latest("shops", "shop_id int, employees bigint, total_salary bigint")
-    return table.withColumn("avg_salary", trunc_div("total_salary", "employees"))
+               .foreachBatch(upsert_into(table, ["shop_id"])))
+    return table.all().withColumn("avg_salary", trunc_div("total_salary", "employees"))
 
 
 def shop_average_salary_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,21 +179,25 @@ def merge_best(carried: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
                          F.col("_new").isNotNull().alias("_touched"))
 
 
-def _window_branch(store: BatchStore, name: str, label: str, keys: list[str], incoming: DataFrame,
-                   batch_id: int) -> None:
-    carried = store.previous(name, batch_id, incoming.schema)
-    merged = merge_best(carried, incoming, keys)
+def _windows(store: BatchStore, name: str, schema: str, keys: list[str]) -> KeyedState:
+    """Windows are stored by their hour, so those that time has passed are left alone."""
+    return KeyedState(store, name, schema, keys, F.floor(F.unix_seconds("window_start") / 3600))
+
+
+def _window_branch(store: BatchStore, windows: KeyedState, label: str, keys: list[str], incoming: DataFrame, batch_id: int) -> None:
+    incoming.persist()
+    merged = merge_best(windows.of(incoming, batch_id), incoming, keys)
     merged.persist()
-    store.save(name, batch_id, merged.drop("_touched"))
+    windows.save(batch_id, merged)
     text = labelled(label, tuple_line("window_start", "window_end", "key", "value", "seq"))
-    lines = merged.select("_touched", F.floor(F.unix_seconds("window_start") / 3600).alias("hour"), text.alias("value"))
-    touched = lines.filter("_touched").select("hour").distinct()
-    store.replace_parts(f"{name}_text", lines.join(touched, "hour", "left_semi").select("value", "hour"), "hour")
+    store.replace_parts(f"{label}_text", merged.select(text.alias("value"), windows.part.alias("hour")), "hour")
     merged.unpersist()
+    incoming.unpersist()
 
 
-def parsed_unseen(store: BatchStore, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    parsed = parsed_lines(store.unseen(batch.dropDuplicates(["seq"]), batch_id, "seq"))
+def parsed_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The batch's lines, parsed and cached, and the valid ones; the others go to the ``rejects`` table."""
+    parsed = parsed_lines(batch)
     parsed.persist()
     store.emit("rejects", batch_id, parsed.filter(F.col("reason").isNotNull()).select("seq", "line", "reason"))
     valid = parsed.filter(F.col("reason").isNull()).select("seq", "key", "value", "received_at")
@@ -204,18 +210,19 @@ def run_kv_tumbling_window(spark: SparkSession, input_path: str, output_root: st
 
     Each micro-batch finds its own window bests with the batch plan and merges
     them into the window table, so every line counts however late it arrives.
-    The ``windows_text`` sink holds one line per window, by hour; a batch
+    The ``window_text`` sink holds one line per window, by hour; a batch
     rewrites the hours it touches.
     """
     store = BatchStore(spark, output_root, checkpoint_path)
+    windows = _windows(store, "windows", WINDOW_ROW, ["window_start"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed, valid = parsed_unseen(store, batch, batch_id)
-        _window_branch(store, "windows", "window", ["window_start"], kv_tumbling_max_all(valid), batch_id)
+        parsed, valid = parsed_batch(store, batch, batch_id)
+        _window_branch(store, windows, "window", ["window_start"], kv_tumbling_max_all(valid), batch_id)
         parsed.unpersist()
 
     run_ordered(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
-    return store.latest("windows", WINDOW_ROW)
+    return windows.all()
 
 
 def kv_tumbling_window_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,22 +244,23 @@ def run_kv_sliding_window(spark: SparkSession, input_path: str, output_root: str
     rewrites the hours it touches in the branch's labelled text sink.
     """
     store = BatchStore(spark, output_root, checkpoint_path)
+    keys_of = {"all": ["window_start"], "keyed": ["window_start", "window_key"]}
+    windows = {branch: _windows(store, branch, SLIDING_ROW, keys) for branch, keys in keys_of.items()}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed, valid = parsed_unseen(store, batch, batch_id)
+        parsed, valid = parsed_batch(store, batch, batch_id)
         both = kv_sliding_max(valid.select("seq", "key", "value", "received_at"))
         both.persist()
-        for branch, keys in (("all", ["window_start"]), ("keyed", ["window_start", "window_key"])):
+        for branch, keys in keys_of.items():
             incoming = both.filter(F.col("branch") == branch).select(
                 "window_start", "window_end", "window_key", "key", "value", "seq")
-            _window_branch(store, branch, branch, keys, incoming, batch_id)
+            _window_branch(store, windows[branch], branch, keys, incoming, batch_id)
         both.unpersist()
         parsed.unpersist()
 
     run_ordered(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
-    a = store.latest("all", SLIDING_ROW).select(F.lit("all").alias("branch"), "*")
-    k = store.latest("keyed", SLIDING_ROW).select(F.lit("keyed").alias("branch"), "*")
-    return a.unionByName(k)
+    all_keys, keyed = (table.all().select(F.lit(branch).alias("branch"), "*") for branch, table in windows.items())
+    return all_keys.unionByName(keyed)
 
 
 def kv_sliding_window_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,18 +274,17 @@ SEEN_SCHEMA = "max_seq bigint"
 
 
 def fresh_rows(store: BatchStore, batch: DataFrame, batch_id: int, seq: str = "seq") -> tuple[DataFrame, object]:
-    """Rows of the batch for a job that depends on order: ``seq`` above the largest seen, one row per ``seq``.
+    """Rows of the batch for a job that depends on order: those with ``seq`` above the largest seen.
 
     Returns the rows and the largest ``seq`` seen before this batch (None at
-    first). A row that arrives behind the largest ``seq`` without having been
-    delivered before has missed its place; such rows go to the ``late`` table.
+    first). A row that arrives behind the largest ``seq`` has missed its
+    place, as ``run_ordered`` has dropped repeated ones; such rows go to the ``late`` table.
     """
     last = store.previous("seen", batch_id, SEEN_SCHEMA).agg(F.max("max_seq")).first()[0]
-    rows = store.unseen(batch.dropDuplicates([seq]), batch_id, seq)
     if last is None:
-        return rows, last
-    store.emit("late", batch_id, rows.filter(F.col(seq) <= F.lit(last)))
-    return rows.filter(F.col(seq) > F.lit(last)), last
+        return batch, last
+    store.emit("late", batch_id, batch.filter(F.col(seq) <= F.lit(last)))
+    return batch.filter(F.col(seq) > F.lit(last)), last
 
 
 def save_seen(store: BatchStore, batch_id: int, rows: DataFrame, last, seq: str = "seq") -> None:
@@ -286,32 +293,38 @@ def save_seen(store: BatchStore, batch_id: int, rows: DataFrame, last, seq: str
 
 
 def run_ordered(stream: DataFrame, checkpoint_path: str, process: Callable[[DataFrame, int], None]) -> None:
-    """Run ``process(batch, batch_id)`` over every micro-batch, with the batch cached while it runs."""
+    """Run ``process(batch, batch_id)`` over every micro-batch of rows not delivered before, cached while it runs.
+
+    Deliveries are told by ``seq``; Spark keeps the numbers seen in the stream's state.
+    """
+    prepare_streaming(stream.sparkSession)
+
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             process(batch, batch_id)
         finally:
             batch.unpersist()
-    run_to_end(stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(each))
+    run_to_end(stream.dropDuplicates(["seq"]).writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(each))
 
 
 def run_kv_running_total(spark: SparkSession, input_path: str, output_root: str, checkpoint_path: str,
                          files_per_trigger: int | None = None) -> DataFrame:
     """For every valid line, its key's running total so far, one row per line, in ``seq`` order."""
     store = BatchStore(spark, output_root, checkpoint_path)
+    state = KeyedState(store, "totals", "key string, total bigint", ["key"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows, last = fresh_rows(store, batch, batch_id)
         valid = parsed_lines(rows).where("reason IS NULL").select("seq", "key", "value")
         ran = prefix.with_running(valid, ["key"], "seq", [prefix.running_sum("_sum", F.col("value").cast("bigint"))])
-        totals = store.previous("totals", batch_id, "key string, total bigint")
+        totals = state.of(valid, batch_id)
         ran = ran.join(totals, "key", "left").select(
             "seq", "key", "value", (F.col("_sum") + F.coalesce("total", F.lit(0))).alias("running_total"))
         ran.persist()
         store.emit("rows", batch_id, ran)
         newest = ran.groupBy("key").agg(F.max_by("running_total", "seq").alias("total"))
-        store.save("totals", batch_id, newest.unionByName(totals.join(newest, "key", "left_anti")))
+        state.save(batch_id, newest.unionByName(totals.join(newest, "key", "left_anti")))
         save_seen(store, batch_id, rows, last)
         ran.unpersist()
 
@@ -343,8 +356,7 @@ def run_labelled_export(spark: SparkSession, input_path: str, output_root: str,
     store = BatchStore(spark, output_root, checkpoint_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = store.unseen(batch.dropDuplicates(["seq"]), batch_id, "seq")
-        valid = parsed_lines(rows).filter(F.col("reason").isNull())
+        valid = parsed_lines(batch).filter(F.col("reason").isNull())
         out = valid.select("seq", labelled(label, tuple_line("key", "value")).alias("text"))
         out.persist()
         store.emit("text", batch_id, out.select(F.col("text").alias("value")), fmt="text")
@@ -370,7 +382,8 @@ FROM f WHERE len(fields) = 2 AND regexp_full_match(fields[2], '[+-]?[0-9]+')
 """
 
 
-OPEN_WINDOW_SCHEMA = ("window_key string, window_no bigint, n bigint, "
+#: Per key: valid lines seen, and the open window's number, lines and best line (null where the last window is full).
+OPEN_WINDOW_SCHEMA = ("window_key string, seen bigint, window_no bigint, n bigint, "
                       "best struct<_has:boolean,_v:int,_o0:bigint,key:string,value:int,seq:bigint>")
 
 
@@ -403,11 +416,13 @@ def count_windows(lines: DataFrame, output_root: str, checkpoint_path: str, n: i
     by the batch that completes it.
     """
     store = BatchStore(lines.sparkSession, output_root, checkpoint_path)
+    states = {name: KeyedState(store, f"{name}_open", OPEN_WINDOW_SCHEMA, ["window_key"]) for name in ("all", "keyed")}
 
     def branch(valid: DataFrame, name: str, keys: list[str], batch_id: int) -> None:
-        seen = store.previous(f"{name}_seen", batch_id, "window_key string, seen bigint")
-        opened = store.previous(f"{name}_open", batch_id, OPEN_WINDOW_SCHEMA)
         rows = valid.withColumn("window_key", F.col("key") if keys else F.lit(None).cast("string"))
+        before = states[name].of(rows, batch_id)
+        seen = before.select("window_key", "seen")
+        opened = before.where("n > 0").drop("seen")
         numbered = prefix.with_running(rows, keys and ["window_key"], "seq", [prefix.running_count("_rn")])
         numbered = numbered.join(seen.withColumnRenamed("window_key", "_sk"),
                                  numbered["window_key"].eqNullSafe(F.col("_sk")), "left")
@@ -424,10 +439,11 @@ def count_windows(lines: DataFrame, output_root: str, checkpoint_path: str, n: i
         store.emit(name, batch_id, full)
         store.emit(f"{name}_text", batch_id,
                    full.select(labelled(name, tuple_line("key", "value", "seq")).alias("value")), fmt="text")
-        store.save(f"{name}_open", batch_id, merged.filter(F.col("n") < n))
-        counts = rows.groupBy("window_key").agg(F.count(F.lit(1)).alias("seen"))
-        store.save(f"{name}_seen", batch_id, seen.unionByName(counts).groupBy("window_key").agg(
-            F.sum("seen").alias("seen")))
+        counts = seen.unionByName(rows.groupBy("window_key").agg(F.count(F.lit(1)).alias("seen")))
+        counts = counts.groupBy(F.col("window_key").alias("_key")).agg(F.sum("seen").alias("seen"))
+        still = merged.filter(F.col("n") < n)
+        states[name].save(batch_id, counts.join(still, F.col("_key").eqNullSafe(F.col("window_key")), "left").select(
+            F.col("_key").alias("window_key"), "seen", "window_no", "n", "best"))
         merged.unpersist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -460,12 +476,13 @@ def run_word_first_seen(spark: SparkSession, input_path: str, output_root: str,
     by adaptive execution when a word is very frequent).
     """
     store = BatchStore(spark, output_root, checkpoint_path)
+    state = KeyedState(store, "first", "word string, weight double", ["word"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows, last = fresh_rows(store, batch, batch_id)
         words = word_table(rows).withColumn("weight", uniform_weight(seed, "seq", "pos"))
         words.persist()
-        known = store.previous("first", batch_id, "word string, weight double")
+        known = state.of(words, batch_id)
         firsts = words.groupBy("word").agg(F.min(F.struct("seq", "pos", "weight")).alias("_f")).select(
             "word", F.col("_f.weight").alias("weight"))
         table = known.unionByName(firsts.join(known.select("word"), "word", "left_anti"))
@@ -474,7 +491,7 @@ def run_word_first_seen(spark: SparkSession, input_path: str, output_root: str,
         store.emit("rows", batch_id, out)
         store.emit("text", batch_id, out.select(labelled(run_label, tuple_line("seq", "pos", "word", "weight"))
                                                 .alias("value")), fmt="text")
-        store.save("first", batch_id, table)
+        state.save(batch_id, table)
         save_seen(store, batch_id, rows, last)
         table.unpersist()
         words.unpersist()

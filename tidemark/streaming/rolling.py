@@ -15,9 +15,9 @@ from tidemark.functions.ordering import best_key, first_key, trunc_div
 from tidemark.plans import prefix
 from tidemark.session import fresh_dir, table_path
 from tidemark.sources import schemas
-from tidemark.streaming.jobs import fresh_rows, parsed_unseen, run_ordered, save_seen, upsert_into
+from tidemark.streaming.jobs import fresh_rows, parsed_batch, run_ordered, save_seen, upsert_into
 from tidemark.streaming.sources import replay
-from tidemark.streaming.store import BatchStore
+from tidemark.streaming.store import BatchStore, KeyedState
 
 Sink = Callable[[DataFrame, int], None]
 ROLLING_ROW = ("seq bigint, word string, first_seq bigint, first_count int, records bigint, frequency_sum bigint, "
@@ -58,11 +58,12 @@ def run_word_rolling(spark: SparkSession, input_path: str, output_root: str, che
     ``output_root`` holds the job's own state.
     """
     store = BatchStore(spark, output_root, checkpoint_path)
-    keep_last = upsert_into(store, "words", ["word"])
+    state = KeyedState(store, "words", ROLLING_ROW, ["word"])
+    keep_last = upsert_into(state, ["word"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows, last = fresh_rows(store, batch, batch_id)
-        results = rolling_word_records(rows, store.previous("words", batch_id, ROLLING_ROW))
+        results = rolling_word_records(rows, state.of(rows, batch_id))
         results.persist()
         sink(results, batch_id)
         newest = results.groupBy("word").agg(F.max(F.struct(*results.columns)).alias("last")).select("last.*")
@@ -104,18 +105,19 @@ def run_kv_key_totals(spark: SparkSession, input_path: str, output_root: str, ch
     Lines count once and in any order. Invalid lines go to the ``rejects`` table.
     """
     store = BatchStore(spark, output_root, checkpoint_path)
+    state = KeyedState(store, "totals", TOTALS_ROW, ["key"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed, valid = parsed_unseen(store, batch, batch_id)
+        parsed, valid = parsed_batch(store, batch, batch_id)
         new = valid.groupBy("key").agg(F.count("*").alias("lines"), F.sum(F.col("value").cast("bigint")).alias("total_value"),
                                        F.max("value").alias("max_value"))
-        merged = store.previous("totals", batch_id, TOTALS_ROW).unionByName(new).groupBy("key").agg(
+        merged = state.of(new, batch_id).unionByName(new).groupBy("key").agg(
             F.sum("lines").alias("lines"), F.sum("total_value").alias("total_value"), F.max("max_value").alias("max_value"))
-        store.save("totals", batch_id, merged)
+        state.save(batch_id, merged)
         parsed.unpersist()
 
     run_ordered(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
-    return store.latest("totals", TOTALS_ROW).withColumn("avg_value", trunc_div("total_value", "lines"))
+    return state.all().withColumn("avg_value", trunc_div("total_value", "lines"))
 
 
 def kv_key_totals_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
