@@ -37,7 +37,7 @@ from tidemark.jobs.text import word_table
 from tidemark.plans import prefix
 from tidemark.session import fresh_dir, prepare_streaming, table_path
 from tidemark.sources import schemas
-from tidemark.streaming.sources import FILE_NO_SHIFT, numbered_line_files, replay
+from tidemark.streaming.sources import FILE_NO_SHIFT, line_files, replay, with_line_numbers
 from tidemark.streaming.store import BatchStore, KeyedState
 
 
@@ -292,12 +292,13 @@ def save_seen(store: BatchStore, batch_id: int, rows: DataFrame, last, seq: str
     store.save("seen", batch_id, top)
 
 
-def run_ordered(stream: DataFrame, checkpoint_path: str, process: Callable[[DataFrame, int], None]) -> None:
+def run_ordered(stream: DataFrame, checkpoint_path: str, process: Callable[[DataFrame, int], None], once: str | None = "seq") -> None:
     """Run ``process(batch, batch_id)`` over every micro-batch of rows not delivered before, cached while it runs.
 
-    Deliveries are told by ``seq``; Spark keeps the numbers seen in the stream's state.
+    Deliveries are told by the column ``once``, whose values Spark keeps in the stream's state; None takes all rows.
     """
     prepare_streaming(stream.sparkSession)
+    stream = stream.dropDuplicates([once]) if once else stream
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -305,7 +306,7 @@ def run_ordered(stream: DataFrame, checkpoint_path: str, process: Callable[[Data
             process(batch, batch_id)
         finally:
             batch.unpersist()
-    run_to_end(stream.dropDuplicates(["seq"]).writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(each))
+    run_to_end(stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(each))
 
 
 def run_kv_running_total(spark: SparkSession, input_path: str, output_root: str, checkpoint_path: str,
@@ -399,17 +400,28 @@ def run_kv_text_window(spark: SparkSession, folder: str, output_root: str, check
 
     All files present make one batch, because file dates need not follow file numbers.
     """
-    lines = numbered_line_files(spark, folder).select(F.col("arrival").alias("seq"), "line")
-    best = count_windows(lines, output_root, checkpoint_path, n)
+    best = count_windows(line_files(spark, folder), output_root, checkpoint_path, n, once=None, placed=lambda batch: with_line_numbers(
+        batch).select(F.col("arrival").alias("seq"), "line"))
     return best.select("branch", "window_key", "window_no", "key", "value",
                        F.shiftright("seq", FILE_NO_SHIFT).alias("file_no"),
                        (F.col("seq") % (1 << FILE_NO_SHIFT)).alias("line_no"))
 
 
-def count_windows(lines: DataFrame, output_root: str, checkpoint_path: str, n: int = 5) -> DataFrame:
+def run_line_ingest(spark: SparkSession, folder: str, output_root: str, checkpoint_path: str,
+                    files_per_trigger: int | None = None) -> DataFrame:
+    """Store the lines of a growing folder of numbered text files with a stable arrival number each."""
+    store = BatchStore(spark, output_root, checkpoint_path)
+    run_ordered(line_files(spark, folder, files_per_trigger), checkpoint_path,
+                lambda batch, batch_id: store.emit("lines", batch_id, with_line_numbers(batch)), once=None)
+    return store.output("lines", "file_no bigint, line_no bigint, arrival bigint, line string")
+
+
+def count_windows(lines: DataFrame, output_root: str, checkpoint_path: str, n: int = 5, once: str | None = "seq",
+                  placed: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
     """Best line of every ``n`` consecutive valid lines, overall ('all') and per key ('keyed').
 
-    ``lines`` is a stream with ``seq``, the place of arrival, and ``line``.
+    ``lines`` is a stream with ``seq``, the place of arrival, and ``line``; where places are only known within a
+    batch, ``placed`` adds them, and ``once`` names the column that tells repeated deliveries, if there are any.
     Carried between batches, per branch and key: how many valid lines were seen
     and the open (incomplete) window's count and best row - never more than one
     small row per key. A window completed across a batch boundary is emitted
@@ -447,7 +459,7 @@ def count_windows(lines: DataFrame, output_root: str, checkpoint_path: str, n: i
         merged.unpersist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows, last = fresh_rows(store, batch, batch_id)
+        rows, last = fresh_rows(store, placed(batch), batch_id)
         parsed = parsed_lines(rows)
         parsed.persist()
         store.emit("rejects", batch_id, parsed.filter(F.col("reason").isNotNull()).select("seq", "line", "reason"))
@@ -457,7 +469,7 @@ def count_windows(lines: DataFrame, output_root: str, checkpoint_path: str, n: i
         save_seen(store, batch_id, rows, last)
         parsed.unpersist()
 
-    run_ordered(lines, checkpoint_path, process)
+    run_ordered(lines, checkpoint_path, process, once)
     cols = "branch string, window_key string, window_no bigint, key string, value int, seq bigint"
     return store.output("all", cols).unionByName(store.output("keyed", cols))
 

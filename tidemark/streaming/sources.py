@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,22 +39,31 @@ def replay(spark: SparkSession, path: str, schema: StructType, files_per_trigger
 FILE_NO_SHIFT = 32
 
 
-def numbered_line_files(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a folder of numbered text files as lines with a stable arrival number.
+def line_files(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines of a folder of numbered text files: file_no, split_start, line.
 
-    Each file is read whole, so a line's place in its file is known; the file
-    number is the digits of the file name. Output: ``file_no, line_no,
-    arrival = file_no * 2^32 + line_no, line``. The newline ending the file is
-    not a line, and one carriage return ending a line is dropped.
+    The file number is the digits of the file name. Lines end at newlines, and
+    one carriage return before it is dropped. Large files are read in several
+    splits, each by its own task; ``with_line_numbers`` puts them together.
     """
-    reader = spark.readStream.option("maxFileAge", ANY_AGE)
+    reader = spark.readStream.option("maxFileAge", ANY_AGE).option("lineSep", "\n")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    files = reader.text(folder, wholetext=True).select(
-        "value", F.regexp_extract(F.col("_metadata.file_name"), r"(\d+)", 1).cast("bigint").alias("file_no"))
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    lines = files.select("file_no", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line"))
-    return lines.select(
-        "file_no", F.col("line_no").cast("bigint").alias("line_no"),
-        (F.shiftleft(F.col("file_no"), FILE_NO_SHIFT) + F.col("line_no")).alias("arrival"),
-        F.regexp_replace("line", r"\r\z", "").alias("line"))
+    return reader.text(folder).select(
+        F.regexp_extract(F.col("_metadata.file_name"), r"(\d+)", 1).cast("bigint").alias("file_no"),
+        F.col("_metadata.file_block_start").alias("split_start"), F.regexp_replace("value", r"\r\z", "").alias("line"))
+
+
+def with_line_numbers(batch: DataFrame) -> DataFrame:
+    """Number the lines of a batch of ``line_files``: file_no, line_no, arrival = file_no * 2^32 + line_no, line.
+
+    A task reads a split's lines in order, so a line's place in its file is its
+    place in the split plus the number of lines in the file's earlier splits. Only
+    these counts, one for each split, are gathered by file.
+    """
+    read = batch.select("*", F.monotonically_increasing_id().alias("_at"))
+    splits = read.groupBy("file_no", "split_start").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("file_no").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file_no", "split_start", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    numbered = read.join(starts, ["file_no", "split_start"]).withColumn("line_no", F.col("_at") + F.col("_shift"))
+    return numbered.select("file_no", "line_no", (F.shiftleft("file_no", FILE_NO_SHIFT) + F.col("line_no")).alias("arrival"), "line")
