@@ -9,11 +9,12 @@ from __future__ import annotations
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-from tidemark.operators.user import flat_map, fold_per_key, scalar_function
+from tidemark.operators.dedup import distinct_deliveries
+from tidemark.operators.user import flat_map, fold_per_key, scalar_function, table_function_per_key
 from tidemark.session import ship_package
 from tidemark.sources import tables
 
@@ -73,3 +74,43 @@ def user_fold_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     records = tables.word_records(spark, data_dir).withColumn("frequency", F.col("frequency").cast("bigint"))
     return fold_per_key(records, ["count"], "seq", _running_sum,
                         "seq bigint, count int, word string, frequency bigint")
+
+
+class StuckSpans:
+    """User table function: runs of at least ``LEAST`` equal temperatures among one sensor's readings."""
+
+    LEAST = 5
+
+    def __init__(self) -> None:
+        self.span: list[Any] | None = None
+        self.times: list[int] = []
+
+    def eval(self, row: Row):
+        if self.span is None or row["temperature"] != self.span[3]:
+            yield from self.terminate()
+            self.span, self.times = [row["id"], row["seq"], row["seq"], row["temperature"], 0], []
+        self.span[2] = row["seq"]
+        self.span[4] += 1
+        if row["event_time"] is not None:
+            self.times = [min([row["event_time"], *self.times]), max([row["event_time"], *self.times])]
+
+    def terminate(self):
+        if self.span and self.span[4] >= self.LEAST:
+            yield (*self.span, *(self.times or (None, None)))
+
+
+def sensor_stuck_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors that report the same temperature five times or more in a row, with the span's bounds."""
+    readings = distinct_deliveries(tables.sensor_readings(spark, data_dir)).where("temperature IS NOT NULL")
+    return table_function_per_key(readings, StuckSpans, ["id"], "seq", (
+        "id string, first_seq bigint, last_seq bigint, temperature bigint, readings bigint, start_ms bigint, end_ms bigint"))
+
+
+SENSOR_STUCK_SPANS_SQL = """
+WITH d AS (SELECT DISTINCT seq, id, temperature, event_time FROM sensor_readings WHERE temperature IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq)
+                - row_number() OVER (PARTITION BY id, temperature ORDER BY seq) AS span FROM d)
+SELECT id, min(seq) AS first_seq, max(seq) AS last_seq, temperature, count(*) AS readings,
+       min(event_time) AS start_ms, max(event_time) AS end_ms
+FROM n GROUP BY id, temperature, span HAVING count(*) >= 5
+"""

@@ -109,6 +109,22 @@ def fold_per_key(df: DataFrame, keys: Sequence[str], order: str | Sequence[str],
     return _sorted_by_key(df, keys, order).mapInPandas(run, out_schema)
 
 
+def table_function_per_key(df: DataFrame, function: type, keys: Sequence[str], order: str | Sequence[str],
+                           schema: str | StructType) -> DataFrame:
+    """Run a caller's table function over each key's rows in order; it may return any number of rows.
+
+    ``function`` is a class as ``pyspark.sql.functions.udtf`` takes it: a new object
+    reads one key, ``eval(row)`` is called for each row and ``terminate()`` after the
+    last one, and both yield tuples of ``schema``. Rows pass one at a time, so
+    memory doesn't grow with the key, but a key is read by one task. Null keys
+    are one key.
+    """
+    ship_package(df.sparkSession)
+    order = [order] if isinstance(order, str) else list(order)
+    table = df.asTable().partitionBy(*keys).orderBy(*order)
+    return F.udtf(function, returnType=schema)(table)
+
+
 # --- keyed processor --------------------------------------------------------
 
 

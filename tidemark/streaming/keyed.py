@@ -20,8 +20,12 @@ from tidemark.streaming.store import BatchStore
 
 
 def keyed_rows(stream: DataFrame, keys: Sequence[str], processor: StatefulProcessor, output: StructType | str,
-               event_time: str | None = None, lateness: str = "25 hours") -> DataFrame:
-    """The stream of rows that ``processor`` makes for each key of ``stream``; see ``run_keyed_process``."""
+               event_time: str | None = None, lateness: str = "25 hours", initial: DataFrame | None = None) -> DataFrame:
+    """The stream of rows that ``processor`` makes for each key of ``stream``; see ``run_keyed_process``.
+
+    ``initial`` has a row for each key that has state before the stream begins, which
+    the processor gets in ``handleInitialState``.
+    """
     spark = stream.sparkSession
     prepare_streaming(spark)
     ship_package(spark)
@@ -33,7 +37,7 @@ def keyed_rows(stream: DataFrame, keys: Sequence[str], processor: StatefulProces
         stream = stream.withColumn("_event_ts", F.timestamp_millis(event_time)).withWatermark("_event_ts", lateness)
     return stream.groupBy(*keys).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=output, outputMode="Append",
-        timeMode="EventTime" if event_time else "None")
+        timeMode="EventTime" if event_time else "None", initialState=None if initial is None else initial.groupBy(*keys))
 
 
 def run_keyed_process(stream: DataFrame, keys: Sequence[str], processor: StatefulProcessor, output: StructType | str,
