@@ -166,51 +166,55 @@ def test_base_scores_are_exact_and_the_model_adds_up(documents):
         assert rows[i].score < 0
 
 
-def plain_scores(texts, training):
-    """The interpolated model over all n-grams seen three times or more, with dictionaries."""
-    counts, followers = Counter(), defaultdict(list)
-    grams = lambda t, i: [tuple(t[i - k:i + 1]) for k in range(min(i, 2) + 1)]
-    padded = lambda text: ["</>", *words_of(text), "</>"]
+def plain_model(training):
+    """The interpolated model over all n-grams, with dictionaries: the chance of a word after up to two others, None an unknown one."""
+    counts, contexts = Counter(), Counter()
     for t in map(padded, training):
-        counts.update(g for i in range(1, len(t)) for g in grams(t, i))
-    total = sum(n for g, n in counts.items() if len(g) == 1)
-    for g, n in counts.items():
-        if len(g) > 1 and n >= 3:
-            followers[g[:-1]].append(n - 0.75)
-    unseen = (sum(n == 1 for g, n in counts.items() if len(g) == 1) + 0.5) / (total + 1)
+        for i in range(1, len(t)):
+            for k in range(min(i, 2) + 1):
+                counts[tuple(t[i - k:i + 1])] += 1
+                contexts[tuple(t[i - k:i])] += 1
+    singles = [n for g, n in counts.items() if len(g) == 1 and g != ("</>",)]
+    once, twice = singles.count(1), singles.count(2)
+    unseen = (once + 0.5) / (contexts[()] + 1)
 
-    def chance(g):
-        if len(g) == 1:
-            return counts[g] / total * (1 - unseen) if counts[g] else unseen
-        context = max(counts[g[:-1]], 1)
-        return max(counts[g] - 0.75, 0) / context * (counts[g] >= 3) + (1 - sum(followers.get(g[:-1], ())) / context) * chance(g[1:])
+    def chance(*gram):
+        if len(gram) == 1:
+            return (1 - unseen) * counts[gram] / contexts[()] if counts[gram] else unseen / (once * (once - 1) / (2 * (twice + 1)) + 1)
+        prior = backoff_model.PRIOR
+        return (counts[gram] + prior * chance(*gram[1:])) / (contexts[gram[:-1]] + prior)
 
-    return [sum(math.log10(chance(grams(t, i)[-1])) for i in range(1, len(t))) for t in map(padded, texts)]
+    return chance, {g[0] for g in counts if len(g) == 1}, unseen
 
 
-def test_ngrams_of_rare_words_count_in_a_large_corpus(spark):
-    """Three occurrences are enough for an arc, however small their share, and whichever blocks they are in."""
+def padded(text):
+    return ["</>", *words_of(text), "</>"]
+
+
+def test_scores_equal_a_model_with_dictionaries(spark):
+    """Counts are those of the whole corpus, whichever blocks the n-grams are in; nonsense is less likely than prose."""
     rng = random.Random(3)
     texts = [" ".join(rng.choices("abcdefgh", k=400)) for _ in range(120)]
     for i in (5, 50, 100):
         texts[i] += " quick brown zebra"
-    texts += ["quick brown zebra", "zebra brown quick", "", None, "new words only"]
+    for i in range(40):
+        texts[i] += f" rare{i} rare{i // 2}"
+    texts += ["quick brown zebra", "zebra brown quick", "", None, "new words only", "a b c", "xq zj vv"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(6)
     found = {r.doc_id: r.score for r in backoff_model.score_texts(rows, rows.where("doc_id < 120")).collect()}
-    assert [found[i] for i in range(len(texts))] == pytest.approx(plain_scores(texts, texts[:120]))
-    assert found[120] > found[121] + 3
-
-
-def test_every_state_of_the_model_sums_to_one():
-    """Arcs plus failures must share out a context's whole mass."""
-    chance = np.array([0.1, 0.3, 0.2, 0.15])  # the rest is mass of words that are not frequent
-    model = backoff_model.compile_automaton(pa.array([b"a", b"b", b"c"], pa.binary()), np.array([20.0, 60, 40, 30]), np.log10(chance), 4,
-                                            (np.array([1, 5, 6, 9]), np.array([9.0, 12, 8, 20])), (np.array([21, 22, 38]), np.array([5.0, 4, 7])))
-    for context in [(-1, 0), (0, 1), (1, 1), (1, 2), (2, 1), (3, 3)]:
-        read = lambda word: backoff_model.Tokens(np.array([word]), np.array([context[1]]), np.array([context[0]]), np.zeros(1, int), None, None)
-        known = sum(10 ** backoff_model.traverse(read(word), model)[0] for word in range(4))
-        unseen = 10 ** backoff_model.traverse(read(-1), model)[0] * (1 - chance.sum())
-        assert known + unseen == pytest.approx(1)
+    chance, known, unseen = plain_model(texts[:120])
+    want = [sum(math.log10(chance(*t[max(i - 2, 0):i + 1])) for i in range(1, len(t))) for t in map(padded, texts)]
+    assert [found[i] for i in range(len(texts))] == pytest.approx(want)
+    assert found[120] > found[121] + 1 and found[125] > found[126] + 5
+    for context in [(), ("a",), ("a", "b"), ("quick", "brown"), ("</>",), ("</>", "a"), ("new",), ("new", "a")]:
+        rest = math.prod(backoff_model.PRIOR / (plain_count(texts[:120], context[k:]) + backoff_model.PRIOR) for k in range(len(context)))
+        assert sum(chance(*context, word) for word in known) + rest * unseen == pytest.approx(1)
+
+
+def plain_count(training, context):
+    """How often the words of ``context`` are followed by a token."""
+    k = len(context)
+    return sum(tuple(t[i - k:i]) == context for t in map(padded, training) for i in range(k, len(t)))
 
 
 def test_personal_data_spans(spark):

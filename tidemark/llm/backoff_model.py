@@ -1,18 +1,19 @@
 """Scoring texts with a word n-gram model compiled into weighted automata.
 
 The automaton's states are contexts: nothing, a word, or two. A state has an
-arc for each word that follows it at least ``LEAST_COUNT`` times in the
-corpus; for any other word it fails over to the state of its shorter context,
-at the price of a backoff weight. The text is read once from left to right, and
-the weights on the way add up to its log-probability. A state depends on the
-last two words only, so all positions of many texts take their step together.
-
-Below the contexts lies the distribution of single words, with Good-Turing
-mass for words never seen. Words and n-grams both grow with the corpus, so
-neither is ever sent anywhere whole. The texts are packed into blocks; a block
-asks for the counts of the n-grams it has, then for the mass that the arcs of
-its contexts take in the whole corpus, and compiles the part of the automaton
-that its texts can reach.
+arc for each word that follows it in the corpus; for any other word it fails
+over to the state of its shorter context, at the price of a backoff weight. The
+text is read once from left to right, and the weights on the way add up to its
+log-probability. A state depends on the last two words only, so all positions
+of many texts take their step together.
+
+A context that occurs n times gives ``PRIOR / (n + PRIOR)`` of its mass to the
+shorter one, so its weights follow from the counts of its own n-grams alone.
+Below the contexts lies the distribution of single words; Good-Turing's mass
+for words never seen is shared by as many words as the corpus lets one expect.
+Words and n-grams both grow with the corpus, so neither is ever sent anywhere
+whole. The texts are packed into blocks; a block asks for the counts of the
+n-grams it has and compiles the part of the automaton that its texts can reach.
 """
 
 from __future__ import annotations
@@ -28,17 +29,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_table, stored
+from tidemark.llm.tables import read_table
 from tidemark.llm.texts import hashes, lower_words, mixed, text_slices
 from tidemark.session import ship_package
 
-DISCOUNT = 0.75
-#: A context has arcs for the n-grams that occur at least so often, however large the corpus is.
-LEAST_COUNT = 3
-BLOCK_BYTES = 8 << 20
-#: Keys are dealt to so many ranges for each block, which bounds what a range holds.
-BLOCK_RANGES = 2
-LEAST_RANGES = 64
+#: Weight of the shorter context's prediction, in occurrences of the longer one.
+PRIOR = 64.0
+BLOCK_BYTES = 4 << 20
+#: N-grams are told apart by so many bits of their hashes: of a billion, a few share a count with another one.
+KEY_BITS = 48
+#: N-grams are counted in ranges of their hashes, which hold those of about so many tokens.
+RANGE_TOKENS = 1 << 21
+LEAST_RANGES, MOST_RANGES = 64, 1 << 15
 END = 0
 
 ASKED = "range int, block bigint, keys binary, amounts binary"
@@ -116,33 +118,21 @@ def traverse(read: Tokens, model: Automaton) -> np.ndarray:
 
 
 def compile_automaton(words: pa.Array, word_counts: np.ndarray, word_weight: np.ndarray, common: int,
-                      pairs: tuple[np.ndarray, np.ndarray], triples: tuple[np.ndarray, np.ndarray],
-                      taken: tuple[np.ndarray, np.ndarray] | None = None) -> Automaton:
-    """Weights of all arcs and failures from n-gram codes, in ascending order, and their counts.
-
-    What the discount and the n-grams without arcs leave of a context's mass is
-    its failure weight, so that every state's probabilities add up to one.
-    ``taken`` gives the discounted counts of all arcs of each word and each
-    pair, for a part of an automaton that lacks some of them.
+                      pairs: tuple[np.ndarray, np.ndarray], triples: tuple[np.ndarray, np.ndarray]) -> Automaton:
+    """Weights of all arcs and failures from n-gram codes, in ascending order, and their counts (at least one).
+
+    A pair's count is also how often it is a context, as is a word's, so every
+    state's probabilities add up to one.
     """
     codes, n = pairs
+    fail_one, fail_pair = PRIOR / (word_counts + PRIOR), PRIOR / (n + PRIOR)
     before, word = codes // common, codes % common
-    own = (n - DISCOUNT) / word_counts[before]
-    used = taken[0] / word_counts if taken else np.bincount(before, weights=own, minlength=common)
-    fail_one = np.clip(1 - used, 1e-9, 1)
-    pair_chance = own + fail_one[before] * 10 ** word_weight[word]
+    pair_chance = n / (word_counts[before] + PRIOR) + fail_one[before] * 10 ** word_weight[word]
     longer, times = triples
-    context, has = _found(codes, longer // common)
-    longer, times, context = longer[has], times[has], context[has]
-    own = (times - DISCOUNT) / n[context] if len(longer) else times
-    used = taken[1] / n if taken else np.bincount(context, weights=own, minlength=len(codes))
-    fail_pair = np.clip(1 - used, 1e-9, 1)
-    shorter, arc = _found(codes, (codes[context] % common if len(longer) else context) * common + longer % common)
-    last = longer % common
-    middle = codes[context] % common if len(longer) else last
-    lower = np.where(arc, pair_chance[shorter] if len(codes) else 0, fail_one[middle] * 10 ** word_weight[last])
-    return Automaton(words, word_weight, np.log10(fail_one), codes, np.log10(pair_chance), np.log10(fail_pair),
-                     longer, np.log10(own + fail_pair[context] * lower) if len(longer) else times)
+    context, last = np.searchsorted(codes, longer // common), longer % common
+    lower = pair_chance[np.searchsorted(codes, codes[context] % common * common + last)] if len(longer) else times
+    chance = times / (n[context] + PRIOR) + fail_pair[context] * lower if len(longer) else times
+    return Automaton(words, word_weight, np.log10(fail_one), codes, np.log10(pair_chance), np.log10(fail_pair), longer, np.log10(chance))
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,27 +185,29 @@ def _planes(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _values(planes: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
+def _values(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def _asked(block: int, keys: np.ndarray, amounts: np.ndarray, ranges: int) -> pa.Table:
-    """A block's keys and amounts, cut into ranges of keys."""
+    """A block's keys, as steps from one to the next, and amounts, cut into ranges of keys."""
     order = np.argsort(keys)
-    keys, amounts = keys[order], amounts[order].astype(np.float64)
-    part = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+    keys, amounts = keys[order] >> np.uint64(64 - KEY_BITS), amounts[order].astype(np.uint64)
+    part = (keys * np.uint64(ranges) >> np.uint64(KEY_BITS)).astype(np.int32)
     found, starts = np.unique(part, return_index=True)
     cuts = list(zip(starts, [*starts[1:], len(keys)], strict=True))
-    return pa.table([pa.array(found), pa.array(np.full(len(found), block)), pa.array([_planes(keys[a:b]) for a, b in cuts], pa.binary()),
+    steps = lambda a, b: np.diff(keys[a:b], prepend=np.uint64(0))
+    return pa.table([pa.array(found), pa.array(np.full(len(found), block)), pa.array([_planes(steps(a, b)) for a, b in cuts], pa.binary()),
                      pa.array([_planes(amounts[a:b]) for a, b in cuts], pa.binary())], ["range", "block", "keys", "amounts"])
 
 
 def _summed(asked: pa.Table) -> pa.Table:
     """For each block that asks, the sums of all blocks' amounts for its keys, in its own order."""
-    keys = [_values(k, np.uint64) for k in asked["keys"].to_pylist()]
-    _, at = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.bincount(at, weights=np.concatenate([_values(a, np.float64) for a in asked["amounts"].to_pylist()]))[at]
+    keys = [np.cumsum(_values(k), dtype=np.uint64) for k in asked["keys"].to_pylist()]
     ends = np.cumsum([len(k) for k in keys])
+    _, at = np.unique(np.concatenate(keys), return_inverse=True)
+    del keys
+    sums = np.bincount(at, weights=np.concatenate([_values(a) for a in asked["amounts"].to_pylist()])).astype(np.uint64)[at]
     return pa.table([asked["range"], asked["block"], pa.array([_planes(s) for s in np.split(sums, ends[:-1])], pa.binary())],
                     ["range", "block", "sums"])
 
@@ -223,7 +215,7 @@ def _summed(asked: pa.Table) -> pa.Table:
 def _answer(told: pa.Table, keys: np.ndarray) -> np.ndarray:
     """The sums for the keys that a block has asked for, in the order of ``keys``."""
     sums = np.empty(len(keys))
-    sums[np.argsort(keys)] = np.concatenate([_values(s, np.float64) for s in told.sort_by("range")["sums"].to_pylist()])
+    sums[np.argsort(keys)] = np.concatenate([_values(s) for s in told.sort_by("range")["sums"].to_pylist()])
     return sums
 
 
@@ -234,33 +226,14 @@ def _ask_counts(batches: Iterable[pa.RecordBatch], ranges: int) -> Iterator[pa.R
             yield from _asked(name, np.concatenate(block.keys), np.concatenate(block.counts), ranges).to_batches()
 
 
-def _arcs(block: Block, told: pa.Table) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """The corpus counts of a block's words, and which of its pairs and triples are arcs, with their counts."""
-    sizes = np.cumsum([len(k) for k in block.keys])
-    ones, *longer = np.split(_answer(told, np.concatenate(block.keys)), sizes[:-1])
-    kept = [n >= LEAST_COUNT for n in longer]
-    return ones, kept, [n[k] for n, k in zip(longer, kept, strict=True)]
-
-
-def _ask_taken(blocks: pa.Table, told: pa.Table, ranges: int) -> pa.Table:
-    """Ask how much of each context's count its arcs take; a block adds the share of each arc's count that it has."""
-    block = _unpacked(blocks["texts"][0].as_py())
-    _, kept, counts = _arcs(block, told)
-    common, pairs = len(block.read.words) + 1, block.codes[1][kept[0]]
-    share = [own[k] * (1 - DISCOUNT / n) for own, k, n in zip(block.counts[1:], kept, counts, strict=True)]
-    taken = [np.bincount(pairs // common, weights=share[0], minlength=common),
-             np.bincount(np.searchsorted(pairs, block.codes[2][kept[1]] // common), weights=share[1], minlength=len(pairs))]
-    return _asked(blocks["block"][0].as_py(), np.concatenate([block.keys[0], block.keys[1][kept[0]]]), np.concatenate(taken), ranges)
-
-
 def _scored(blocks: pa.Table, told: pa.Table, unseen: float, scale: float, norm: float) -> pa.Table:
+    """The scores of a block's texts; ``unseen`` is the probability of one unknown word."""
     block = _unpacked(blocks["texts"][0].as_py())
-    ones, kept, counts = _arcs(block, told.filter(pc.equal(told["step"], 1)))
-    common, pairs = len(ones), block.codes[1][kept[0]]
-    taken = _answer(told.filter(pc.equal(told["step"], 2)), np.concatenate([block.keys[0], block.keys[1][kept[0]]]))
+    sizes = np.cumsum([len(k) for k in block.keys])
+    ones, *longer = np.split(_answer(told, np.concatenate(block.keys)), sizes[:-1])
     weight = np.where(ones > 0, np.log10(np.maximum(ones, 1)) + scale, np.log10(unseen))
-    model = compile_automaton(block.read.words, np.maximum(ones, 1), weight, common, (pairs, counts[0]),
-                              (block.codes[2][kept[1]], counts[1]), (taken[:common], taken[common:]))
+    arcs = [(codes[n > 0], n[n > 0]) for codes, n in zip(block.codes[1:], longer, strict=True)]
+    model = compile_automaton(block.read.words, ones, weight, len(ones), *arcs)
     per_text = lambda values: np.bincount(block.read.text, weights=values[block.read.ids], minlength=block.rows.num_rows)
     found = pa.table([block.rows["doc_id"], pa.array(np.bincount(block.read.text)), pa.array(per_text(ones > 0).astype(np.int64)),
                       pa.array(per_text(np.log10(ones + 0.5) - norm)), pa.array(traverse(block.read, model))],
@@ -268,15 +241,25 @@ def _scored(blocks: pa.Table, told: pa.Table, unseen: float, scale: float, norm:
     return found.filter(block.rows["scored"])
 
 
+def unseen_words(total: int, once: int, twice: int) -> tuple[float, float]:
+    """The probability that a token is a word never seen, and how many such words there are.
+
+    Both follow from the words seen once and twice (the estimates of Good and
+    Turing, and of Chao).
+    """
+    return (once + 0.5) / (total + 1), once * (once - 1) / (2 * (twice + 1)) + 1
+
+
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     """Per row of ``documents``: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
     ``score`` is the automaton's log10-probability of the text, ``base_score``
     that of single words with half a count added to each. A token is a word
-    (A-Z lower-cased) or the end of a text, and known if ``training`` has it;
-    all unknown words are one event. A null or blank text is its end alone.
+    (A-Z lower-cased) or the end of a text, and known if ``training`` has it.
+    To ``base_score`` all unknown words are one event; ``score`` gives each the
+    probability of one word among those still to be expected. A null or blank text is its end alone.
     Rows that share an id, or lack one, are added up. An empty ``training``
-    knows nothing, and both scores are those of unknown events.
+    knows nothing, and both scores are those of unknown words.
     """
     flagged = lambda rows, trains: rows.select(F.col("doc_id").cast("bigint"), "text", F.lit(trains).alias("trains"),
                                                F.lit(not trains).alias("scored"))
@@ -287,23 +270,22 @@ def score_marked(texts: DataFrame) -> DataFrame:
     """``score_texts`` for one table: rows marked ``scored`` by a model of those marked ``trains``; a row may be both."""
     spark = texts.sparkSession
     ship_package(spark)
-    blocks = stored(texts.select("doc_id", "text", "trains", "scored").mapInArrow(_packed, "block bigint, texts binary"), "text-blocks")
+    # One exchange of the texts serves both passes over them.
+    blocks = (texts.select("doc_id", "text", "trains", "scored").mapInArrow(_packed, "block bigint, texts binary").repartition("block"))
     learnt = texts.where("trains")
+    once, twice = (F.count(F.when(F.col("n") == k, 1)).alias(name) for k, name in ((1, "once"), (2, "twice")))
     seen = (learnt.select("text").mapInArrow(_word_counts, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct"), F.count(F.when(F.col("n") == 1, 1)).alias("once"))
-            .first())
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct"), once, twice).first())
     n_texts = learnt.count()
     total, distinct = seen.n + n_texts, seen.distinct + (n_texts > 0)
     norm = float(np.log10(total + 0.5 * (distinct + 1)))
-    unseen = (seen.once + 0.5) / (total + 1)
-    scale = float(np.log10((1 - unseen) / max(total, 1)))
-    ranges = max(LEAST_RANGES, BLOCK_RANGES * blocks.count())
-    summed = lambda asked: asked.groupBy("range").applyInArrow(_summed, TOLD)
-    counts = stored(summed(blocks.mapInArrow(partial(_ask_counts, ranges=ranges), ASKED)), "ngram-counts")
-    by_block = blocks.groupBy("block")
-    taken = summed(by_block.cogroup(counts.groupBy("block")).applyInArrow(lambda b, told: _ask_taken(b, told, ranges), ASKED))
-    told = counts.withColumn("step", F.lit(1)).union(taken.withColumn("step", F.lit(2)))
-    scored = by_block.cogroup(told.groupBy("block")).applyInArrow(lambda b, told: _scored(b, told, unseen, scale, norm), SCORED)
+    mass, words = unseen_words(total, seen.once, seen.twice)
+    scale = float(np.log10((1 - mass) / max(total, 1)))
+    ranges = min(max(LEAST_RANGES, total // RANGE_TOKENS), MOST_RANGES)
+    asked = blocks.mapInArrow(partial(_ask_counts, ranges=ranges), ASKED)
+    told = asked.groupBy("range").applyInArrow(_summed, TOLD)
+    scored = blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+        lambda b, told: _scored(b, told, mass / words, scale, norm), SCORED)
     return scored.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
         F.sum("base").alias("base_score"), F.sum("score").alias("score"))
