@@ -7,8 +7,10 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +110,7 @@ def test_decontamination_equals_direct_search(spark, documents):
 
 def test_mixture_comes_near_its_targets(documents):
     plan = {r.source: r for r in source_mix.mixing_plan(documents).collect()}
+    documents = documents.withColumnsRenamed({"words": "mix", "code": "document"})
     taken = source_mix.mixed_documents(documents)
     assert taken.columns == documents.columns
     rows = [(r.source, len(WORD.findall(r.text or ""))) for r in taken.collect()]
@@ -120,6 +123,13 @@ def test_mixture_comes_near_its_targets(documents):
                                             for r in source_mix.mixed_documents(documents).collect()), key=str)
 
 
+def test_no_document_is_taken_more_than_three_times(spark):
+    """A small source is repeated up to its limit, and its texts without words no more often."""
+    rows = [(i, "a", "word " * (i % 3)) for i in range(30)] + [(i, "b", "many words " * 50) for i in range(30, 60)]
+    taken = source_mix.mixed_documents(spark.createDataFrame(rows, "doc_id bigint, source string, text string"))
+    assert Counter(r.doc_id for r in taken.where("source = 'a'").collect()) == dict.fromkeys(range(30), 3)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)), min_size=1, max_size=300))
 def test_packed_blocks_give_back_their_ids(ids):
@@ -128,12 +138,20 @@ def test_packed_blocks_give_back_their_ids(ids):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.one_of(st.none(), st.text(), st.text("ab .,'s\n\té×÷ 　5<|>", max_size=40)), min_size=1, max_size=6))
+@given(st.lists(st.one_of(st.none(), st.text(), st.text("ab .,'s\n\té×÷ 　5<|>", max_size=40), st.lists(
+    st.sampled_from(["<|endoftext|>", "<|endof", "text|>", "a", " ", "b c"]), max_size=8).map("".join)), min_size=1, max_size=6))
 def test_pieces_encode_like_whole_texts(texts):
-    encoder = encoder_for_tests()
+    encoder, plain = encoder_for_tests(), plain_tokenizer()
     ids, bounds = encoder.ids(pa.array(texts, pa.string()), 0)
     for text, start, stop in zip(texts, bounds[:-1], bounds[1:]):
-        assert ids[start:stop].tolist() == [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        assert ids[start:stop].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 0]
+
+
+@lru_cache
+def plain_tokenizer():
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def encoder_for_tests(cache=[]):
@@ -147,7 +165,7 @@ def test_token_index_counts_all_ids(documents):
     rows = token_blocks.read_corpus(token_blocks.encode_corpus(documents, path).cache()).orderBy("doc_id").collect()
     before = 0
     for row, text in zip(rows, make_texts(), strict=True):
-        ids = np.array([*encoder_for_tests().tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        ids = np.array([*plain_tokenizer().encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         assert (row.start, row.n_tokens, row.ids_crc32) == (before, len(ids), zlib.crc32(ids.tobytes()))
         before += len(ids)
 
@@ -232,6 +250,43 @@ def test_personal_data_spans(spark):
     assert clean[0] is None and clean[2].startswith("mail [email], [phone] or 10.0.300.4 [ip] card [card]")
 
 
+def plain_spans(text):
+    """Every kind's pattern over the whole text, and then its check."""
+    digits = lambda m: [int(d) for d in re.sub("[^0-9]", "", m[0])]
+    luhn = lambda d: sum(x if i % 2 == 0 else sum(divmod(2 * x, 10)) for i, x in enumerate(reversed(d))) % 10 == 0
+    kinds = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)]
+    return [(k, *m.span()) for k, (pattern, valid) in enumerate(kinds) for m in re.finditer(pattern, text) if valid(m)]
+
+
+@settings(max_examples=1500, deadline=None)
+@given(st.one_of(st.text("a@.-_ é", max_size=40), st.text("0125+. -()x", max_size=60), st.lists(st.sampled_from(
+    ["10.0.0.1", "0", "255.", "4111 1111 1111 1111", "+1 (456) 555-2186", "a.b@c.de", "@", "_", "x", ".", " ", "1"]), max_size=12).map("".join)))
+def test_spans_equal_plain_patterns(text):
+    assert disclosure.find_spans(text) == plain_spans(text)
+
+
+def test_endless_runs_take_little_time():
+    start = time.perf_counter()
+    for run in ("0" * 500_000 + ".1.1.1", "7" * 500_000, "a" * 500_000 + "@", "1." * 250_000, "a@" * 250_000, "+1" + "(" * 500_000,
+                "a" * 500_000 + "@b.c"):
+        found = disclosure.find_spans(run)
+        assert run[-4:] != "@b.c" or found == [(0, 0, 500_004)]
+        assert run[0] != "0" or (1, 0, 500_006) in found
+    assert time.perf_counter() - start < 20
+
+
+def test_rows_without_an_id_are_redacted_too(spark):
+    """Made-up addresses; two rows share an id, two have none."""
+    rows = [(None, "to x.y@mail.example.com", "a"), (None, "nothing", "b"), (1, "at q@mail.example.com now", "c"), (1, "no address", "d"),
+            (2, None, "e")]
+    clean = disclosure.without_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string, spans string"))
+    assert sorted((r.spans, r.text) for r in clean.collect()) == [
+        ("a", "to [email]"), ("b", "nothing"), ("c", "at [email] now"), ("d", "no address"), ("e", None)]
+
+
 def test_terms_far_from_a_value_give_it_away(spark):
     """Values in one or two documents are enough, and the term goes wherever it stands. All names and addresses are made up."""
     filler = "plain words that every text has " * 12

@@ -33,18 +33,19 @@ KINDS = ("email", "ip", "card", "phone", "term")
 DOUBT = 2
 HIDDEN_BITS = 1.0
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
+#: Four numbers; where the digits at one place don't begin a match, no later ones of the same number do.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: All signs that a match can have, so that matches are sought only in runs of them.
-MAIL_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-@")
-MAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]*")
+#: What can stand before the @ of an address.
+MAIL_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+#: All signs that a number can have, so that numbers are sought only in runs of them.
 NUMBER_RUN = re.compile(r"[0-9+][\x20().0-9+-]{6,}")
 TERM = regex.compile(r"\p{L}{3,}")
 
 SPANS = "array<struct<kind: int, start: int, stop: int>>"
-FOUND = (f"row bigint, doc_id bigint, spans {SPANS}, held array<bigint>, "
+FOUND = (f"row bigint, doc_id bigint, text_key bigint, spans {SPANS}, held array<bigint>, "
          "terms array<struct<term: bigint, at: array<struct<start: int, stop: int>>>>")
 
 
@@ -58,19 +59,24 @@ def _digits(text: str) -> str:
 
 
 def find_spans(text: str) -> list[tuple[int, int, int]]:
-    """All (kind, start, stop) by pattern, ordered; matches that fail their kind's check are dropped."""
-    spans = []
+    """All (kind, start, stop) by pattern, ordered; matches that fail their kind's check are dropped.
+
+    The time taken grows with the text's length, whatever it holds.
+    """
+    spans, done = [], 0
     at = text.find("@")
     while at >= 0:
         left = at
-        while left and text[left - 1] in MAIL_SIGNS:
+        while left > done and text[left - 1] in MAIL_SIGNS:
             left -= 1
-        right = MAIL_RUN.match(text, at).end()
-        spans += [(0, *m.span()) for m in EMAIL.finditer(text, left, right)]
-        at = text.find("@", right)
+        domain = DOMAIN.match(text, at + 1) if left < at else None
+        if domain:
+            spans.append((0, left, domain.end()))
+        done = domain.end() if domain else at + 1
+        at = text.find("@", done)
     for run in NUMBER_RUN.finditer(text):
         spans += [(1, *m.span()) for m in IP.finditer(text, *run.span())
-                  if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+                  if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))]
         spans += [(2, *m.span()) for m in CARD.finditer(text, *run.span())
                   if 13 <= len(d := _digits(m[0])) <= 19 and _luhn(d)]
         spans += [(3, *m.span()) for m in PHONE.finditer(text, *run.span()) if 9 <= len(_digits(m[0])) <= 15]
@@ -110,8 +116,8 @@ def _found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = [[{"term": k, "at": [{"start": a, "stop": b} for a, b in places]} for k, places in terms_outside(t, s).items()] if s else []
                  for t, s in zip(texts, spans, strict=True)]
         columns = [pa.array(x, k) for x, k in zip((listed, held, terms), kinds, strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(row, row + len(texts)), pa.int64()), batch.column("doc_id"), *columns],
-                                         ["row", "doc_id", "spans", "held", "terms"])
+        yield pa.RecordBatch.from_arrays([pa.array(range(row, row + len(texts)), pa.int64()), batch.column("doc_id"),
+                                          batch.column("text_key"), *columns], ["row", "doc_id", "text_key", "spans", "held", "terms"])
         row += len(texts)
 
 
@@ -136,9 +142,14 @@ def personal_data(documents: DataFrame) -> DataFrame:
     Null and blank texts have no spans. Each row counts as a document of its
     own, also where rows share an id.
     """
+    return _marked(documents).select("doc_id", "spans")
+
+
+def _marked(documents: DataFrame) -> DataFrame:
+    """``personal_data`` with a hash of each text; equal texts have equal spans."""
     spark = documents.sparkSession
     ship_package(spark)
-    documents = documents.select(F.col("doc_id").cast("bigint"), "text")
+    documents = documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_key"))
     found = stored(documents.mapInArrow(_found, FOUND), "personal-data")
     tells = lambda together: -F.log2(F.col(together) / (F.col("n") + DOUBT)) <= HIDDEN_BITS
     counted = documents.select("text").mapInArrow(_term_counts, "term bigint, n bigint, beside bigint").groupBy("term")
@@ -154,8 +165,8 @@ def personal_data(documents: DataFrame) -> DataFrame:
                        .where(tells("together")).select("places", "term"), "revealing-terms")
     as_spans = F.transform("at", lambda a: F.struct(F.lit(len(KINDS) - 1).alias("kind"), a["start"].alias("start"), a["stop"].alias("stop")))
     added = near.join(revealing, ["places", "term"]).groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list(as_spans))).alias("added"))
-    return found.select("row", "doc_id", "spans").join(added, "row", "left").select(
-        "doc_id", F.array_sort(F.concat("spans", F.coalesce("added", F.array().cast(SPANS)))).alias("spans"))
+    return found.select("row", "doc_id", "text_key", "spans").join(added, "row", "left").select(
+        "doc_id", "text_key", F.array_sort(F.concat("spans", F.coalesce("added", F.array().cast(SPANS)))).alias("spans"))
 
 
 def redacted(text: str | None, spans: list) -> str | None:
@@ -171,10 +182,15 @@ def redacted(text: str | None, spans: list) -> str | None:
 
 
 def without_personal_data(documents: DataFrame) -> DataFrame:
-    """The documents, with all their columns, personal data and disclosing terms generalised to their kind."""
-    spans = personal_data(documents).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("personal_spans"))
-    replaced = F.udf(redacted, "string")("text", "personal_spans")
-    return documents.join(spans, "doc_id", "left").withColumn("text", replaced).select(*documents.columns)
+    """The documents, with all their columns, personal data and disclosing terms generalised to their kind.
+
+    Spans are brought to the texts that have them, whatever the rows' ids.
+    """
+    spans = _marked(documents).where(F.size("spans") > 0).dropDuplicates(["text_key"]).select("text_key", "spans")
+    whole = documents.select(F.struct("*").alias("document"), F.xxhash64("text").alias("text_key"))
+    replaced = F.udf(redacted, "string", useArrow=True)("document.text", "spans")
+    return whole.join(spans, "text_key", "left").select(F.col("document").withField(
+        "text", F.when(F.col("spans").isNull(), F.col("document.text")).otherwise(replaced)).alias("document")).select("document.*")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,9 @@ def mixing_plan(documents: DataFrame) -> DataFrame:
                       .select("source", "source_size", "target", "whole", (F.col("missing") - F.col("taken")).alias("missing"),
                               F.coalesce("start", "threshold" if last else "end", "threshold").alias("threshold")),
                       "mixing-plan")
-    return plan
+    # Texts without words would fit in even where nothing is missing.
+    misses = F.col("target") > F.col("whole") * F.col("source_size")
+    return plan.withColumn("threshold", F.when(misses, F.col("threshold")).otherwise(0).cast("bigint"))
 
 
 def _with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
@@ -101,9 +103,10 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     Null sources are one source; null and blank texts have no words and go
     along with their source. Rows that share an id are taken together.
     """
-    taken = _with_copies(documents, mixing_plan(documents)).where("mix_copies > 0")
-    return (taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("mix_copies"))))
-            .select(*documents.columns))
+    whole = documents.select(F.struct("*").alias("document"), "source", "doc_id")
+    taken = _with_copies(whole, mixing_plan(documents)).where("mix_copies > 0")
+    return (taken.select("document", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("mix_copies"))))
+            .select("document.*"))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

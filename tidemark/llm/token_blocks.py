@@ -79,7 +79,7 @@ class PieceEncoder:
     apart. Cuts are made before a single space between two visible characters
     and before ASCII punctuation after a letter; visible characters are
     printable ASCII and Latin-1 letters, and everything else stays in one
-    piece. Strings of special tokens inside a text are ordinary text.
+    piece. The string of a special token gets that token's id, so it is never cut.
     """
 
     WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+$"
@@ -88,7 +88,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
         shown = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.shown = {i: shown.pre_tokenize_str(chr(i))[0][0] for i in range(128) if i != 10}
@@ -118,6 +118,12 @@ class PieceEncoder:
         cut = np.zeros(len(data), bool)
         cut[1:-1] = (data[1:-1] == 0x20) & (letter | mark)[:-2] & (letter_after | mark)[2:]
         cut[1:] |= mark[1:] & letter[:-1]
+        whole = data.tobytes()
+        for string in self.special:
+            at = whole.find(string)
+            while at >= 0:
+                cut[at + 1:at + len(string)] = False
+                at = whole.find(string, at + len(string))
         cut[bounds[:-1][bounds[:-1] < len(data)]] = True
         starts = np.flatnonzero(cut)
         encoded = pieces(data, starts).dictionary_encode()
