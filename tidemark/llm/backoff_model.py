@@ -39,8 +39,8 @@ BLOCK_BYTES = 4 << 20
 #: N-grams are told apart by so many bits of their hashes: of a billion, a few share a count with another one.
 KEY_BITS = 48
 #: N-grams are counted in ranges of their hashes, which hold those of about so many tokens.
-RANGE_TOKENS = 1 << 21
-LEAST_RANGES, MOST_RANGES = 64, 1 << 15
+RANGE_TOKENS = 1 << 19
+LEAST_RANGES, MOST_RANGES = 8, 1 << 15
 END = 0
 
 ASKED = "range int, block bigint, keys binary, amounts binary"
@@ -136,10 +136,11 @@ def compile_automaton(words: pa.Array, word_counts: np.ndarray, word_weight: np.
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    """How often each word occurs, by its hash."""
+    for batch in text_slices(batches, limit=BLOCK_BYTES):
         words = lower_words(batch.column("text"))
         times = np.bincount(words.codes, minlength=len(words.distinct))
-        yield pa.RecordBatch.from_arrays([words.distinct, pa.array(times, pa.int64())], ["word", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(hashes(words.distinct).view(np.int64)), pa.array(times, pa.int64())], ["word", "n"])
 
 
 class Block(NamedTuple):
@@ -274,7 +275,7 @@ def score_marked(texts: DataFrame) -> DataFrame:
     blocks = (texts.select("doc_id", "text", "trains", "scored").mapInArrow(_packed, "block bigint, texts binary").repartition("block"))
     learnt = texts.where("trains")
     once, twice = (F.count(F.when(F.col("n") == k, 1)).alias(name) for k, name in ((1, "once"), (2, "twice")))
-    seen = (learnt.select("text").mapInArrow(_word_counts, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    seen = (learnt.select("text").mapInArrow(_word_counts, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
             .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct"), once, twice).first())
     n_texts = learnt.count()
     total, distinct = seen.n + n_texts, seen.distinct + (n_texts > 0)
