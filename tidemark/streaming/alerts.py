@@ -5,7 +5,8 @@ stream: per-row watermarks (largest earlier event time of any sensor, less
 1 s) and per-sensor runs between strict drops. Each micro-batch runs the batch
 operators seeded by carried state: the largest event time so far, and per
 sensor the last temperature and the open run's alert (armed seq, deadline,
-already fired). An alert is emitted by the batch in which its fate is known;
+already fired). Armed alerts are also kept by the hour of their deadline, so
+only sensors with new readings or a deadline that has passed enter a batch. An alert is emitted by the batch in which its fate is known;
 those still pending when the input ends are emitted by ``finish_sensor_alerts``
 as fired at end of input.
 
@@ -28,24 +29,33 @@ from tidemark.streaming.jobs import fresh_rows, run_ordered, save_seen
 from tidemark.streaming.keyed import run_keyed_process
 from tidemark.streaming.processors import ALERT_ROW, RisingTemperatureProcessor
 from tidemark.streaming.sources import replay
-from tidemark.streaming.store import BatchStore
+from tidemark.streaming.store import BatchStore, KeyedState
 
 IDS_SCHEMA = ("id string, last_seq bigint, last_temp bigint, armed_seq bigint, deadline_ms bigint, "
               "fired boolean")
 ALERT_SCHEMA = "id string, armed_seq bigint, deadline_ms bigint, fired_at_end boolean"
+PENDING_SCHEMA = "id string, armed_seq bigint, deadline_ms bigint"
+HOUR_MS = 3_600_000
 READINGS_SCHEMA = ("seq bigint, id string, temperature bigint, event_time bigint, watermark_ms bigint, "
                    "is_late boolean")
 
 
+def sensor_states(store: BatchStore) -> tuple[KeyedState, KeyedState]:
+    """Every sensor's carried row, and the armed alerts by the hour of their deadline."""
+    return (KeyedState(store, "ids", IDS_SCHEMA, ["id"]),
+            KeyedState(store, "pending", PENDING_SCHEMA, ["id"], F.floor(F.col("deadline_ms") / HOUR_MS)))
+
+
 def alert_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
     """Process one micro-batch of readings: side output, alerts decided now, carried state.
 
-    Each sensor seen before enters the batch as one leading row (its last
-    reading, flagged as carried), so "the previous temperature" and the open
+    Each sensor seen before that has new readings, or an alert whose deadline
+    the watermark has passed, enters the batch as one leading row (its last
+    reading, flagged as carried). So "the previous temperature" and the open
     run continue across the boundary through the same prefixes the batch rule
-    uses, and sensors without new readings are still checked against the
-    advancing watermark.
+    uses, and alerts of silent sensors are decided too.
     """
+    sensors, pending = sensor_states(store)
     rows, last_seq = fresh_rows(store, batch, batch_id)
     kept = rows.filter(F.col("temperature").isNotNull() & F.col("event_time").isNotNull()) \
         .select("seq", "id", "temperature", "event_time")
@@ -58,9 +68,17 @@ def alert_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
     marked.persist()
     store.emit("readings", batch_id, marked.select("*", et.late_flag("event_time", "watermark_ms").alias("is_late")))
     # Watermarks never fall, so the largest is the one the batch's last reading met.
-    last_wm = F.lit(marked.agg(F.max("watermark_ms")).first()[0]).cast("bigint")
-
-    ids = store.previous("ids", batch_id, IDS_SCHEMA)
+    reached = marked.agg(F.max("watermark_ms")).first()[0]
+    last_wm, passed = F.lit(reached).cast("bigint"), -1 if reached is None else reached
+
+    due = lambda hour: int(hour) <= passed // HOUR_MS
+    none = store.spark.createDataFrame([], PENDING_SCHEMA)
+    waiting = pending.of(none, batch_id, also=due)
+    involved = marked.select("id").union(waiting.where(F.col("deadline_ms") <= passed).select("id")).distinct()
+    involved.persist()
+    carried_ids = sensors.of(involved, batch_id)
+    same = carried_ids["id"].eqNullSafe(involved["id"])
+    ids, others = carried_ids.join(involved, same, "left_semi"), carried_ids.join(involved, same, "left_anti")
     lead = ids.select(F.col("last_seq").alias("seq"), "id", F.col("last_temp").alias("temperature"),
                       F.lit(None).cast("bigint").alias("watermark_ms"), F.lit(True).alias("_carried"))
     both = marked.select("seq", "id", "temperature", "watermark_ms", F.lit(False).alias("_carried")) \
@@ -98,23 +116,28 @@ def alert_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
         F.max("_last").alias("_last"),
         F.max(F.struct("_run", "_closed", "armed_seq", "deadline_ms", "_already", "_fires")).alias("_top"))
     open_run = ~F.col("_top._closed")
-    store.save("ids", batch_id, final.select(
+    new_state = final.select(
         "id", F.col("_last.seq").alias("last_seq"), F.col("_last.temperature").alias("last_temp"),
         F.when(open_run, F.col("_top.armed_seq")).alias("armed_seq"),
         F.when(open_run, F.col("_top.deadline_ms")).alias("deadline_ms"),
-        F.when(open_run, F.col("_top._already") | F.col("_top._fires")).alias("fired")))
+        F.when(open_run, F.col("_top._already") | F.col("_top._fires")).alias("fired"))
+    new_state.persist()
+    sensors.save(batch_id, new_state.unionByName(others))
+    armed = new_state.where("armed_seq IS NOT NULL AND NOT fired").select("id", "armed_seq", "deadline_ms")
+    queued = pending.of(armed, batch_id, also=due).where(F.col("deadline_ms") > passed)
+    pending.save(batch_id, queued.union(armed).distinct())
     top = kept.agg(F.max("event_time").alias("m")).select(
         F.greatest(F.col("m"), F.lit(clock).cast("bigint")).alias("max_event_time"))
     store.save("clock", batch_id, top)
     save_seen(store, batch_id, rows, last_seq)
-    decided.unpersist()
-    marked.unpersist()
+    for used in (decided, marked, involved, new_state):
+        used.unpersist()
 
 
 def finish_sensor_alerts(spark: SparkSession, output_root: str) -> DataFrame:
     """End of input: every alert still armed and not fired fires now (``fired_at_end``)."""
     store = BatchStore(spark, output_root)
-    pending = store.latest("ids", IDS_SCHEMA).filter(F.col("armed_seq").isNotNull() & ~F.coalesce(F.col("fired"), F.lit(False)))
+    pending = sensor_states(store)[0].all().filter(F.col("armed_seq").isNotNull() & ~F.coalesce(F.col("fired"), F.lit(False)))
     store.emit("alerts_at_end", 0, pending.select("id", "armed_seq", "deadline_ms", F.lit(True).alias("fired_at_end")))
     return sensor_alert_results(spark, output_root)
 
