@@ -30,6 +30,7 @@ PAIRS = [
     (sensors.sensor_alerts, sensors.SENSOR_ALERTS_SQL),
     (sensors.sensor_alerts_daily, sensors.SENSOR_ALERTS_DAILY_SQL),
     (sensors.sensor_alert_key_clock, sensors.SENSOR_ALERT_KEY_CLOCK_SQL),
+    (sensors.sensor_alert_incidents, sensors.SENSOR_ALERT_INCIDENTS_SQL),
     (sensors.render_sensor_readings, sensors.RENDER_SENSOR_READINGS_SQL),
     (kv.kv_rejected_lines, kv.KV_REJECTED_LINES_SQL),
     (kv.kv_key_totals, kv.KV_KEY_TOTALS_SQL),

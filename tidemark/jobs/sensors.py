@@ -345,6 +345,32 @@ def sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rising_temperature_alerts(_readings(spark, data_dir))
 
 
+def sensor_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rising-temperature alert with where the rise began, how hot it got and which reading ended it."""
+    marked = et.with_watermark(_alert_input(_readings(spark, data_dir)), "seq", "event_time", WATERMARK_DELAY_MS, distinct_order=True)
+    found = et.alert_incidents(marked, ["id"], "seq", "temperature", "watermark_ms", ALERT_HORIZON_MS)
+    return found.select("id", "armed_seq", "deadline_ms", F.col("from_value").alias("from_temperature"),
+                        F.col("peak_value").alias("peak_temperature"), F.col("rows").alias("readings"), "cleared_seq")
+
+
+SENSOR_ALERT_INCIDENTS_SQL = """
+WITH d AS (SELECT DISTINCT seq, id, temperature, event_time FROM sensor_readings
+           WHERE temperature IS NOT NULL AND event_time IS NOT NULL),
+w AS (SELECT *, max(event_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS watermark,
+             lag(temperature) OVER (PARTITION BY id ORDER BY seq) AS previous FROM d),
+r AS (SELECT *, coalesce(sum(CAST(temperature < previous AS INT)) OVER (PARTITION BY id ORDER BY seq
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run FROM w),
+a AS (SELECT id, run, min(seq) FILTER (WHERE temperature > previous) AS armed_seq,
+             min(watermark) FILTER (WHERE temperature > previous) + 10000 AS deadline_ms,
+             min(seq) FILTER (WHERE temperature < previous) AS cleared_seq,
+             min(watermark) FILTER (WHERE temperature < previous) AS cleared_at FROM r GROUP BY id, run)
+SELECT a.id, armed_seq, deadline_ms, min(r.previous) AS from_temperature, max(r.temperature) AS peak_temperature,
+       count(*) AS readings, cleared_seq
+FROM a JOIN r ON r.id IS NOT DISTINCT FROM a.id AND r.run = a.run AND r.seq >= armed_seq AND (cleared_seq IS NULL OR r.seq < cleared_seq)
+WHERE cleared_seq IS NULL OR cleared_at >= deadline_ms GROUP BY ALL
+"""
+
+
 def sensor_alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and UTC day of the deadline: alerts fired, and those fired only at end of input."""
     alerts = rising_temperature_alerts(_readings(spark, data_dir))

@@ -69,6 +69,32 @@ def rising_alerts(df: DataFrame, keys: Sequence[str], seq: str, value: str, cloc
     return fired.select(*keys, "armed_seq", "deadline_ms")
 
 
+def alert_incidents(df: DataFrame, keys: Sequence[str], seq: str, value: str, clock: str, horizon_ms: int, **plan) -> DataFrame:
+    """The alerts of ``rising_alerts`` with what happened while they were armed.
+
+    Output: keys, ``armed_seq``, ``deadline_ms``, ``from_value`` just before the rise,
+    ``peak_value`` and ``rows`` from the rise up to the next strict drop, and that
+    drop's ``cleared_seq``, null if none came. Values never fall within a run, so
+    the rows before its first rise are those with its least value; a run is
+    summed by value first and then as a whole, and never gathered.
+    """
+    runs = prefix.with_previous_and_drops(df, keys, seq, value, prev_out="_prev", drops_out="_run", **plan)
+    drop = F.coalesce(F.col(value) < F.col("_prev"), F.lit(False))
+    rise = F.when(F.col(value) > F.col("_prev"), F.struct(F.col(seq).alias("seq"), F.col("_prev").alias("from"), F.col(clock).alias("clock")))
+    by_value = runs.groupBy(*keys, "_run", drop.alias("_drop"), F.col(value).alias("_value")).agg(
+        F.count("*").alias("_n"), F.min(rise).alias("_rise"), F.min(seq).alias("_seq"), F.min(clock).alias("_clock"))
+    kept = lambda of: F.when(~F.col("_drop"), of)
+    by_run = by_value.groupBy(*keys, "_run").agg(
+        F.min("_rise").alias("_rise"), F.min(F.when(F.col("_drop"), F.col("_seq"))).alias("cleared_seq"),
+        F.min(F.when(F.col("_drop"), F.col("_clock"))).alias("_cleared"), F.max(kept(F.col("_value"))).alias("peak_value"),
+        F.sum(kept(F.col("_n"))).alias("_all"), F.min(kept(F.struct("_value", "_n"))).alias("_least"))
+    deadline = F.col("_rise.clock") + F.lit(horizon_ms)
+    fired = by_run.where(F.col("_rise").isNotNull() & (F.col("cleared_seq").isNull() | (F.col("_cleared") >= deadline)))
+    before = F.when(F.col("_least._value") == F.col("_rise.from"), F.col("_least._n")).otherwise(0)
+    return fired.select(*keys, F.col("_rise.seq").alias("armed_seq"), deadline.alias("deadline_ms"), F.col("_rise.from").alias("from_value"),
+                        "peak_value", (F.col("_all") - before).alias("rows"), "cleared_seq")
+
+
 def mark_fired_at_end(alerts: DataFrame, final_clock: Column | DataFrame,
                       keys: Sequence[str] = ()) -> DataFrame:
     """Add ``fired_at_end``: no later row's clock reached the deadline, so only the end of input fired it.
