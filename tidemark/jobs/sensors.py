@@ -345,10 +345,11 @@ def sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rising_temperature_alerts(_readings(spark, data_dir))
 
 
-def sensor_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_alert_incidents(spark: SparkSession, data_dir: str, **plan) -> DataFrame:
     """Each rising-temperature alert with where the rise began, how hot it got and which reading ended it."""
-    marked = et.with_watermark(_alert_input(_readings(spark, data_dir)), "seq", "event_time", WATERMARK_DELAY_MS, distinct_order=True)
-    found = et.alert_incidents(marked, ["id"], "seq", "temperature", "watermark_ms", ALERT_HORIZON_MS)
+    marked = et.with_watermark(_alert_input(_readings(spark, data_dir)), "seq", "event_time", WATERMARK_DELAY_MS,
+                               distinct_order=True, **plan)
+    found = et.alert_incidents(marked, ["id"], "seq", "temperature", "watermark_ms", ALERT_HORIZON_MS, **plan)
     return found.select("id", "armed_seq", "deadline_ms", F.col("from_value").alias("from_temperature"),
                         F.col("peak_value").alias("peak_temperature"), F.col("rows").alias("readings"), "cleared_seq")
 
