@@ -26,7 +26,7 @@ from tidemark.plans import prefix
 from tidemark.session import fresh_dir, table_path
 from tidemark.sources import schemas
 from tidemark.streaming.jobs import fresh_rows, run_ordered, save_seen
-from tidemark.streaming.keyed import run_keyed_process
+from tidemark.streaming.keyed import BATCH_BYTES, run_keyed_process
 from tidemark.streaming.processors import ALERT_ROW, RisingTemperatureProcessor
 from tidemark.streaming.sources import replay
 from tidemark.streaming.store import BatchStore, KeyedState
@@ -172,7 +172,7 @@ def sensor_alert_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_user_keyed_process(spark: SparkSession, input_path: str, output_path: str, checkpoint_path: str,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Run the rising-temperature processor per sensor over the reading stream."""
-    stream = replay(spark, input_path, schemas.SENSOR_READINGS, files_per_trigger).filter(
+    stream = replay(spark, input_path, schemas.SENSOR_READINGS, files_per_trigger, BATCH_BYTES).filter(
         F.col("temperature").isNotNull() & F.col("event_time").isNotNull())
     run_keyed_process(stream, ["id"], RisingTemperatureProcessor(), ALERT_ROW, output_path, checkpoint_path, "event_time")
     return spark.read.schema(ALERT_ROW).parquet(output_path)
@@ -181,4 +181,4 @@ def run_user_keyed_process(spark: SparkSession, input_path: str, output_path: st
 def user_keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "user-keyed-process")
     return run_user_keyed_process(spark, table_path(data_dir, "sensor_readings"), f"{base}/output",
-                                  f"{base}/checkpoint", files_per_trigger=1)
+                                  f"{base}/checkpoint")

@@ -19,6 +19,10 @@ from tidemark.streaming.sources import replay
 from tidemark.streaming.store import BatchStore
 
 
+#: Stored bytes in a micro-batch for processors, which hold a key's rows of a batch, and are called once for each key in it.
+BATCH_BYTES = 128 << 20
+
+
 def keyed_rows(stream: DataFrame, keys: Sequence[str], processor: StatefulProcessor, output: StructType | str,
                event_time: str | None = None, lateness: str = "25 hours", initial: DataFrame | None = None) -> DataFrame:
     """The stream of rows that ``processor`` makes for each key of ``stream``; see ``run_keyed_process``.
@@ -64,7 +68,7 @@ def run_sensor_trend(spark: SparkSession, input_path: str, output_root: str, che
     before has missed its place; such readings go to the ``late`` table.
     """
     store = BatchStore(spark, output_root, checkpoint_path)
-    stream = replay(spark, input_path, schemas.SENSOR_READINGS, files_per_trigger).where("temperature IS NOT NULL")
+    stream = replay(spark, input_path, schemas.SENSOR_READINGS, files_per_trigger, BATCH_BYTES).where("temperature IS NOT NULL")
     rows = keyed_rows(stream.dropDuplicates(["id", "seq"]), ["id"], TrendProcessor(), f"{TREND_ROW}, late boolean")
 
     def write(batch: DataFrame, batch_id: int) -> None:

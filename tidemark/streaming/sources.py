@@ -25,14 +25,17 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def replay(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
+def replay(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None,
+           bytes_per_trigger: int | None = None) -> DataFrame:
     """Read stored Parquet (a file or a folder that grows) as a stream with a declared schema.
 
-    ``files_per_trigger`` bounds each micro-batch; files are taken oldest first.
+    ``files_per_trigger`` bounds each micro-batch, or else ``bytes_per_trigger`` does; files are taken oldest first.
     """
     reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    elif bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.parquet(stream_path(spark, path))
 
 
