@@ -10,12 +10,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.ordering import best_key, first_key
 from tidemark.plans import prefix
 
+#: Sliding windows are made in stretches of time this many windows long.
+STRETCH_WINDOWS = 60
+
 _UNITS_US = {"microsecond": 1, "millisecond": 1000, "second": 1_000_000, "minute": 60_000_000,
              "hour": 3_600_000_000, "day": 86_400_000_000}
 
@@ -57,9 +60,10 @@ def sliding_best(df: DataFrame, keys: Sequence[str], ts: str | Column, size: str
     """Per key and sliding window, the row with the largest ``value``, earliest on ties.
 
     Rows are first reduced to one best row per key and pane (the greatest common
-    divisor of size and slide), and only those are copied into the
-    ``size / slide`` windows that cover each pane. Copying raw rows would
-    multiply the shuffled data by that factor.
+    divisor of size and slide). Panes are dealt by key and by the stretch of time,
+    many windows long, in which windows begin; a pane near a border goes to both
+    stretches. Each window is then made by its first pane, from the panes that
+    follow within its size, so windows overlap without a copy of a row for each.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
     pane_us = math.gcd(size_us, slide_us)
@@ -67,11 +71,20 @@ def sliding_best(df: DataFrame, keys: Sequence[str], ts: str | Column, size: str
     panes = (df.select(*keys, _start_us(_epoch_us(ts), pane_us).alias("_ps"), rank.alias("_r"))
                .groupBy(*keys, "_ps").agg(F.max("_r").alias("_r")))
     copies = -(-size_us // slide_us)
-    first_start = _start_us(F.col("_ps"), slide_us)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(copies)), lambda j: first_start - j * F.lit(slide_us))
-    covering = F.filter(starts, lambda s: s + F.lit(size_us) > F.col("_ps"))
-    spread = panes.select(*keys, F.explode(covering).alias("_ws"), "_r")
-    best = spread.groupBy(*keys, "_ws").agg(F.max("_r").alias("_r"))
+    stretch_us = STRETCH_WINDOWS * max(size_us, slide_us)
+    stretch = lambda us: F.floor(us / F.lit(stretch_us))
+    either = F.array_distinct(F.array(stretch(F.col("_ps") - F.lit(size_us)), stretch(F.col("_ps"))))
+    dealt = panes.select(*keys, F.explode(either).alias("_stretch"), "_ps", "_r")
+    in_time = Window.partitionBy(*keys, "_stretch").orderBy("_ps")
+    ahead = F.collect_list(F.struct("_ps", "_r")).over(in_time.rangeBetween(0, size_us - pane_us))
+    dealt = dealt.select(*keys, "_stretch", "_ps", F.lag("_ps").over(in_time).alias("_last"), ahead.alias("_ahead"))
+    last_start = _start_us(F.col("_ps"), slide_us)
+    starts = F.transform(F.sequence(F.lit(0), F.lit(copies)), lambda j: last_start - j * F.lit(slide_us))
+    begun = F.filter(starts, lambda s: (s + F.lit(size_us) > F.col("_ps")) & (stretch(s) == F.col("_stretch"))
+                     & (F.col("_last").isNull() | (s > F.col("_last"))))
+    inside = F.filter("_ahead", lambda p: p["_ps"] < F.col("_ws") + F.lit(size_us))
+    best = (dealt.select(*keys, F.explode(begun).alias("_ws"), "_ahead")
+            .select(*keys, "_ws", F.array_max(F.transform(inside, lambda p: p["_r"])).alias("_r")))
     return _window_output(best, keys, size_us, payload)
 
 

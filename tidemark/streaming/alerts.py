@@ -157,7 +157,7 @@ def run_sensor_alerts(spark: SparkSession, input_path: str, output_root: str, ch
     """
     store = BatchStore(spark, output_root, checkpoint_path)
     stream = replay(spark, input_path, schemas.SENSOR_READINGS, files_per_trigger)
-    run_ordered(stream, checkpoint_path, lambda batch, batch_id: alert_batch(store, batch, batch_id))
+    run_ordered(store, stream, checkpoint_path, lambda batch, batch_id: alert_batch(store, batch, batch_id))
     if finish:
         return finish_sensor_alerts(spark, output_root)
     return sensor_alert_results(spark, output_root)

@@ -73,7 +73,7 @@ def run_sensor_hours(spark: SparkSession, input_path: str, output_root: str, che
         hours.unpersist()
         met.unpersist()
 
-    run_ordered(replay(spark, input_path, schemas.SENSOR_READINGS, files_per_trigger), checkpoint_path, process)
+    run_ordered(store, replay(spark, input_path, schemas.SENSOR_READINGS, files_per_trigger), checkpoint_path, process)
     hours = store.output("hours", SENSOR_HOUR)
     return hours.unionByName(_published(opened.all())) if finish else hours
 

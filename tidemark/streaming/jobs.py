@@ -12,7 +12,7 @@ Two shapes are used:
   saved per batch id. Time windows use this shape too: the batch plan first
   reduces lines to one per second, which Spark's stateful window operator
   cannot, and merging bests by ``max`` keeps every late line. Deliveries are
-  de-duplicated by the ``seq`` numbers really seen. Jobs whose result depends on
+  de-duplicated by the ``seq`` numbers really seen, kept in a plain table. Jobs whose result depends on
   order write rows that arrive behind their place to a ``late`` table.
 
 The ``(spark, data_dir)`` functions replay a stored table as the stream, run
@@ -185,13 +185,13 @@ def _windows(store: BatchStore, name: str, schema: str, keys: list[str]) -> Keye
 
 
 def _window_branch(store: BatchStore, windows: KeyedState, label: str, keys: list[str], incoming: DataFrame, batch_id: int) -> None:
-    incoming.persist()
-    merged = merge_best(windows.of(incoming, batch_id), incoming, keys)
-    merged.persist()
-    windows.save(batch_id, merged)
+    begun = windows.begun(batch_id)
+    if begun:
+        incoming.persist()
+    before = windows.of(incoming, batch_id)
+    windows.save(batch_id, merge_best(before, incoming, keys) if begun else incoming)
     text = labelled(label, tuple_line("window_start", "window_end", "key", "value", "seq"))
-    store.replace_parts(f"{label}_text", merged.select(text.alias("value"), windows.part.alias("hour")), "hour")
-    merged.unpersist()
+    store.replace_parts(f"{label}_text", windows.written(batch_id).select(text.alias("value"), windows.part.alias("hour")), "hour")
     incoming.unpersist()
 
 
@@ -221,7 +221,7 @@ def run_kv_tumbling_window(spark: SparkSession, input_path: str, output_root: st
         _window_branch(store, windows, "window", ["window_start"], kv_tumbling_max_all(valid), batch_id)
         parsed.unpersist()
 
-    run_ordered(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
+    run_ordered(store, replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
     return windows.all()
 
 
@@ -250,15 +250,13 @@ def run_kv_sliding_window(spark: SparkSession, input_path: str, output_root: str
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed, valid = parsed_batch(store, batch, batch_id)
         both = kv_sliding_max(valid.select("seq", "key", "value", "received_at"))
-        both.persist()
         for branch, keys in keys_of.items():
             incoming = both.filter(F.col("branch") == branch).select(
                 "window_start", "window_end", "window_key", "key", "value", "seq")
             _window_branch(store, windows[branch], branch, keys, incoming, batch_id)
-        both.unpersist()
         parsed.unpersist()
 
-    run_ordered(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
+    run_ordered(store, replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
     all_keys, keyed = (table.all().select(F.lit(branch).alias("branch"), "*") for branch, table in windows.items())
     return all_keys.unionByName(keyed)
 
@@ -292,17 +290,33 @@ def save_seen(store: BatchStore, batch_id: int, rows: DataFrame, last, seq: str
     store.save("seen", batch_id, top)
 
 
-def run_ordered(stream: DataFrame, checkpoint_path: str, process: Callable[[DataFrame, int], None], once: str | None = "seq") -> None:
-    """Run ``process(batch, batch_id)`` over every micro-batch of rows not delivered before, cached while it runs.
+def first_deliveries(store: BatchStore, batch: DataFrame, batch_id: int, once: str) -> DataFrame:
+    """One row of the batch for each value of ``once`` that no earlier batch has delivered.
 
-    Deliveries are told by the column ``once``, whose values Spark keeps in the stream's state; None takes all rows.
+    The values delivered are kept in the ``delivered`` table. Of earlier batches, only values
+    within the range of this batch are looked at, which are few where rows arrive about in order.
     """
-    prepare_streaming(stream.sparkSession)
-    stream = stream.dropDuplicates([once]) if once else stream
+    rows = batch.repartition(once).dropDuplicates([once])
+    if not store.begun("delivered", batch_id):
+        return rows
+    least, most = batch.agg(F.min(once), F.max(once)).first()
+    earlier = store.output("delivered", batch.select(once).schema, before=batch_id).select(F.col(once).alias("_before"))
+    earlier = earlier.where(F.col("_before").between(F.lit(least), F.lit(most)) | F.col("_before").isNull())
+    return rows.join(earlier, F.col(once).eqNullSafe(F.col("_before")), "left_anti")
+
 
+def run_ordered(store: BatchStore, stream: DataFrame, checkpoint_path: str, process: Callable[[DataFrame, int], None],
+                once: str | None = "seq") -> None:
+    """Run ``process(batch, batch_id)`` over every micro-batch of rows not delivered before, cached while it runs.
+
+    Deliveries are told by the column ``once``, see ``first_deliveries``; None takes all rows.
+    """
     def each(batch: DataFrame, batch_id: int) -> None:
+        batch = first_deliveries(store, batch, batch_id, once) if once else batch
         batch.persist()
         try:
+            if once:
+                store.emit("delivered", batch_id, batch.select(once))
             process(batch, batch_id)
         finally:
             batch.unpersist()
@@ -329,7 +343,7 @@ def run_kv_running_total(spark: SparkSession, input_path: str, output_root: str,
         save_seen(store, batch_id, rows, last)
         ran.unpersist()
 
-    run_ordered(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
+    run_ordered(store, replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
     return store.output("rows", "seq bigint, key string, value int, running_total bigint")
 
 
@@ -364,7 +378,7 @@ def run_labelled_export(spark: SparkSession, input_path: str, output_root: str,
         store.emit("rows", batch_id, out)
         out.unpersist()
 
-    run_ordered(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
+    run_ordered(store, replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
     return store.output("rows", "seq bigint, text string")
 
 
@@ -411,7 +425,7 @@ def run_line_ingest(spark: SparkSession, folder: str, output_root: str, checkpoi
                     files_per_trigger: int | None = None) -> DataFrame:
     """Store the lines of a growing folder of numbered text files with a stable arrival number each."""
     store = BatchStore(spark, output_root, checkpoint_path)
-    run_ordered(line_files(spark, folder, files_per_trigger), checkpoint_path,
+    run_ordered(store, line_files(spark, folder, files_per_trigger), checkpoint_path,
                 lambda batch, batch_id: store.emit("lines", batch_id, with_line_numbers(batch)), once=None)
     return store.output("lines", "file_no bigint, line_no bigint, arrival bigint, line string")
 
@@ -469,7 +483,7 @@ def count_windows(lines: DataFrame, output_root: str, checkpoint_path: str, n: i
         save_seen(store, batch_id, rows, last)
         parsed.unpersist()
 
-    run_ordered(lines, checkpoint_path, process, once)
+    run_ordered(store, lines, checkpoint_path, process, once)
     cols = "branch string, window_key string, window_no bigint, key string, value int, seq bigint"
     return store.output("all", cols).unionByName(store.output("keyed", cols))
 
@@ -508,7 +522,7 @@ def run_word_first_seen(spark: SparkSession, input_path: str, output_root: str,
         table.unpersist()
         words.unpersist()
 
-    run_ordered(replay(spark, input_path, schemas.TEXT_LINES, files_per_trigger), checkpoint_path, process)
+    run_ordered(store, replay(spark, input_path, schemas.TEXT_LINES, files_per_trigger), checkpoint_path, process)
     return store.output("rows", "seq bigint, pos int, word string, weight double")
 
 

@@ -71,7 +71,7 @@ def run_word_rolling(spark: SparkSession, input_path: str, output_root: str, che
         save_seen(store, batch_id, rows, last)
         results.unpersist()
 
-    run_ordered(replay(spark, input_path, schemas.WORD_RECORDS, files_per_trigger), checkpoint_path, process)
+    run_ordered(store, replay(spark, input_path, schemas.WORD_RECORDS, files_per_trigger), checkpoint_path, process)
 
 
 def word_record_rolling_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def run_kv_key_totals(spark: SparkSession, input_path: str, output_root: str, ch
         state.save(batch_id, merged)
         parsed.unpersist()
 
-    run_ordered(replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
+    run_ordered(store, replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
     return state.all().withColumn("avg_value", trunc_div("total_value", "lines"))
 
 

@@ -112,7 +112,7 @@ def run_sensor_silence(spark: SparkSession, input_path: str, output_root: str, c
         for used in (new, carried, ended, newest, queued):
             used.unpersist()
 
-    run_ordered(replay(spark, input_path, schemas.SENSOR_READINGS, files_per_trigger), checkpoint_path, process)
+    run_ordered(store, replay(spark, input_path, schemas.SENSOR_READINGS, files_per_trigger), checkpoint_path, process)
     return sensor_silences(spark, output_root)
 
 

@@ -83,19 +83,23 @@ class BatchStore:
 
     # --- outputs --------------------------------------------------------
     def replace_parts(self, name: str, df: DataFrame, part: str) -> None:
-        """Write text lines by ``part``, replacing the parts that occur in ``df`` and no others."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part)
+        """Write compressed text lines by ``part``, replacing the parts that occur in ``df`` and no others."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip").partitionBy(part)
          .text(f"{self.root}/{name}"))
 
     def emit(self, name: str, batch_id: int, df: DataFrame, fmt: str = "parquet") -> None:
         df.write.mode("overwrite").format(fmt).save(f"{self.root}/{name}/batch_id={batch_id}")
 
-    def output(self, name: str, schema: StructType | str) -> DataFrame:
-        """Everything emitted under ``name`` by all batches (without the batch id)."""
+    def begun(self, name: str, batch_id: int) -> bool:
+        """Whether a batch before ``batch_id`` has emitted ``name``."""
+        return any(int(c[9:]) < batch_id for c in self._children(f"{self.root}/{name}") if c.startswith("batch_id="))
+
+    def output(self, name: str, schema: StructType | str, before: int = 1 << 62) -> DataFrame:
+        """Everything emitted under ``name`` by all batches, or those ``before`` one (without the batch id)."""
         p, fs = self._fs(f"{self.root}/{name}")
         if not fs.exists(p):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(self._schema(schema)).parquet(f"{self.root}/{name}").drop("batch_id")
+        return self.spark.read.schema(self._schema(schema)).parquet(f"{self.root}/{name}").where(F.col("batch_id") < before).drop("batch_id")
 
     def _schema(self, schema: StructType | str) -> StructType:
         if isinstance(schema, StructType):
@@ -134,9 +138,20 @@ class KeyedState:
         older = [i for i in self._lists() if i < batch_id]
         return self._lists()[max(older)] if older else {}
 
+    def begun(self, batch_id: int) -> bool:
+        """Whether anything was saved before ``batch_id``."""
+        return bool(self._before(batch_id))
+
+    def written(self, batch_id: int) -> DataFrame:
+        """The parts that ``batch_id`` has written, whole."""
+        return self._read({p: v for p, v in self._lists()[batch_id].items() if v == batch_id})
+
     def of(self, rows: DataFrame, batch_id: int, also: Callable[[str], bool] = lambda part: False) -> DataFrame:
         """What was saved before ``batch_id`` in all parts that keys of ``rows`` fall in, and in those that ``also`` accepts."""
         before = self._before(batch_id)
+        if not before:
+            self.touched = set()
+            return self._read({})
         self.touched = {str(r[0]) for r in rows.select(self.part).distinct().collect()} | {p for p in before if also(p)}
         return self._read({p: v for p, v in before.items() if p in self.touched})
 
