@@ -430,6 +430,15 @@ def run_line_ingest(spark: SparkSession, folder: str, output_root: str, checkpoi
     return store.output("lines", "file_no bigint, line_no bigint, arrival bigint, line string")
 
 
+def with_seen(rows: DataFrame, seen: DataFrame, keyed: bool) -> DataFrame:
+    """Add how many lines of each row's key were ``seen`` before.
+
+    Without keys all rows have one null key, and a shuffle by it would put them in one task; so its only row goes to them.
+    """
+    seen = (seen if keyed else F.broadcast(seen)).withColumnRenamed("window_key", "_sk")
+    return rows.join(seen, rows["window_key"].eqNullSafe(F.col("_sk")), "left")
+
+
 def count_windows(lines: DataFrame, output_root: str, checkpoint_path: str, n: int = 5, once: str | None = "seq",
                   placed: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
     """Best line of every ``n`` consecutive valid lines, overall ('all') and per key ('keyed').
@@ -450,8 +459,7 @@ def count_windows(lines: DataFrame, output_root: str, checkpoint_path: str, n: i
         seen = before.select("window_key", "seen")
         opened = before.where("n > 0").drop("seen")
         numbered = prefix.with_running(rows, keys and ["window_key"], "seq", [prefix.running_count("_rn")])
-        numbered = numbered.join(seen.withColumnRenamed("window_key", "_sk"),
-                                 numbered["window_key"].eqNullSafe(F.col("_sk")), "left")
+        numbered = with_seen(numbered, seen, bool(keys))
         idx = F.coalesce(F.col("seen"), F.lit(0)) + F.col("_rn") - 1
         rank = best_key("value", "seq", {"key": F.col("key"), "value": F.col("value"), "seq": F.col("seq")})
         partial = numbered.select("window_key", F.floor(idx / n).cast("bigint").alias("window_no"),
