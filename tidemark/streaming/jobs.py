@@ -37,7 +37,7 @@ from tidemark.jobs.text import word_table
 from tidemark.plans import prefix
 from tidemark.session import fresh_dir, prepare_streaming, table_path
 from tidemark.sources import schemas
-from tidemark.streaming.sources import FILE_NO_SHIFT, line_files, replay, with_line_numbers
+from tidemark.streaming.sources import FILE_NO_SHIFT, LINE_BATCH_BYTES, line_files, replay, with_line_numbers
 from tidemark.streaming.store import BatchStore, KeyedState
 
 
@@ -423,9 +423,12 @@ def run_kv_text_window(spark: SparkSession, folder: str, output_root: str, check
 
 def run_line_ingest(spark: SparkSession, folder: str, output_root: str, checkpoint_path: str,
                     files_per_trigger: int | None = None) -> DataFrame:
-    """Store the lines of a growing folder of numbered text files with a stable arrival number each."""
+    """Store the lines of a growing folder of numbered text files with a stable arrival number each.
+
+    Batches hold ``files_per_trigger`` files or else, as each costs about a second, as many as make ``LINE_BATCH_BYTES``.
+    """
     store = BatchStore(spark, output_root, checkpoint_path)
-    run_ordered(store, line_files(spark, folder, files_per_trigger), checkpoint_path,
+    run_ordered(store, line_files(spark, folder, files_per_trigger, LINE_BATCH_BYTES), checkpoint_path,
                 lambda batch, batch_id: store.emit("lines", batch_id, with_line_numbers(batch)), once=None)
     return store.output("lines", "file_no bigint, line_no bigint, arrival bigint, line string")
 

@@ -40,9 +40,12 @@ def replay(spark: SparkSession, path: str, schema: StructType, files_per_trigger
 
 
 FILE_NO_SHIFT = 32
+#: Bytes of text in a micro-batch whose order doesn't matter: many small files share one.
+LINE_BATCH_BYTES = 256 << 20
 
 
-def line_files(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+def line_files(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
+               bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream the lines of a folder of numbered text files: file_no, split_start, line.
 
     The file number is the digits of the file name. Lines end at newlines, and
@@ -52,6 +55,8 @@ def line_files(spark: SparkSession, folder: str, files_per_trigger: int | None =
     reader = spark.readStream.option("maxFileAge", ANY_AGE).option("lineSep", "\n")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    elif bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.text(folder).select(
         F.regexp_extract(F.col("_metadata.file_name"), r"(\d+)", 1).cast("bigint").alias("file_no"),
         F.col("_metadata.file_block_start").alias("split_start"), F.regexp_replace("value", r"\r\z", "").alias("line"))
