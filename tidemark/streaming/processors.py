@@ -14,6 +14,8 @@ ALERT_ROW = "id string, armed_seq bigint, deadline_ms bigint"
 TREND_ROW = ("seq bigint, id string, temperature bigint, previous_temperature bigint, trend string, readings bigint, "
              "avg_temperature bigint, best_seq bigint, best_temperature bigint")
 TREND_COLUMNS = [column.split()[0] for column in TREND_ROW.split(",")] + ["late"]
+# Rows that a processor works out and hands on at once.
+SLICE_ROWS = 50_000
 
 
 class RisingTemperatureProcessor(StatefulProcessor):
@@ -80,17 +82,24 @@ class TrendProcessor(StatefulProcessor):
             "so_far", "seq bigint, temperature bigint, readings bigint, total bigint, best_seq bigint, best bigint")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat([part[["seq", "temperature"]] for part in rows]).sort_values("seq")
+        # A key's rows come in any order, so two numbers of each are held until the last one is here.
+        batch = np.concatenate([part[["seq", "temperature"]].to_numpy(np.int64) for part in rows])
+        batch = batch[batch[:, 0].argsort()]
         known = tuple(self.so_far.get()) if self.so_far.exists() else None
-        if known:
-            late = batch["seq"] <= known[0]
-            if late.any():
-                missed = batch[late].assign(id=key[0], late=True).reindex(columns=TREND_COLUMNS).astype(object)
-                yield missed.where(missed.notna(), None)
-            batch = batch[~late]
-        if batch.empty:
-            return
-        seq, temp = (batch[c].to_numpy(np.int64) for c in ("seq", "temperature"))
+        late = int(np.searchsorted(batch[:, 0], known[0], "right")) if known else 0
+        for at in range(0, late, SLICE_ROWS):
+            missed = pd.DataFrame(batch[at:min(at + SLICE_ROWS, late)], columns=["seq", "temperature"])
+            missed = missed.assign(id=key[0], late=True).reindex(columns=TREND_COLUMNS).astype(object)
+            yield missed.where(missed.notna(), None)
+        for at in range(late, len(batch), SLICE_ROWS):
+            told, known = self._trends(key[0], *batch[at:at + SLICE_ROWS].T, known)
+            yield told
+        if late < len(batch):
+            self.so_far.update(known)
+
+    @staticmethod
+    def _trends(name: str | None, seq: np.ndarray, temp: np.ndarray, known: tuple | None) -> tuple[pd.DataFrame, tuple]:
+        """The rows of readings in order, given what was known before them, and what is known then."""
         _, last, count, total, best_seq, best = known or (None, temp[0], 0, 0, seq[0], temp[0])
         previous = np.concatenate([[last], temp[:-1]])
         trend = np.select([temp > previous, temp < previous], ["rise", "drop"], "equal").astype(object)
@@ -101,12 +110,12 @@ class TrendProcessor(StatefulProcessor):
         hottest = np.maximum.accumulate(np.concatenate([[best], temp]))
         found_at = np.maximum.accumulate(np.where(hottest[1:] > hottest[:-1], np.arange(len(temp)), -1))
         best_seqs = np.where(found_at < 0, best_seq, seq[found_at])
-        self.so_far.update(tuple(int(v) for v in (seq[-1], temp[-1], counts[-1], totals[-1], best_seqs[-1], hottest[-1])))
-        yield pd.DataFrame({
-            "seq": seq, "id": pd.Series([key[0]] * len(seq), dtype=object), "temperature": temp,
+        return pd.DataFrame({
+            "seq": seq, "id": pd.Series([name] * len(seq), dtype=object), "temperature": temp,
             "previous_temperature": pd.Series(pd.arrays.IntegerArray(previous, missing)), "trend": trend, "readings": counts,
             "avg_temperature": np.sign(totals) * (np.abs(totals) // counts), "best_seq": best_seqs,
-            "best_temperature": hottest[1:], "late": False})
+            "best_temperature": hottest[1:], "late": False}), tuple(
+                int(v) for v in (seq[-1], temp[-1], counts[-1], totals[-1], best_seqs[-1], hottest[-1]))
 
     def close(self) -> None:
         pass
