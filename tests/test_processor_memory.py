@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tidemark.streaming import processors
+from tidemark.streaming import folds, processors
 
 
 class Value:
@@ -38,12 +38,12 @@ def parts(rows, size=10_000):
 
 
 def processor(kind):
-    made = {"trend": processors.TrendProcessor}[kind]()
+    made = (processors.TrendProcessor() if kind == "trend" else folds.FoldProcessor(folds.smooth, "seq", folds.SMOOTHED))
     made.init(Handle())
     return made
 
 
-@pytest.mark.parametrize("kind, bytes_a_row", [("trend", 80)])
+@pytest.mark.parametrize("kind, bytes_a_row", [("trend", 80), ("fold", 140)])
 def test_memory_for_a_frequent_key_is_a_few_numbers_a_row(kind, bytes_a_row):
     rows, used = 100_000, []
     for n in (rows, 2 * rows):
@@ -54,7 +54,7 @@ def test_memory_for_a_frequent_key_is_a_few_numbers_a_row(kind, bytes_a_row):
     assert (used[1] - used[0]) / rows < bytes_a_row
 
 
-@pytest.mark.parametrize("kind, module", [("trend", processors)])
+@pytest.mark.parametrize("kind, module", [("trend", processors), ("fold", folds)])
 def test_rows_are_the_same_wherever_a_processor_pauses(monkeypatch, kind, module):
     whole = pd.concat(processor(kind).handleInputRows(("a",), parts(500), None), ignore_index=True)
     monkeypatch.setattr(module, "SLICE_ROWS", 7)

@@ -18,6 +18,8 @@ from tidemark.streaming.keyed import keyed_rows
 from tidemark.streaming.sources import replay
 
 Record = dict[str, Any]
+#: Rows of a key that are folded and handed on at once.
+SLICE_ROWS = 10_000
 
 
 class FoldProcessor(StatefulProcessor):
@@ -35,14 +37,17 @@ class FoldProcessor(StatefulProcessor):
         self.so_far.update(tuple(rows.where(rows.notna(), None).iloc[0]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows)).sort_values(self.order)[self.names].astype(object)
+        batch = pd.concat([part[self.names] for part in rows], ignore_index=True)
+        places = batch[self.order].to_numpy().argsort()
         so_far = dict(zip(self.names, self.so_far.get())) if self.so_far.exists() else None
-        told = []
-        for row in batch.where(batch.notna(), None).to_dict("records"):
-            so_far = row if so_far is None else self.combine(so_far, row)
-            told.append(so_far)
+        # Records take far more memory than columns, so only some rows are records at once.
+        for at in range(0, len(places), SLICE_ROWS):
+            part, told = batch.iloc[places[at:at + SLICE_ROWS]].astype(object), []
+            for row in part.where(part.notna(), None).to_dict("records"):
+                so_far = row if so_far is None else self.combine(so_far, row)
+                told.append(so_far)
+            yield pd.DataFrame(told, columns=self.names, dtype=object)
         self.so_far.update(tuple(so_far[name] for name in self.names))
-        yield pd.DataFrame(told, columns=self.names, dtype=object)
 
     def close(self) -> None:
         pass
