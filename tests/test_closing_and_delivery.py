@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from tests.conftest import data_root
@@ -98,3 +99,15 @@ def test_a_failed_batch_leaves_nothing_and_comes_again(spark, scratch):
     writer.commit([writer.write(iter(table.to_batches())), None], 0)
     again = delivery.delivered_batches(spark, path, delivery.ORDER_ROW)
     assert again.count() == whole.count() - first.count() + 1
+
+
+def test_stuck_spans_go_on_from_batch_to_batch():
+    # Made-up readings: spans that touch, cross or fill the batches a sensor's rows are cut into.
+    temperatures = [7] * 5 + [8, 7, 7] + [9] * 12 + [7, 8, 7] + [5] * 4 + [6] * 5
+    rows = pa.RecordBatch.from_pylist([{"seq": i, "id": None, "temperature": t, "event_time": None if t == 7 else 100 - i}
+                                       for i, t in enumerate(temperatures)], pa.schema(
+        [("seq", pa.int64()), ("id", pa.string()), ("temperature", pa.int64()), ("event_time", pa.int64())]))
+    for size in range(1, len(temperatures) + 1):
+        spans = user.StuckSpans()
+        found = [s for at in range(0, rows.num_rows, size) for s in spans.eval(rows.slice(at, size))] + list(spans.terminate())
+        assert found == [(None, 0, 4, 7, 5, None, None), (None, 8, 19, 9, 12, 81, 92), (None, 27, 31, 6, 5, 69, 73)]

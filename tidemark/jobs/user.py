@@ -6,10 +6,14 @@ its built-in twin, which is what a user should reach for first.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Any
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
@@ -82,21 +86,33 @@ class StuckSpans:
     LEAST = 5
 
     def __init__(self) -> None:
-        self.span: list[Any] | None = None
-        self.times: list[int] = []
-
-    def eval(self, row: Row):
-        if self.span is None or row["temperature"] != self.span[3]:
-            yield from self.terminate()
-            self.span, self.times = [row["id"], row["seq"], row["seq"], row["temperature"], 0], []
-        self.span[2] = row["seq"]
-        self.span[4] += 1
-        if row["event_time"] is not None:
-            self.times = [min([row["event_time"], *self.times]), max([row["event_time"], *self.times])]
-
-    def terminate(self):
+        self.span: tuple | None = None
+
+    def eval(self, rows: pa.RecordBatch) -> Iterator[tuple]:
+        temperature, seq = (rows.column(c).to_numpy() for c in ("temperature", "seq"))
+        starts = np.flatnonzero(np.append(True, temperature[1:] != temperature[:-1]))
+        ends = np.append(starts[1:], len(seq))
+        # Short spans are over unless they touch an edge of the batch.
+        kept = np.flatnonzero(ends - starts >= self.LEAST).tolist()
+        for at in sorted({0, *kept, len(starts) - 1}):
+            start, end = int(starts[at]), int(ends[at])
+            times = pc.min_max(rows.column("event_time").slice(start, end - start)).as_py()
+            span = (rows.column("id")[start].as_py(), int(seq[start]), int(seq[end - 1]), int(temperature[start]), end - start,
+                    times["min"], times["max"])
+            if at == 0 and self.span and self.span[3] == span[3]:
+                self.span = self._joined(self.span, span)
+            else:
+                yield from self.terminate()
+                self.span = span
+
+    @staticmethod
+    def _joined(a: tuple, b: tuple) -> tuple:
+        times = [t for t in (*a[5:], *b[5:]) if t is not None]
+        return (*a[:2], b[2], a[3], a[4] + b[4], min(times, default=None), max(times, default=None))
+
+    def terminate(self) -> Iterator[tuple]:
         if self.span and self.span[4] >= self.LEAST:
-            yield (*self.span, *(self.times or (None, None)))
+            yield self.span
 
 
 def sensor_stuck_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from tidemark.session import ship_package
@@ -113,16 +116,40 @@ def table_function_per_key(df: DataFrame, function: type, keys: Sequence[str], o
                            schema: str | StructType) -> DataFrame:
     """Run a caller's table function over each key's rows in order; it may return any number of rows.
 
-    ``function`` is a class as ``pyspark.sql.functions.udtf`` takes it: a new object
-    reads one key, ``eval(row)`` is called for each row and ``terminate()`` after the
-    last one, and both yield tuples of ``schema``. Rows pass one at a time, so
-    memory doesn't grow with the key, but a key is read by one task. Null keys
-    are one key.
+    A new object of the class ``function`` reads one key: ``eval(rows)`` is called with
+    Arrow batches of the key's rows, one after the other, and ``terminate()`` after the
+    last one. Both give tuples of ``schema``. Memory doesn't grow with the key, but
+    a key is read by one task, so ``eval`` should work on columns rather than
+    row by row. Null keys are one key.
     """
-    ship_package(df.sparkSession)
     order = [order] if isinstance(order, str) else list(order)
-    table = df.asTable().partitionBy(*keys).orderBy(*order)
-    return F.udtf(function, returnType=schema)(table)
+    out_schema, keys = _schema(df, schema), list(keys)
+    types = to_arrow_schema(out_schema)
+
+    def table(rows: Iterable[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * len(types)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, types)], schema=types)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, reader = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            out: list[tuple] = []
+            codes = [batch.column(k).dictionary_encode("encode").indices.to_numpy() for k in keys]
+            starts = [0, *(np.flatnonzero(np.any([c[1:] != c[:-1] for c in codes], axis=0)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(starts, starts[1:]):
+                key = tuple(batch.column(k)[start].as_py() for k in keys)
+                if reader is None or key != current:
+                    out.extend(reader.terminate() if reader else ())
+                    current, reader = key, function()
+                out.extend(reader.eval(batch.slice(start, end - start)))
+            yield table(out)
+        if reader:
+            yield table(reader.terminate())
+
+    ship_package(df.sparkSession)
+    return _sorted_by_key(df, keys, order).drop("_ukey").mapInArrow(run, out_schema)
 
 
 # --- keyed processor --------------------------------------------------------
