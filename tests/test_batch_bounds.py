@@ -5,8 +5,10 @@ import os
 from pyspark.sql import functions as F
 
 from tidemark.operators.windows import sliding_best
+from tidemark.plans import prefix
 from tidemark.sources import schemas
-from tidemark.streaming.jobs import run_kv_sliding_window
+from tidemark.streaming.jobs import run_kv_running_total, run_kv_sliding_window
+from tidemark.streaming.silence import new_readings
 
 
 def test_sliding_windows_are_made_after_the_last_exchange(spark):
@@ -25,3 +27,13 @@ def test_repeated_deliveries_count_once_without_stream_state(spark, scratch):
     delivered = spark.read.parquet(f"{scratch}/out/delivered")
     assert sorted(r["seq"] for r in delivered.collect()) == list(range(6))
     assert not os.path.exists(f"{scratch}/ck/state")
+
+
+def test_running_totals_parse_a_batch_once(spark, scratch, monkeypatch):
+    kept = []
+    with_running_ = prefix.with_running
+    monkeypatch.setattr(prefix, "with_running", lambda df, *rest: kept.append(df.storageLevel.useMemory) or with_running_(df, *rest))
+    (spark.createDataFrame([(i, f"k,{i}") for i in range(4)], "seq bigint, line string").withColumn("received_at", F.timestamp_seconds("seq"))
+     .select(*schemas.KV_LINES.names).coalesce(1).write.parquet(f"{scratch}/in"))
+    totals = run_kv_running_total(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    assert kept == [True] and sorted(r["running_total"] for r in totals.collect()) == [0, 1, 3, 6]

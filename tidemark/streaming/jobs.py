@@ -332,6 +332,7 @@ def run_kv_running_total(spark: SparkSession, input_path: str, output_root: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         rows, last = fresh_rows(store, batch, batch_id)
         valid = parsed_lines(rows).where("reason IS NULL").select("seq", "key", "value")
+        valid.persist()  # the prefix looks at its rows several times, and parsing costs more than all of that
         ran = prefix.with_running(valid, ["key"], "seq", [prefix.running_sum("_sum", F.col("value").cast("bigint"))])
         totals = state.of(valid, batch_id)
         ran = ran.join(totals, "key", "left").select(
@@ -342,6 +343,7 @@ def run_kv_running_total(spark: SparkSession, input_path: str, output_root: str,
         state.save(batch_id, newest.unionByName(totals.join(newest, "key", "left_anti")))
         save_seen(store, batch_id, rows, last)
         ran.unpersist()
+        valid.unpersist()
 
     run_ordered(store, replay(spark, input_path, schemas.KV_LINES, files_per_trigger), checkpoint_path, process)
     return store.output("rows", "seq bigint, key string, value int, running_total bigint")
