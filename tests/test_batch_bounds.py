@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.windows import sliding_best
 from tidemark.plans import prefix
+from tidemark.plans.prefix import running_max, with_running
 from tidemark.sources import schemas
 from tidemark.streaming.jobs import run_kv_running_total, run_kv_sliding_window
 from tidemark.streaming.silence import new_readings
@@ -29,6 +30,16 @@ def test_repeated_deliveries_count_once_without_stream_state(spark, scratch):
     assert not os.path.exists(f"{scratch}/ck/state")
 
 
+def test_copies_are_dropped_by_the_sort_that_orders_them(spark):
+    rows = spark.createDataFrame([(s, k, s) for s in range(40) for k in ("a", None)[s % 2:s % 2 + 1]] * 2, "seq bigint, key string, n bigint")
+    for keys, size in ((["key"], 1 << 16), (["key"], 5), ([], 5)):
+        ran = with_running(rows, keys, "seq", [running_max("top", F.col("n"), exclusive=True)], size, distinct_order=True)
+        assert "Aggregate(keys=[seq" not in ran._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in ran.select("seq", "top").collect()} == {
+            (s, s - (2 if keys else 1) if s >= (2 if keys else 1) else None) for s in range(40)}
+        assert ran.count() == 40
+
+
 def test_running_totals_parse_a_batch_once(spark, scratch, monkeypatch):
     kept = []
     with_running_ = prefix.with_running

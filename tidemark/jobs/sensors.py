@@ -14,6 +14,7 @@ from tidemark.functions.render import alert_reading_line
 from tidemark.operators import event_time as et
 from tidemark.operators import rolling, windows
 from tidemark.operators.dedup import distinct_deliveries, first_arrivals
+from tidemark.plans import prefix
 from tidemark.sources import sinks, tables
 
 WATERMARK_DELAY_MS = 1000   # out-of-orderness allowed before a reading is late
@@ -383,8 +384,10 @@ def sensor_alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_alert_key_clock(spark: SparkSession, data_dir: str, **plan) -> DataFrame:
     """The alert with each sensor's own event-time clock (its own largest earlier time less 1 s)."""
-    raw = _readings(spark, data_dir)
-    kept = et.with_watermark(_alert_input(raw), "seq", "event_time", WATERMARK_DELAY_MS,
+    timed = _alert_input(_readings(spark, data_dir))
+    if "layout" not in plan:  # found once on the stored rows, for both prefixes
+        plan["layout"] = prefix.arrival_layout(timed, ["id"], "seq", plan.get("rows_per_bucket", prefix.DEFAULT_ROWS_PER_BUCKET))
+    kept = et.with_watermark(timed, "seq", "event_time", WATERMARK_DELAY_MS,
                              keys=["id"], out="clock_ms", distinct_order=True, **plan)
     alerts = et.rising_alerts(kept, ["id"], "seq", "temperature", "clock_ms", ALERT_HORIZON_MS, **plan)
     final = kept.groupBy("id").agg(F.max("clock_ms").alias("final_clock"))

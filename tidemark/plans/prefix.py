@@ -133,6 +133,11 @@ def _frame(window: WindowSpec, exclusive: bool) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
 
 
+def _first_copies(rows: DataFrame, upto: WindowSpec, place: Column) -> DataFrame:
+    """Rows whose ``place`` isn't that of the row before: copies are neighbours in the order that the aggregates need anyway."""
+    return rows.withColumn("_before", F.lag(place).over(upto)).where(~F.col("_before").eqNullSafe(place)).drop("_before")
+
+
 def with_running(df: DataFrame, keys: Sequence[str], order: str | Sequence[str], aggs: Sequence[Running],
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, distinct_order: bool = False,
                  layout: Layout | None = None) -> DataFrame:
@@ -143,7 +148,7 @@ def with_running(df: DataFrame, keys: Sequence[str], order: str | Sequence[str],
     rows sort by all of them, nulls first, and the first, which must be numeric,
     gives the buckets. It must be unique per row unless ``distinct_order`` is set, in
     which case rows repeating an ``order`` value must be whole copies and are
-    kept once (copies share a partition, so this costs no extra exchange).
+    kept once (copies are neighbours in ``order``, so this costs no extra exchange or sort).
     ``layout`` is what ``arrival_layout`` found for these rows, or for rows that
     contain them; without it, it is found here.
     """
@@ -151,8 +156,8 @@ def with_running(df: DataFrame, keys: Sequence[str], order: str | Sequence[str],
     orders = [order] if isinstance(order, str) else list(order)
 
     def whole(rows: DataFrame) -> DataFrame:
-        rows = rows.repartition(*keys).distinct() if distinct_order else rows
         upto = Window.partitionBy(*keys).orderBy(*orders)
+        rows = _first_copies(rows, upto, F.struct(*orders)) if distinct_order else rows
         return rows.select(*cols, *[_AGG[a.kind](a.expr).over(_frame(upto, a.exclusive)).alias(a.name) for a in aggs])
 
     def split(rows: DataFrame) -> DataFrame:
@@ -169,13 +174,12 @@ def with_running(df: DataFrame, keys: Sequence[str], order: str | Sequence[str],
             _AGG[a.kind](f"_p{i}").over(earlier).alias(f"_v{i}") for i, a in enumerate(aggs)])
 
         main = rows.repartition(BUCKET)
-        if distinct_order:
-            main = main.distinct()
         lead = carried.repartition(BUCKET).select(
             *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in cols], *group,
             *[f"_v{i}" for i in range(len(aggs))], F.lit(0).alias("_kind"))
         both = main.select(*cols, *group, *values, F.lit(1).alias("_kind")).unionByName(lead)
         upto = Window.partitionBy(*group).orderBy("_kind", *orders)
+        both = _first_copies(both, upto, F.struct("_kind", *orders)) if distinct_order else both
         ran = [_AGG[a.kind](f"_v{i}").over(_frame(upto, a.exclusive)).alias(a.name) for i, a in enumerate(aggs)]
         return both.select(*cols, *ran, "_kind").where("_kind = 1").drop("_kind")
 
