@@ -1,10 +1,11 @@
 """What keeps streaming jobs within bounds as their input grows."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
-from tidemark.operators.windows import sliding_best
+from tidemark.operators.windows import sliding_best, tumbling_best
 from tidemark.plans import prefix
 from tidemark.plans.prefix import running_max, with_running
 from tidemark.sources import schemas
@@ -30,6 +31,22 @@ def test_repeated_deliveries_count_once_without_stream_state(spark, scratch):
     assert not os.path.exists(f"{scratch}/ck/state")
 
 
+def exchanges(df):
+    """The exchanges of the plan that is run, the last one first."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+
+
+def test_rows_of_packed_files_are_dealt_before_the_best_is_found(spark):
+    rows = spark.range(400).select(F.timestamp_seconds("id").alias("at"), F.col("id").alias("seq"), (F.col("id") % 7).alias("value"),
+                                   (F.col("id") % 3).cast("string").alias("key"))
+    for keys, dealt in (([], "seq"), (["key"], "key")):
+        best = tumbling_best(rows, keys, "at", "1 minute", "value", "seq", ["seq"], packed=True)
+        assert exchanges(best)[-1].startswith(dealt) and len(exchanges(best)) == 2 - len(keys)
+        plain = tumbling_best(rows, keys, "at", "1 minute", "value", "seq", ["seq"])
+        assert sorted(best.collect()) == sorted(plain.collect())
+
+
 def test_copies_are_dropped_by_the_sort_that_orders_them(spark):
     rows = spark.createDataFrame([(s, k, s) for s in range(40) for k in ("a", None)[s % 2:s % 2 + 1]] * 2, "seq bigint, key string, n bigint")
     for keys, size in ((["key"], 1 << 16), (["key"], 5), ([], 5)):

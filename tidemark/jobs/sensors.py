@@ -224,7 +224,7 @@ def sensor_minute_max_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per one-minute event-time window, the hottest reading across all sensors."""
     timed = _timed(_readings(spark, data_dir), copies_matter=False)
     best = windows.tumbling_best(timed, [], F.timestamp_millis("event_time"), "1 minute",
-                                 "temperature", "seq", ["id", "seq", "temperature", "event_time"])
+                                 "temperature", "seq", ["id", "seq", "temperature", "event_time"], packed=True)
     return best.select("window_start", "window_end", "id", "seq", "temperature", "event_time")
 
 

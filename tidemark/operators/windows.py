@@ -42,15 +42,22 @@ def _start_us(ts_us: Column, step_us: int) -> Column:
 
 
 def tumbling_best(df: DataFrame, keys: Sequence[str], ts: str | Column, size: str | int,
-                  value: str, order: str, payload: Sequence[str]) -> DataFrame:
+                  value: str, order: str, payload: Sequence[str], packed: bool = False) -> DataFrame:
     """Per key and tumbling window, the row with the largest ``value``, earliest on ties.
 
     Output: keys, ``window_start``, ``window_end`` and the payload fields of the
     winner. With no keys the window spans all keys.
+
+    Finding the best row sorts a task's rows. With ``packed``, for stored tables of a few
+    bytes a row, rows are dealt anew first, as a task that reads such files gets too many:
+    by key and window, or evenly where a window spans all keys.
     """
     size_us = duration_us(size)
     rank = best_key(value, order, {c: F.col(c) for c in payload})
-    staged = df.select(*keys, _start_us(_epoch_us(ts), size_us).alias("_ws"), rank.alias("_r"))
+    staged = df.select(*dict.fromkeys([*keys, value, order, *payload]), _start_us(_epoch_us(ts), size_us).alias("_ws"))
+    if packed:
+        staged = staged.repartition(*([*keys, "_ws"] if keys else [order]))
+    staged = staged.select(*keys, "_ws", rank.alias("_r"))
     best = staged.groupBy(*keys, "_ws").agg(F.max("_r").alias("_r"))
     return _window_output(best, keys, size_us, payload)
 
