@@ -204,7 +204,7 @@ def sensor_minute_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and one-minute event-time window, the hottest reading (earliest on ties)."""
     timed = _timed(_readings(spark, data_dir), copies_matter=False)
     return windows.tumbling_best(timed, ["id"], F.timestamp_millis("event_time"), "1 minute",
-                                 "temperature", "seq", ["seq", "temperature", "event_time"])
+                                 "temperature", "seq", ["seq", "temperature", "event_time"], packed=True)
 
 
 _MINUTE_CTE = """
