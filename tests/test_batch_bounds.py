@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from tidemark.operators.dedup import first_arrivals
 from tidemark.operators.windows import sliding_best, tumbling_best
 from tidemark.plans import prefix
 from tidemark.plans.prefix import running_max, with_running
@@ -47,6 +48,13 @@ def test_rows_of_packed_files_are_dealt_before_the_best_is_found(spark):
         assert sorted(best.collect()) == sorted(plain.collect())
 
 
+def test_repeated_tuples_are_looked_for_among_evenly_dealt_rows(spark):
+    rows = spark.createDataFrame([(3, "a", None), (1, "a", None), (2, None, 5)], "seq bigint, id string, value int")
+    once = first_arrivals(rows, ["id", "value"])
+    assert exchanges(once)[-1].startswith("seq")
+    assert {tuple(r) for r in once.collect()} == {(1, "a", None), (2, None, 5)}
+
+
 def test_copies_are_dropped_by_the_sort_that_orders_them(spark):
     rows = spark.createDataFrame([(s, k, s) for s in range(40) for k in ("a", None)[s % 2:s % 2 + 1]] * 2, "seq bigint, key string, n bigint")
     for keys, size in ((["key"], 1 << 16), (["key"], 5), ([], 5)):

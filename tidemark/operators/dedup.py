@@ -21,7 +21,9 @@ def first_arrivals(df: DataFrame, identity: Sequence[str], seq: str = "seq") ->
     """Keep, for every distinct ``identity`` tuple (nulls equal), only its earliest arrival.
 
     A grouped ``min`` with map-side partial aggregation, so even a tuple repeated
-    millions of times is reduced before the exchange.
+    millions of times is reduced before the exchange by ``identity``. That holds a
+    task's distinct tuples in memory, and a task that reads tightly packed files
+    gets too many of them, so rows are dealt evenly first.
     """
-    kept = df.groupBy(*identity).agg(F.min(seq).alias(seq))
+    kept = df.select(seq, *identity).repartition(seq).groupBy(*identity).agg(F.min(seq).alias(seq))
     return kept.select(seq, *identity)
