@@ -73,3 +73,12 @@ def test_running_totals_parse_a_batch_once(spark, scratch, monkeypatch):
      .select(*schemas.KV_LINES.names).coalesce(1).write.parquet(f"{scratch}/in"))
     totals = run_kv_running_total(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
     assert kept == [True] and sorted(r["running_total"] for r in totals.collect()) == [0, 1, 3, 6]
+
+
+def test_new_readings_look_for_frequent_sensors_in_the_rows_given(spark, monkeypatch):
+    looked = []
+    layout_of = prefix.arrival_layout
+    monkeypatch.setattr(prefix, "arrival_layout", lambda df, *rest: looked.append(df.columns) or layout_of(df, *rest))
+    kept = spark.createDataFrame([(1, "a", 5), (2, "a", 4), (3, None, 9)], "seq bigint, id string, event_time bigint")
+    assert {r["seq"] for r in new_readings(kept, None).collect()} == {1, 3}
+    assert looked == [kept.columns] * 2

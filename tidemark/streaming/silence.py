@@ -40,7 +40,9 @@ def new_readings(kept: DataFrame, clock: int | None) -> DataFrame:
     """
     reading = F.struct("event_time", (-F.col("seq")).alias("_order"))
     ran = prefix.with_running(kept, [], "seq", [prefix.running_max("_all", F.col("event_time"), exclusive=True)])
-    ran = prefix.with_running(ran, ["id"], "seq", [prefix.running_max("_own", reading, exclusive=True)])
+    # Looking for frequent sensors in ``ran`` would work out the first prefix again.
+    ran = prefix.with_running(ran, ["id"], "seq", [prefix.running_max("_own", reading, exclusive=True)],
+                              layout=prefix.arrival_layout(kept, ["id"], "seq"))
     reached = F.greatest("_all", F.lit(clock).cast("bigint")) - WATERMARK_DELAY_MS
     return ran.where("_own IS NULL OR event_time > _own.event_time").select(
         "seq", "id", "event_time", reached.alias("reached"),
