@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import first_arrivals
+from tidemark.operators.user import fold_per_key
 from tidemark.operators.windows import sliding_best, tumbling_best
 from tidemark.plans import prefix
 from tidemark.plans.prefix import running_max, with_running
@@ -82,3 +83,18 @@ def test_new_readings_look_for_frequent_sensors_in_the_rows_given(spark, monkeyp
     kept = spark.createDataFrame([(1, "a", 5), (2, "a", 4), (3, None, 9)], "seq bigint, id string, event_time bigint")
     assert {r["seq"] for r in new_readings(kept, None).collect()} == {1, 3}
     assert looked == [kept.columns] * 2
+
+
+def frequent_key(spark):
+    """Rows of which nine in ten have one key and the others none."""
+    return spark.range(3000).select(F.col("id").alias("seq"), F.when(F.col("id") % 10 > 0, "a").alias("key"), F.lit(1).alias("n")).repartition(3)
+
+
+NUMBERED = {(s, s // 10 + 1 if s % 10 == 0 else s - s // 10) for s in range(3000)}
+
+
+def test_no_task_sorts_all_rows_of_a_frequent_key(spark):
+    rows = frequent_key(spark)
+    made = fold_per_key(rows, ["key"], "seq", lambda total, row: {**total, "n": total["n"] + row["n"]}, rows.schema)
+    assert [e.split("#")[0] for e in exchanges(made)] == ["group"]
+    assert {(r["seq"], r["n"]) for r in made.collect()} == NUMBERED

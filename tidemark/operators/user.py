@@ -14,6 +14,7 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -62,10 +63,50 @@ def _schema(df: DataFrame, schema: str | StructType) -> StructType:
 # --- per-key fold -----------------------------------------------------------
 
 
+#: Groups of keys whose rows are packed together; a task reads one or more of them.
+KEY_GROUPS = 1024
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of rows of a key group: the group, the run's place in the whole order, and its rows, compressed."""
+    place = TaskContext.get().partitionId() << 32
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        groups, rows = batch.column("_group").to_numpy(), batch.drop_columns("_group")
+        starts = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist(), len(groups)]
+        runs = []
+        for start, end in zip(starts, starts[1:]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=options) as out:
+                out.write_batch(rows.slice(start, end - start))
+            runs.append((int(groups[start]), place, sink.getvalue().to_pybytes()))
+            place += 1
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*runs), (pa.int32(), pa.int64(), pa.binary()))],
+                                         ["group", "place", "rows"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in batch.column("rows"):
+            yield from pa.ipc.open_stream(rows.as_buffer())
+
+
 def _sorted_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # Null keys are one key: partition and sort on a struct that is never null itself.
-    keyed = df.withColumn("_ukey", F.struct(*[F.col(k) for k in keys]))
-    return keyed.repartition("_ukey").sortWithinPartitions("_ukey", *order)
+    """All rows of a key in one partition, one key after the other (null is a key), each in ``order``.
+
+    A key may have a large part of all rows, too many for one task to sort. So rows
+    are sorted in ranges of about equal size, which may cut a key, and packed; the
+    task that reads the key only puts its packed runs in order. Without ``order``
+    rows come as they were read.
+    """
+    grouped = df.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS)).cast("int"))
+    if not order:
+        grouped, order = grouped.withColumn("_read", F.monotonically_increasing_id()), ["_read"]
+    ranges = grouped.repartitionByRange("_group", *keys, *order).sortWithinPartitions("_group", *keys, *order)
+    runs = ranges.drop("_read").mapInArrow(_packed, "group int, place bigint, rows binary")
+    return runs.repartition("group").sortWithinPartitions("group", "place").mapInArrow(_unpacked, df.schema)
 
 
 def _key_of(rec: dict[str, Any], keys: Sequence[str]) -> tuple:
@@ -99,7 +140,7 @@ def fold_per_key(df: DataFrame, keys: Sequence[str], order: str | Sequence[str],
         acc: dict[str, Any] | None = None
         for batch in batches:
             out = []
-            for rec in batch.drop(columns=["_ukey"]).to_dict("records"):
+            for rec in batch.to_dict("records"):
                 k = _key_of(rec, keys)
                 if acc is None or k != current_key:
                     current_key, acc = k, dict(rec)
@@ -149,7 +190,7 @@ def table_function_per_key(df: DataFrame, function: type, keys: Sequence[str], o
             yield table(reader.terminate())
 
     ship_package(df.sparkSession)
-    return _sorted_by_key(df, keys, order).drop("_ukey").mapInArrow(run, out_schema)
+    return _sorted_by_key(df, keys, order).mapInArrow(run, out_schema)
 
 
 # --- keyed processor --------------------------------------------------------
@@ -191,7 +232,7 @@ def keyed_process(df: DataFrame, keys: Sequence[str], make_processor: Callable[[
         started = False
         for batch in batches:
             out: list[dict[str, Any]] = []
-            for rec in batch.drop(columns=["_ukey"]).to_dict("records"):
+            for rec in batch.to_dict("records"):
                 k = _key_of(rec, keys)
                 if not started or k != current:
                     if started:
