@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import first_arrivals
-from tidemark.operators.user import fold_per_key
+from tidemark.operators.user import KeyedProcessor, fold_per_key, keyed_process
 from tidemark.operators.windows import sliding_best, tumbling_best
 from tidemark.plans import prefix
 from tidemark.plans.prefix import running_max, with_running
@@ -98,3 +98,21 @@ def test_no_task_sorts_all_rows_of_a_frequent_key(spark):
     made = fold_per_key(rows, ["key"], "seq", lambda total, row: {**total, "n": total["n"] + row["n"]}, rows.schema)
     assert [e.split("#")[0] for e in exchanges(made)] == ["group"]
     assert {(r["seq"], r["n"]) for r in made.collect()} == NUMBERED
+
+
+class Places(KeyedProcessor):
+    """Numbers the rows of a key."""
+
+    def process(self, key, row):
+        self.state["n"] = self.state.get("n", 0) + 1
+        assert set(row) == {"seq", "key", "n"}
+        yield {**row, "n": self.state["n"]}
+
+
+def test_a_processor_reads_a_frequent_key_in_packed_runs(spark):
+    rows = frequent_key(spark)
+    made = keyed_process(rows, ["key"], Places, rows.schema, "seq")
+    assert {(r["seq"], r["n"]) for r in made.collect()} == NUMBERED
+    unordered = keyed_process(rows, ["key"], Places, rows.schema)
+    assert [e.split("#")[0] for e in exchanges(unordered)] == ["group"]
+    assert sorted(r["n"] for r in unordered.collect() if r["key"]) == list(range(1, 2701))
