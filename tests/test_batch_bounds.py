@@ -3,6 +3,7 @@
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import first_arrivals
@@ -11,6 +12,7 @@ from tidemark.operators.windows import sliding_best, tumbling_best
 from tidemark.plans import prefix
 from tidemark.plans.prefix import running_max, with_running
 from tidemark.sources import schemas
+from tidemark.streaming import alerts, hours
 from tidemark.streaming.jobs import run_kv_running_total, run_kv_sliding_window
 from tidemark.streaming.silence import new_readings
 
@@ -116,3 +118,16 @@ def test_a_processor_reads_a_frequent_key_in_packed_runs(spark):
     unordered = keyed_process(rows, ["key"], Places, rows.schema)
     assert [e.split("#")[0] for e in exchanges(unordered)] == ["group"]
     assert sorted(r["n"] for r in unordered.collect() if r["key"]) == list(range(1, 2701))
+
+
+@pytest.mark.parametrize("module, run", [(alerts, alerts.run_sensor_alerts)])
+def test_copies_in_a_batch_are_dropped_where_watermarks_sort_it(spark, scratch, monkeypatch, module, run):
+    sizes, fresh = [], module.fresh_rows
+    monkeypatch.setattr(module, "fresh_rows", lambda store, batch, n: sizes.append(batch.count()) or fresh(store, batch, n))
+    for part in ([1, 2, 2, 5], [2, 3, 3, 6, 6]):
+        (spark.createDataFrame([(s, "a", 20 + s, s * 1000) for s in part], "seq bigint, id string, temperature bigint, event_time bigint")
+         .select(*schemas.SENSOR_READINGS.names).coalesce(1).write.mode("append").parquet(f"{scratch}/in"))
+    found = run(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", files_per_trigger=1).collect()
+    assert sizes == [4, 4]
+    assert [r["seq"] for r in spark.read.parquet(f"{scratch}/out/late").collect()] == [3]
+    assert [r["readings"] if module is hours else r["armed_seq"] for r in found] == [4 if module is hours else 2]

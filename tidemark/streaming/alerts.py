@@ -62,7 +62,7 @@ def alert_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
     clock = store.previous("clock", batch_id, "max_event_time bigint").agg(F.max("max_event_time")).first()[0]
     carried_wm = F.lit(None if clock is None else clock - WATERMARK_DELAY_MS).cast("bigint")
 
-    marked = et.with_watermark(kept, "seq", "event_time", WATERMARK_DELAY_MS, out="_in_batch")
+    marked = et.with_watermark(kept, "seq", "event_time", WATERMARK_DELAY_MS, out="_in_batch", distinct_order=True)
     marked = marked.select("seq", "id", "temperature", "event_time",
                            F.greatest(F.col("_in_batch"), carried_wm).alias("watermark_ms"))
     marked.persist()
@@ -157,7 +157,7 @@ def run_sensor_alerts(spark: SparkSession, input_path: str, output_root: str, ch
     """
     store = BatchStore(spark, output_root, checkpoint_path)
     stream = replay(spark, input_path, schemas.SENSOR_READINGS, files_per_trigger)
-    run_ordered(store, stream, checkpoint_path, lambda batch, batch_id: alert_batch(store, batch, batch_id))
+    run_ordered(store, stream, checkpoint_path, lambda batch, batch_id: alert_batch(store, batch, batch_id), copies=True)
     if finish:
         return finish_sensor_alerts(spark, output_root)
     return sensor_alert_results(spark, output_root)

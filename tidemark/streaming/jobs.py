@@ -276,12 +276,12 @@ def fresh_rows(store: BatchStore, batch: DataFrame, batch_id: int, seq: str = "s
 
     Returns the rows and the largest ``seq`` seen before this batch (None at
     first). A row that arrives behind the largest ``seq`` has missed its
-    place, as ``run_ordered`` has dropped repeated ones; such rows go to the ``late`` table.
+    place, as ``run_ordered`` has dropped those of earlier batches; such rows go to the ``late`` table, once each.
     """
     last = store.previous("seen", batch_id, SEEN_SCHEMA).agg(F.max("max_seq")).first()[0]
     if last is None:
         return batch, last
-    store.emit("late", batch_id, batch.filter(F.col(seq) <= F.lit(last)))
+    store.emit("late", batch_id, batch.filter(F.col(seq) <= F.lit(last)).dropDuplicates([seq]))
     return batch.filter(F.col(seq) > F.lit(last)), last
 
 
@@ -290,13 +290,13 @@ def save_seen(store: BatchStore, batch_id: int, rows: DataFrame, last, seq: str
     store.save("seen", batch_id, top)
 
 
-def first_deliveries(store: BatchStore, batch: DataFrame, batch_id: int, once: str) -> DataFrame:
-    """One row of the batch for each value of ``once`` that no earlier batch has delivered.
+def first_deliveries(store: BatchStore, batch: DataFrame, batch_id: int, once: str, copies: bool = False) -> DataFrame:
+    """One row of the batch, or with ``copies`` all, for each value of ``once`` that no earlier batch has delivered.
 
     The values delivered are kept in the ``delivered`` table. Of earlier batches, only values
     within the range of this batch are looked at, which are few where rows arrive about in order.
     """
-    rows = batch.repartition(once).dropDuplicates([once])
+    rows = batch if copies else batch.repartition(once).dropDuplicates([once])
     if not store.begun("delivered", batch_id):
         return rows
     least, most = batch.agg(F.min(once), F.max(once)).first()
@@ -306,13 +306,14 @@ def first_deliveries(store: BatchStore, batch: DataFrame, batch_id: int, once: s
 
 
 def run_ordered(store: BatchStore, stream: DataFrame, checkpoint_path: str, process: Callable[[DataFrame, int], None],
-                once: str | None = "seq") -> None:
+                once: str | None = "seq", copies: bool = False) -> None:
     """Run ``process(batch, batch_id)`` over every micro-batch of rows not delivered before, cached while it runs.
 
     Deliveries are told by the column ``once``, see ``first_deliveries``; None takes all rows.
+    With ``copies``, rows repeated within a batch stay: ``process`` drops them where it sorts the batch anyway.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = first_deliveries(store, batch, batch_id, once) if once else batch
+        batch = first_deliveries(store, batch, batch_id, once, copies) if once else batch
         batch.persist()
         try:
             if once:
