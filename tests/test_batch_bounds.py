@@ -120,7 +120,7 @@ def test_a_processor_reads_a_frequent_key_in_packed_runs(spark):
     assert sorted(r["n"] for r in unordered.collect() if r["key"]) == list(range(1, 2701))
 
 
-@pytest.mark.parametrize("module, run", [(alerts, alerts.run_sensor_alerts)])
+@pytest.mark.parametrize("module, run", [(hours, hours.run_sensor_hours), (alerts, alerts.run_sensor_alerts)])
 def test_copies_in_a_batch_are_dropped_where_watermarks_sort_it(spark, scratch, monkeypatch, module, run):
     sizes, fresh = [], module.fresh_rows
     monkeypatch.setattr(module, "fresh_rows", lambda store, batch, n: sizes.append(batch.count()) or fresh(store, batch, n))

@@ -49,7 +49,7 @@ def run_sensor_hours(spark: SparkSession, input_path: str, output_root: str, che
         rows, last = fresh_rows(store, batch, batch_id)
         kept = rows.where("event_time IS NOT NULL AND temperature IS NOT NULL").select("seq", "id", "temperature", "event_time")
         clock = store.previous("clock", batch_id, "latest bigint").agg(F.max("latest")).first()[0]
-        met = with_watermark(kept, "seq", "event_time", WATERMARK_DELAY_MS, out="_in_batch").withColumn(
+        met = with_watermark(kept, "seq", "event_time", WATERMARK_DELAY_MS, out="_in_batch", distinct_order=True).withColumn(
             "watermark_ms", F.greatest("_in_batch", F.lit(clock).cast("bigint") - WATERMARK_DELAY_MS)).drop("_in_batch")
         met = met.withColumn("hour", F.floor(F.col("event_time") / HOUR_MS))
         met.persist()
@@ -73,7 +73,7 @@ def run_sensor_hours(spark: SparkSession, input_path: str, output_root: str, che
         hours.unpersist()
         met.unpersist()
 
-    run_ordered(store, replay(spark, input_path, schemas.SENSOR_READINGS, files_per_trigger), checkpoint_path, process)
+    run_ordered(store, replay(spark, input_path, schemas.SENSOR_READINGS, files_per_trigger), checkpoint_path, process, copies=True)
     hours = store.output("hours", SENSOR_HOUR)
     return hours.unionByName(_published(opened.all())) if finish else hours
 
